@@ -18,6 +18,19 @@ ORDER_FACT_FIELDS = ORDER_FIELDS + ["create_date", "create_hour"]
 WELL_FORMED_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
+def latest_version(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """One row per ``key``: the version with the largest ``seq``, then the latest ``arrival_ts``.
+
+    Repeated deliveries of a change are identical, so this only decides
+    between genuinely different versions, as the keyed upsert of a stream
+    does (the later change overwrites the earlier one).
+    """
+    rest = [c for c in columns if c != key]
+    return (df.groupBy(key)
+            .agg(F.max_by(F.struct(*rest), F.struct("seq", "arrival_ts")).alias("v"))
+            .select(key, *[F.col(f"v.{c}").alias(c) for c in rest]))
+
+
 def order_facts(order_info: DataFrame, dedupe: bool = True) -> DataFrame:
     """Orders with masked phone, decimal amount, creation date and hour; one row per id."""
     date, hour = create_parts("create_time")
@@ -25,9 +38,9 @@ def order_facts(order_info: DataFrame, dedupe: bool = True) -> DataFrame:
         *[c for c in ORDER_FIELDS if c not in ("consignee_tel", "total_amount")],
         mask_phone("consignee_tel").alias("consignee_tel"),
         parse_amount("total_amount").alias("total_amount"),
-        date.alias("create_date"), hour.alias("create_hour"))
+        date.alias("create_date"), hour.alias("create_hour"), "seq", "arrival_ts")
     if dedupe:
-        facts = facts.dropDuplicates(["id"])
+        facts = latest_version(facts, "id", ORDER_FACT_FIELDS)
     return facts.select(*ORDER_FACT_FIELDS)
 
 
@@ -47,10 +60,12 @@ def orders_slim(order_info: DataFrame, day: str | None = None, days: int = 1) ->
             cond = cond | p
         df = df.where(cond)
     date, hour = create_parts("create_time")
+    cols = ["id", "user_id", "province_id", "order_status", "create_time", "create_date",
+            "create_hour", "amount"]
     slim = df.select("id", "user_id", "province_id", "order_status", "create_time",
                      date.alias("create_date"), hour.alias("create_hour"),
-                     parse_amount("total_amount").alias("amount"))
-    return slim.dropDuplicates(["id"])
+                     parse_amount("total_amount").alias("amount"), "seq", "arrival_ts")
+    return latest_version(slim, "id", cols)
 
 
 def _money_sum(c: str) -> F.Column:

@@ -29,14 +29,14 @@ def order_side(order_info: DataFrame) -> DataFrame:
     date, _ = create_parts("create_time")
     return order_info.select(F.col("id").alias("order_id"), "order_status", "create_time",
                              "user_id", date.alias("dt"),
-                             F.col("arrival_ts").alias("order_arrival"))
+                             F.col("arrival_ts").alias("order_arrival"), F.col("seq").alias("order_seq"))
 
 
 def line_side(order_detail: DataFrame) -> DataFrame:
     """Line columns the sale row needs, one row per delivery."""
     return order_detail.select(F.col("id").alias("order_detail_id"), "order_id", "sku_id",
                                "sku_name", parse_amount("order_price").alias("sku_price"),
-                               F.col("arrival_ts").alias("line_arrival"))
+                               F.col("arrival_ts").alias("line_arrival"), F.col("seq").alias("line_seq"))
 
 
 def within(a: Column, b: Column, tolerance_s: int) -> Column:
@@ -51,18 +51,22 @@ def match_lines(orders: DataFrame, lines: DataFrame,
     """One row per line id with a matching order; ``tolerance_s=None`` drops the time bound.
 
     The join is an equi-join on the order id with the time bound as a
-    residual condition.  Deduplication groups by (order id, line id), which
-    the join output is already partitioned by, so it adds no shuffle.
+    residual condition.  When several deliveries match, the pair of the
+    latest line version and then the latest order version is kept (for
+    identical repeats any pair gives the same row).
     """
     cond = [lines["order_id"] == orders["order_id"]]
     if tolerance_s is not None:
         cond.append(within(lines["line_arrival"], orders["order_arrival"], tolerance_s))
     pairs = lines.join(orders, cond).select(
         lines["order_detail_id"], lines["order_id"], "order_status", "create_time", "user_id",
-        "sku_id", "sku_price", "sku_name", "dt")
-    keep = [c for c in pairs.columns if c not in ("order_id", "order_detail_id")]
-    return (pairs.groupBy("order_id", "order_detail_id")
-            .agg(F.first(F.struct(*keep)).alias("p")).select("order_id", "order_detail_id", "p.*"))
+        "sku_id", "sku_price", "sku_name", "dt", "line_seq", "line_arrival", "order_seq",
+        "order_arrival")
+    keep = ["order_id", "order_status", "create_time", "user_id", "sku_id", "sku_price",
+            "sku_name", "dt"]
+    newest = F.struct("line_seq", "line_arrival", "order_seq", "order_arrival")
+    return (pairs.groupBy("order_detail_id")
+            .agg(F.max_by(F.struct(*keep), newest).alias("p")).select("order_detail_id", "p.*"))
 
 
 def enrich_users(matched: DataFrame, users: DataFrame, keep_flag: bool = False) -> DataFrame:
@@ -108,7 +112,8 @@ def orphan_order_lines(order_info: DataFrame, order_detail: DataFrame,
     orders = order_side(order_info)
     lines = line_side(order_detail)
     matched = match_lines(orders, lines, tolerance_s).select("order_detail_id")
-    distinct_lines = lines.select("order_detail_id", "order_id").distinct()
+    distinct_lines = (lines.groupBy("order_detail_id")
+                      .agg(F.max_by("order_id", F.struct("line_seq", "line_arrival")).alias("order_id")))
     known = orders.select("order_id").distinct().withColumn("known", F.lit(True))
     orphans = (distinct_lines.join(matched, "order_detail_id", "left_anti")
                .join(known, "order_id", "left"))
@@ -163,7 +168,8 @@ def top_skus_daily(sales: DataFrame, k: int = 10) -> DataFrame:
 
     per_sku = (sales.where(F.col("dt").isNotNull()).groupBy("dt", "sku_id")
                .agg(F.count("*").alias("lines"), _money_sum("sku_price").alias("revenue")))
-    rank = F.row_number().over(Window.partitionBy("dt").orderBy(F.desc("lines"), "sku_id"))
+    rank = F.row_number().over(Window.partitionBy("dt").orderBy(F.desc("lines"),
+                                                                F.asc_nulls_first("sku_id")))
     return (per_sku.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("dt", F.col("rank").cast("int"), "sku_id", "lines", "revenue"))
 

@@ -34,7 +34,7 @@ def reference_sql(name: str) -> str | None:
     with open(path, encoding="utf-8") as fh:
         text = fh.read()
     days = ", ".join(f"'{d}'" for d in DEFAULT_REBUILD_DAYS)
-    return Template(text).substitute(day=DEFAULT_DAY, keyword=DEFAULT_KEYWORD, days=days)
+    return Template(text).safe_substitute(day=DEFAULT_DAY, keyword=DEFAULT_KEYWORD, days=days)
 
 
 def sql_names() -> list[str]:

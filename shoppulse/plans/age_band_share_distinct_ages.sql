@@ -2,19 +2,20 @@
 WITH o AS (
     SELECT id AS order_id, order_status, create_time, user_id,
            CASE WHEN len(string_split(create_time, ' ')) = 2 THEN string_split(create_time, ' ')[1] END AS dt,
-           arrival_ts AS oa
+           arrival_ts AS oa, seq
     FROM order_info
 ),
 l AS (
     SELECT id AS order_detail_id, order_id, sku_id, sku_name,
-           TRY_CAST(trim(order_price) AS DECIMAL(18,2)) AS sku_price, arrival_ts AS la
+           TRY_CAST(trim(order_price) AS DECIMAL(18,2)) AS sku_price, arrival_ts AS la, seq
     FROM order_detail
 ),
 m AS (
-    SELECT DISTINCT l.order_detail_id, l.order_id, o.order_status, o.create_time, o.user_id, l.sku_id,
+    SELECT l.order_detail_id, l.order_id, o.order_status, o.create_time, o.user_id, l.sku_id,
            l.sku_price, l.sku_name, o.dt
     FROM l JOIN o ON l.order_id = o.order_id
      AND l.la BETWEEN o.oa - INTERVAL 300 SECOND AND o.oa + INTERVAL 300 SECOND
+    QUALIFY row_number() OVER (PARTITION BY l.order_detail_id ORDER BY l.seq DESC, l.la DESC, o.seq DESC, o.oa DESC) = 1
 ),
 u AS (SELECT * FROM user_info QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
 sd AS (

@@ -4,12 +4,12 @@ WITH l AS (
     FROM launch_log WHERE mid IS NOT NULL
 ),
 o AS (
-    SELECT id, any_value(user_id) AS user_id, any_value(province_id) AS province_id,
-           any_value(order_status) AS order_status, any_value(create_time) AS create_time,
-           any_value(CASE WHEN len(string_split(create_time, ' ')) = 2 THEN string_split(create_time, ' ')[1] END) AS create_date,
-           any_value(CASE WHEN len(string_split(create_time, ' ')) = 2 THEN split_part(string_split(create_time, ' ')[2], ':', 1) END) AS create_hour,
-           any_value(TRY_CAST(trim(total_amount) AS DECIMAL(18,2))) AS amount
-    FROM order_info GROUP BY id
+    SELECT id, user_id, province_id, order_status, create_time,
+           CASE WHEN len(string_split(create_time, ' ')) = 2 THEN string_split(create_time, ' ')[1] END AS create_date,
+           CASE WHEN len(string_split(create_time, ' ')) = 2 THEN split_part(string_split(create_time, ' ')[2], ':', 1) END AS create_hour,
+           TRY_CAST(trim(total_amount) AS DECIMAL(18,2)) AS amount
+    FROM order_info
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, arrival_ts DESC) = 1
 ),
 d AS (SELECT log_date AS day, count(DISTINCT mid) AS dau FROM l GROUP BY 1),
 n AS (SELECT first_date AS day, count(*) AS new_devices FROM (SELECT mid, min(log_date) AS first_date FROM l GROUP BY mid) GROUP BY 1),
