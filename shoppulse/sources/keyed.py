@@ -113,11 +113,13 @@ class KeyedTable:
         if where is not None:
             raw = raw.where(where)
         if self.partition_by:
+            # newest replacement per partition value: one row per value
             cut = (raw.where(F.col(REPLACE))
-                      .groupBy(self.partition_by).agg(F.max(VERSION).alias("kv_cut")))
-            raw = (raw.join(cut, raw[self.partition_by].eqNullSafe(cut[self.partition_by]), "left")
+                      .groupBy(F.col(self.partition_by).alias("kv_part"))
+                      .agg(F.max(VERSION).alias("kv_cut")))
+            raw = (raw.join(cut, F.col(self.partition_by).eqNullSafe(F.col("kv_part")), "left")
                       .where(F.col("kv_cut").isNull() | (F.col(VERSION) >= F.col("kv_cut")))
-                      .drop(cut[self.partition_by]).drop("kv_cut"))
+                      .drop("kv_part", "kv_cut"))
         raw = raw.where(~F.col(MARKER))
         order = F.struct(*[F.col(c) for c in self.winner], F.col(VERSION))
         merged = raw.groupBy(*self.keys).agg(
