@@ -85,8 +85,20 @@ def _watermark_ms(query) -> int:
 
 
 def coupon_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The alert index kept by the coupon-alert job, drained at the end of the input."""
+    """The alert index, filled from the stored action history.
+
+    Stored history is backfilled in batch (the live stream would hold the
+    whole history in window state at once); the index is the one the live
+    job :func:`shoppulse.streaming.jobs.run_coupon_alerts` keeps current.
+    """
     run_dir = new_run_dir(spark, "coupon_alerts")
+    jobs.backfill_coupon_alerts(read_table(spark, base_dir, "action_log"), f"{run_dir}/index")
+    return alert_index(f"{run_dir}/index").read(spark)
+
+
+def coupon_alerts_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The alert index kept by the live coupon-alert job replaying the stored input."""
+    run_dir = new_run_dir(spark, "coupon_alerts_streamed")
     query, _ = jobs.run_coupon_alerts(read_table_stream(spark, base_dir, "action_log"),
                                       f"{run_dir}/index", f"{run_dir}/checkpoint", AVAILABLE_NOW)
     jobs.drain_coupon_alerts(read_table(spark, base_dir, "action_log"), f"{run_dir}/index",

@@ -34,6 +34,8 @@ from .tables import (alert_index, device_day_table, hourly_device_table, hourly_
 LOG_LATENESS = "26 hours"
 # Change-feed rows: repeats and join partners arrive within minutes.
 FEED_LATENESS = "10 minutes"
+# How far before the final watermark a bounded alert run recomputes windows.
+DRAIN_MARGIN_MS = 30 * 60_000
 
 
 def _upsert_sink(table: KeyedTable, counts: BatchCounts, prepare=None):
@@ -240,23 +242,39 @@ def backfill_sale_index(index_path: str, sales: DataFrame) -> list[str]:
 # -- coupon alerts ------------------------------------------------------------------
 
 
-def window_stream(actions: DataFrame, lateness: str = LOG_LATENESS) -> DataFrame:
-    """Final device windows (5 minutes, sliding by 5 seconds) with accounts, items, clicks and actions."""
+def block_pair_stream(actions: DataFrame, lateness: str = LOG_LATENESS) -> DataFrame:
+    """Final pairs of consecutive 5-minute blocks per device, with their actions.
+
+    Two chained event-time aggregations: actions are gathered per device
+    into aligned 5-minute blocks (each action is held once in state), then
+    each block is paired with the next one (10-minute windows sliding by 5
+    minutes).  A pair ``(B, B + 1)`` holds every action of the windows that
+    start in block ``B``, and is emitted once the watermark has passed the
+    end of ``B + 1``, so a later click can still cancel its windows.
+    """
     ev = actions.where(F.col("mid").isNotNull()).withColumn("event_time", F.timestamp_millis("ts"))
-    coupon = F.col("evid") == "coupon"
-    agg = (ev.withWatermark("event_time", lateness)
-           .groupBy("mid", F.window("event_time", "5 minutes", "5 seconds").alias("w"))
-           .agg(F.array_sort(F.collect_set(F.when(coupon, F.col("uid")))).alias("uids"),
-                F.array_sort(F.collect_set(F.when(coupon, F.col("itemid")))).alias("itemids"),
-                F.count_if(F.col("evid") == "clickItem").alias("clicks"),
-                F.collect_list(F.struct("ts", "seq", "evid")).alias("events")))
-    return agg.select("mid", F.unix_millis(F.col("w.start")).alias("window_start"), "uids", "itemids",
-                      "clicks", F.transform(F.array_sort("events"), lambda e: e["evid"]).alias("events"))
+    blocks = (ev.withWatermark("event_time", lateness)
+              .groupBy("mid", F.window("event_time", "5 minutes").alias("blk"))
+              .agg(F.collect_list(F.struct("ts", "seq", "evid", "uid", "itemid")).alias("acts")))
+    pairs = (blocks.groupBy("mid", F.window(F.window_time("blk"), "10 minutes", "5 minutes").alias("pair"))
+             .agg(F.flatten(F.collect_list("acts")).alias("acts")))
+    return pairs.select("mid", F.unix_millis(F.col("pair.start")).alias("pair_start"), "acts")
+
 
+def alerts_for_windows_from(actions: DataFrame, starts: DataFrame, min_accounts: int = 3) -> DataFrame:
+    """Alerts of the windows starting in the given ``(mid, B)`` blocks, from their actions."""
+    hits = (al.passing(actions, min_accounts).join(starts, ["mid", "B"], "left_semi")
+            .select("mid", "B", "r", "window_start"))
+    winners = al.one_alert_per_minute(hits)
+    return al.with_details(winners, al.block_actions(actions)).select("alert_id", "mid", "uids", "itemids", "events", "ts")
 
-def _alerts_from_windows(windows: DataFrame, min_accounts: int) -> DataFrame:
-    hits = windows.where((F.size("uids") >= min_accounts) & (F.col("clicks") == 0))
-    return al.one_alert_per_minute(hits).select("alert_id", "mid", "uids", "itemids", "events", "ts")
+
+def _alerts_from_pairs(pairs: DataFrame, min_accounts: int) -> DataFrame:
+    # a block belongs to two pairs; each action is unique by seq
+    acts = (pairs.select("mid", F.explode("acts").alias("a")).select("mid", "a.*")
+            .dropDuplicates(["seq"]))
+    starts = pairs.select("mid", F.floor(F.col("pair_start") / al.WINDOW_MS).alias("B"))
+    return alerts_for_windows_from(acts, starts, min_accounts)
 
 
 def run_coupon_alerts(actions: DataFrame, index_path: str, checkpoint: str,
@@ -264,25 +282,46 @@ def run_coupon_alerts(actions: DataFrame, index_path: str, checkpoint: str,
                       min_accounts: int = 3):
     """Alert on device windows breaking the coupon rule; upsert alerts by id.
 
-    Windows are emitted once final (the watermark has passed their end), so
-    a later item click can still cancel a window before it alerts.  Alerts
-    of one minute may come from different batches; the index keeps the
-    latest window of the minute.
+    Windows are evaluated once final, so a later item click can still cancel
+    a window before it alerts.  Alerts of one minute may come from
+    different batches; the index keeps the latest window of the minute.
     """
     index = alert_index(index_path)
     counts = BatchCounts()
-    q = _start(window_stream(actions, lateness),
-               _upsert_sink(index, counts, lambda b: _alerts_from_windows(b, min_accounts)),
+    q = _start(block_pair_stream(actions, lateness),
+               _upsert_sink(index, counts, lambda b: _alerts_from_pairs(b, min_accounts)),
                checkpoint, trigger, "append", "coupon_alerts")
     return run(q, trigger), counts
 
 
+def backfill_coupon_alerts(actions: DataFrame, index_path: str, min_accounts: int = 3) -> None:
+    """Alert on stored history in batch and upsert into the alert index.
+
+    Replaying a long history through the stream would hold every action of
+    it in window state at once; the batch plan computes the same alerts in
+    one pass (see :mod:`shoppulse.operators.alerts`).  Alerts that the
+    stream writes later for the same minutes merge by id.
+    """
+    alert_index(index_path).write(al.coupon_alerts(actions, min_accounts))
+
+
 def drain_coupon_alerts(actions: DataFrame, index_path: str, watermark_ms: int,
                         min_accounts: int = 3) -> None:
-    """At the end of a bounded input, alert on the windows the watermark has not closed yet."""
-    tail = actions.where(F.col("ts") >= watermark_ms - al.WINDOW_MS)
-    late = al.coupon_alerts(tail, min_accounts).where(F.col("ts") > watermark_ms)
-    alert_index(index_path).write(late)
+    """At the end of a bounded input, alert on the windows whose block pair is not final yet.
+
+    A pair ``(B, B + 1)`` is emitted some time after the watermark passes
+    ``B + 10 min`` (each chained window stage holds the watermark back by
+    its own length), so the windows of all blocks from half an hour before
+    the watermark on are recomputed in batch.  An alert written twice is the
+    same row, which the index merges.
+    """
+    first_open = (watermark_ms - DRAIN_MARGIN_MS) // al.WINDOW_MS
+    tail = actions.where(F.col("ts") >= first_open * al.WINDOW_MS)
+    # windows start in a block with an action or in the block before one
+    active = al.block_actions(tail).select("mid", "b")
+    starts = (active.select("mid", F.explode(F.array(F.col("b"), F.col("b") - 1)).alias("B"))
+              .where(F.col("B") >= first_open).distinct())
+    alert_index(index_path).write(alerts_for_windows_from(tail, starts, min_accounts))
 
 
 # -- collector and change feed ------------------------------------------------------
