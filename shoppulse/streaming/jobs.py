@@ -34,6 +34,8 @@ from .tables import (alert_index, device_day_table, hourly_device_table, hourly_
 LOG_LATENESS = "26 hours"
 # Change-feed rows: repeats and join partners arrive within minutes.
 FEED_LATENESS = "10 minutes"
+# An order id delivered again within this much arrival time is a repeat.
+ORDER_DEDUP_WINDOW = "1 day"
 # How far before the final watermark a bounded alert run recomputes windows.
 DRAIN_MARGIN_MS = 30 * 60_000
 
@@ -151,28 +153,30 @@ def run_order_facts(orders: DataFrame, table_path: str, checkpoint: str,
     return run(q, trigger), counts
 
 
-def order_amount_hourly_stream(orders: DataFrame, lateness: str = FEED_LATENESS) -> DataFrame:
+def order_amount_hourly_stream(orders: DataFrame, dedup_window: str = ORDER_DEDUP_WINDOW) -> DataFrame:
     """Running order count and amount per creation day and hour.
 
-    A repeated delivery of an order arrives within minutes, so duplicates
-    are dropped within the ``lateness`` watermark on arrival time; the first
-    delivery of an id is the one counted.
+    An order counts once, as first delivered: later deliveries of the same
+    id within ``dedup_window`` of arrival time are dropped (the state holds
+    one window of order ids).  Repeats are identical in the feed, and a
+    running total cannot take back an order it has already counted.
     """
     date, hour = create_parts("create_time")
-    typed = orders.select("id", date.alias("create_date"), hour.alias("create_hour"),
-                          parse_amount("total_amount").alias("amount"), "arrival_ts")
-    once = (typed.where(F.col("create_date").isNotNull())
-            .withWatermark("arrival_ts", lateness).dropDuplicatesWithinWatermark(["id"]))
-    return once.groupBy("create_date", "create_hour").agg(
+    once = (orders.select("id", "create_time", "total_amount", "arrival_ts")
+            .withWatermark("arrival_ts", dedup_window).dropDuplicatesWithinWatermark(["id"]))
+    typed = once.select(date.alias("create_date"), hour.alias("create_hour"),
+                        parse_amount("total_amount").alias("amount"))
+    return typed.where(F.col("create_date").isNotNull()).groupBy("create_date", "create_hour").agg(
         F.count("*").alias("orders"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("order_amount"))
 
 
 def run_order_amount_hourly(orders: DataFrame, table_path: str, checkpoint: str,
-                            trigger: str = DEFAULT_TRIGGER, lateness: str = FEED_LATENESS):
+                            trigger: str = DEFAULT_TRIGGER, dedup_window: str = ORDER_DEDUP_WINDOW):
+    """Keep running order counts and amounts per creation day and hour."""
     table = hourly_order_table(table_path)
     counts = BatchCounts()
-    q = _start(order_amount_hourly_stream(orders, lateness), _upsert_sink(table, counts),
+    q = _start(order_amount_hourly_stream(orders, dedup_window), _upsert_sink(table, counts),
                checkpoint, trigger, "update", "order_amount_hourly")
     return run(q, trigger), counts
 
