@@ -34,6 +34,8 @@ from .tables import (alert_index, device_day_table, hourly_device_table, hourly_
 LOG_LATENESS = "26 hours"
 # Change-feed rows: repeats and join partners arrive within minutes.
 FEED_LATENESS = "10 minutes"
+# Rows per file written by a micro-batch upsert.
+ROWS_PER_FILE = 1_000_000
 # An order id delivered again within this much arrival time is a repeat.
 ORDER_DEDUP_WINDOW = "1 day"
 # How far before the final watermark a bounded alert run recomputes windows.
@@ -48,7 +50,8 @@ def _upsert_sink(table: KeyedTable, counts: BatchCounts, prepare=None):
         try:
             n = rows.count()
             if n:
-                table.write(rows)
+                # about one file per million rows, not one per state partition
+                table.write(rows.coalesce(max(1, -(-n // ROWS_PER_FILE))))
             counts.record(batch_id, n)
         finally:
             rows.unpersist()
