@@ -9,7 +9,7 @@ other.  The buyer is the ``user_info`` version with the largest ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions import age_years, create_parts, parse_amount
 from ..schemas import SALE_DETAIL_FIELDS, USER_FIELDS
@@ -194,3 +194,73 @@ def user_level_upgrades(user_info: DataFrame) -> DataFrame:
                                           F.min_by("user_level", "seq").alias("first_level"),
                                           F.max_by("user_level", "seq").alias("last_level"))
     return per_user.where(F.col("versions") >= 2)
+
+
+def processing_time_matches(orders: DataFrame, lines: DataFrame, batch_ms: int = 5_000,
+                            expiry_ms: int = 300_000) -> DataFrame:
+    """Line-order pairs as the original processing-time join emits them, last pair per line.
+
+    Arrival time is cut into ``batch_ms`` micro-batches.  In a batch, lines
+    and orders with the same order id pair up.  An order is then cached for
+    ``expiry_ms`` (renewed when it arrives again) and pairs with the lines
+    buffered for its id; a line whose batch had no order is added to its
+    order id's buffer, whose expiry every new addition renews for the whole
+    buffer, and pairs with a cached order.  A buffer that expires is
+    dropped whole, and the next addition starts a new one.  Per line id the
+    pair emitted last is kept.
+
+    Every step is a join or aggregation on the order id with a bounded time
+    condition; an id's rows are only its few deliveries.
+    """
+    def batch(col: str) -> Column:
+        return F.floor(F.unix_millis(col) / batch_ms) * batch_ms
+
+    o = order_side(orders).withColumn("T", batch("order_arrival"))
+    li = (line_side(lines).where(F.col("order_id").isNotNull())
+          .withColumn("T", batch("line_arrival")))
+    order_fields = ["order_status", "create_time", "user_id", "dt", "order_seq"]
+    line_fields = ["order_detail_id", "sku_id", "sku_price", "sku_name", "line_seq"]
+    # the order a batch leaves in the cache: its last delivery in that batch
+    cached = (o.groupBy("order_id", "T")
+              .agg(F.max_by(F.struct(*order_fields), "order_seq").alias("o")))
+    same = (li.join(cached, ["order_id", "T"])
+            .select("order_id", *line_fields, "o.*", F.col("T").alias("emit")))
+    alone = li.join(cached.select("order_id", "T"), ["order_id", "T"], "left_anti")
+    # a line alone in its batch meets an order cached by an earlier batch
+    c = cached.select("order_id", F.col("T").alias("Tc"), "o")
+    older = (alone.join(c, (alone["order_id"] == c["order_id"]) & (c["Tc"] < alone["T"])
+                        & (alone["T"] - c["Tc"] < expiry_ms))
+             .groupBy(alone["order_id"], *[alone[f] for f in line_fields], alone["T"])
+             .agg(F.max_by("o", "Tc").alias("o"))
+             .select("order_id", *line_fields, "o.*", F.col("T").alias("emit")))
+    # buffers: additions closer than the expiry keep one buffer alive
+    adds = alone.select("order_id", "T").distinct()
+    by_time = Window.partitionBy("order_id").orderBy("T")
+    gens = (adds.withColumn("gap", F.col("T") - F.lag("T").over(by_time))
+            .withColumn("gen", F.sum(F.when(F.col("gap").isNull() | (F.col("gap") >= expiry_ms), 1)
+                                     .otherwise(0)).over(by_time.rowsBetween(Window.unboundedPreceding, 0))))
+    a = gens.select("order_id", F.col("T").alias("Ta"), "gen")
+    last_add = (c.join(a, (c["order_id"] == a["order_id"]) & (a["Ta"] < c["Tc"]))
+                .groupBy(c["order_id"], c["Tc"]).agg(F.max_by(F.struct("Ta", "gen"), "Ta").alias("la"))
+                .where(F.col("Tc") - F.col("la.Ta") < expiry_ms)
+                .select("order_id", "Tc", F.col("la.Ta").alias("upto"), F.col("la.gen").alias("gen")))
+    buffered = alone.join(gens.select("order_id", "T", "gen"), ["order_id", "T"])
+    visible = last_add.join(c, ["order_id", "Tc"])
+    later = (buffered.join(visible, (buffered["order_id"] == visible["order_id"])
+                           & (buffered["gen"] == visible["gen"]) & (buffered["T"] <= visible["upto"]))
+             .select(buffered["order_id"], *[buffered[f] for f in line_fields], "o.*",
+                     F.col("Tc").alias("emit")))
+    pairs = same.unionByName(older).unionByName(later)
+    keep = ["order_id", "order_status", "create_time", "user_id", "sku_id", "sku_price",
+            "sku_name", "dt"]
+    return (pairs.groupBy("order_detail_id")
+            .agg(F.max_by(F.struct(*keep), F.struct("emit", "order_seq", "line_seq")).alias("p"))
+            .select("order_detail_id", "p.*"))
+
+
+def sale_details_processing_time(order_info: DataFrame, order_detail: DataFrame,
+                                 user_info: DataFrame, batch_ms: int = 5_000,
+                                 expiry_ms: int = 300_000) -> DataFrame:
+    """Sale detail as the original processing-time join would have indexed it."""
+    matched = processing_time_matches(order_info, order_detail, batch_ms, expiry_ms)
+    return enrich_users(matched, latest_users(user_info))

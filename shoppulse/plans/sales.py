@@ -24,6 +24,13 @@ def sale_details_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return sale_detail_table(spark, base_dir, tolerance_s=None)
 
 
+def sale_details_processing_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale detail reproducing the original processing-time buffering of orders and lines."""
+    return sl.sale_details_processing_time(read_table(spark, base_dir, "order_info"),
+                                           read_table(spark, base_dir, "order_detail"),
+                                           read_table(spark, base_dir, "user_info"))
+
+
 def match_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return sl.match_orders(read_table(spark, base_dir, "order_info"),
                            read_table(spark, base_dir, "order_detail"))
