@@ -1,10 +1,12 @@
 """Estimated distinct counts for dashboards over very large logs.
 
-``approx_count_distinct`` keeps a fixed-size HyperLogLog++ sketch per group
-and merges sketches across tasks, so a day's device count costs one small
-sketch per task instead of a shuffle of every distinct device.  Sketches pay
-off for few, large groups; for many small groups (accounts per device) an
-exact two-step distinct count moves less data, and is used there.
+Daily and hourly device counts use HyperLogLog sketches
+(``hll_sketch_agg``): each task keeps one compact sketch per group and the
+sketches are merged after the shuffle, so a day's device count moves a few
+kilobytes per task instead of every distinct device.  Sketches are
+mergeable, so hourly sketches could also be rolled up into days.  For many
+small groups (accounts per device) an exact two-step distinct count moves
+less data than a sketch per group, and is used there.
 """
 
 from __future__ import annotations
@@ -13,20 +15,25 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..functions import log_date, log_hour
 
-# Relative standard deviation of the sketches; the stated error bounds
-# (2% per day, 5% per hour) are four to five standard deviations.
-DAILY_RSD = 0.005
-HOURLY_RSD = 0.01
+# Sketch sizes: 2**lg_k buckets, relative standard error about 1.04 / 2**(lg_k / 2)
+# (0.4% for 16, 0.8% for 14); the stated bounds (2% per day, 5% per hour) are
+# five and six standard errors.
+DAILY_LG_K = 16
+HOURLY_LG_K = 14
 
 
-def approx_daily_active_devices(launches: DataFrame, rsd: float = DAILY_RSD) -> DataFrame:
+def _estimate(col: str, lg_k: int) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_daily_active_devices(launches: DataFrame, lg_k: int = DAILY_LG_K) -> DataFrame:
     return (launches.groupBy(log_date("ts").alias("log_date"))
-            .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("devices_est")))
+            .agg(_estimate("mid", lg_k).alias("devices_est")))
 
 
-def approx_hourly_active_devices(launches: DataFrame, rsd: float = HOURLY_RSD) -> DataFrame:
+def approx_hourly_active_devices(launches: DataFrame, lg_k: int = HOURLY_LG_K) -> DataFrame:
     return (launches.groupBy(log_date("ts").alias("log_date"), log_hour("ts").alias("log_hour"))
-            .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("devices_est")))
+            .agg(_estimate("mid", lg_k).alias("devices_est")))
 
 
 def coupon_accounts_per_device(action_log: DataFrame) -> DataFrame:

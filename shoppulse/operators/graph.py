@@ -12,29 +12,35 @@ def coupon_edges(action_log: DataFrame) -> DataFrame:
             .select("mid", "uid").distinct())
 
 
-def device_account_components(action_log: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def _jump(labels: DataFrame) -> DataFrame:
+    """Replace each device's label by its label's label when smaller (labels are device ids)."""
+    via = labels.select(F.col("mid").alias("via"), F.col("label").alias("further"))
+    return (labels.join(via, labels["label"] == via["via"], "left")
+            .select("mid", F.least("label", F.coalesce("further", "label")).alias("label")))
+
+
+def device_account_components(action_log: DataFrame) -> DataFrame:
     """Per device: its component (smallest device id in it) and the component's size.
 
     Labels propagate over the bipartite device-account graph: each account
     takes the smallest label of its devices, then each device the smallest
-    label of its accounts, until no device label changes.  Both steps are
-    joins plus map-side-combined aggregations, so a device with very many
-    accounts is combined in every task.  Labels are checkpointed to the
-    shared checkpoint folder each round to keep the plan short.
+    label of its accounts, and then jumps to its label's label (labels are
+    device ids of the same component, so chains shorten geometrically).  A
+    round repeats until no device label changes.  Every step is a join plus a
+    map-side-combined aggregation, so a device with very many accounts is
+    combined within each task; labels are checkpointed to the shared
+    checkpoint folder each round to keep the plan short.
     """
     edges = coupon_edges(action_log).persist()
     labels = edges.select("mid").distinct().withColumn("label", F.col("mid"))
-    round_no = 0
     while True:
-        round_no += 1
-        acct = (edges.join(labels, "mid").groupBy("uid").agg(F.min("label").alias("label")))
-        new = (edges.join(acct, "uid").groupBy("mid").agg(F.min("label").alias("label")))
-        if round_no % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "mid")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+        acct = edges.join(labels, "mid").groupBy("uid").agg(F.min("label").alias("label"))
+        new = _jump(edges.join(acct, "uid").groupBy("mid").agg(F.min("label").alias("label")))
+        # one job per round: the new labels and whether each changed, cut from the lineage
+        step = (new.join(labels.withColumnRenamed("label", "old"), "mid")
+                .withColumn("changed", F.col("label") != F.col("old")).checkpoint())
+        labels = step.select("mid", "label")
+        if step.where("changed").limit(1).count() == 0:
             break
     acct = edges.join(labels, "mid").groupBy("uid").agg(F.min("label").alias("label"))
     devices = labels.groupBy("label").agg(F.count("*").alias("devices"))
