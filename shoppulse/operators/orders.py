@@ -44,11 +44,18 @@ def order_facts(order_info: DataFrame, dedupe: bool = True) -> DataFrame:
     return facts.select(*ORDER_FACT_FIELDS)
 
 
-def orders_slim(order_info: DataFrame, day: str | None = None, days: int = 1) -> DataFrame:
-    """``(id, user_id, province_id, order_status, create_time, create_date, create_hour, amount)``.
+SLIM_FIELDS = ["user_id", "province_id", "order_status", "create_time", "create_date",
+               "create_hour", "amount"]
 
-    One row per id.  With ``day``, only orders created on ``days`` days from
-    it; the day test is first a prefix filter that the Parquet scan applies.
+
+def orders_slim(order_info: DataFrame, day: str | None = None, days: int = 1,
+                fields: list[str] | None = None) -> DataFrame:
+    """One row per order id with ``fields`` (default: all of ``SLIM_FIELDS``).
+
+    The newest version of an id wins.  With ``day``, only orders created on
+    ``days`` days from it; the day test is first a prefix filter that the
+    Parquet scan applies.  Naming only the needed ``fields`` keeps the scan
+    to their source columns.
     """
     df = order_info
     if day is not None:
@@ -60,11 +67,12 @@ def orders_slim(order_info: DataFrame, day: str | None = None, days: int = 1) ->
             cond = cond | p
         df = df.where(cond)
     date, hour = create_parts("create_time")
-    cols = ["id", "user_id", "province_id", "order_status", "create_time", "create_date",
-            "create_hour", "amount"]
-    slim = df.select("id", "user_id", "province_id", "order_status", "create_time",
-                     date.alias("create_date"), hour.alias("create_hour"),
-                     parse_amount("total_amount").alias("amount"), "seq", "arrival_ts")
+    exprs = {"user_id": F.col("user_id"), "province_id": F.col("province_id"),
+             "order_status": F.col("order_status"), "create_time": F.col("create_time"),
+             "create_date": date, "create_hour": hour,
+             "amount": parse_amount("total_amount")}
+    cols = ["id"] + [f for f in SLIM_FIELDS if fields is None or f in fields]
+    slim = df.select("id", *[exprs[c].alias(c) for c in cols[1:]], "seq", "arrival_ts")
     return latest_version(slim, "id", cols)
 
 

@@ -17,9 +17,12 @@ from ..schemas import SALE_DETAIL_FIELDS, USER_FIELDS
 DEFAULT_TOLERANCE_S = 300
 
 
-def latest_users(user_info: DataFrame) -> DataFrame:
-    """The current version of every user: the row with the largest ``seq``."""
-    cols = USER_FIELDS + ["seq"]
+def latest_users(user_info: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """The current version of every user: the row with the largest ``seq``.
+
+    ``fields`` limits the columns kept (and read), e.g. to those a lookup needs.
+    """
+    cols = (fields or USER_FIELDS) + ["seq"]
     return (user_info.groupBy("id").agg(F.max_by(F.struct(*cols), "seq").alias("u"))
             .select(*[F.col(f"u.{c}").alias(c) for c in cols]))
 
@@ -86,12 +89,28 @@ def enrich_users(matched: DataFrame, users: DataFrame, keep_flag: bool = False)
     return out.select(*cols)
 
 
+LOOKUP_FIELDS = ["id", "gender", "user_level", "birthday"]
+
+
 def sale_details(order_info: DataFrame, order_detail: DataFrame, user_info: DataFrame,
                  tolerance_s: int | None = DEFAULT_TOLERANCE_S,
-                 keep_flag: bool = False) -> DataFrame:
-    """The wide sale-detail table: one row per matched line id."""
-    matched = match_lines(order_side(order_info), line_side(order_detail), tolerance_s)
-    return enrich_users(matched, latest_users(user_info), keep_flag)
+                 keep_flag: bool = False, day: str | None = None) -> DataFrame:
+    """The wide sale-detail table: one row per matched line id.
+
+    With ``day``, only orders with a version created that day take part (all
+    versions of those ids, so the choice among versions is unchanged); the
+    day test is a prefix filter the Parquet scan applies, and the rows are
+    then those whose ``dt`` is ``day``.
+    """
+    orders = order_info
+    if day is not None:
+        from ..functions import created_on
+
+        ids = order_info.where(created_on("create_time", day)).select("id").distinct()
+        orders = order_info.join(ids, "id", "left_semi")
+    matched = match_lines(order_side(orders), line_side(order_detail), tolerance_s)
+    out = enrich_users(matched, latest_users(user_info, LOOKUP_FIELDS), keep_flag)
+    return out if day is None else out.where(F.col("dt") == day)
 
 
 def match_orders(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:

@@ -118,7 +118,8 @@ def realtime_totals(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY)
     dau = act.dau_total(launches, day).select(F.col("dau").cast(MONEY_SUM).alias("value"))
     new = (act.device_first_days(launches).agg(F.count_if(F.col("first_date") == day)
                                                .cast(MONEY_SUM).alias("value")))
-    orders = ords.orders_slim(read_table(spark, base_dir, "order_info"), day=day)
+    orders = ords.orders_slim(read_table(spark, base_dir, "order_info"), day=day,
+                              fields=["create_date", "amount"])
     amount = ords.order_amount_total(orders, day).select(F.col("order_amount").alias("value"))
     # labels shown on the dashboard: daily active, new devices, new sales
     rows = [("dau", "新增日活", dau), ("new_add", "新增设备数", new), ("order_amount", "新增交易额", amount)]
@@ -139,7 +140,8 @@ def daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     new = (act.new_devices(launches)
            .select(F.col("first_date").alias("day"), zero_l.alias("dau"), "new_devices",
                    zero_l.alias("orders"), zero_m.alias("order_amount")))
-    orders = ords.orders_slim(read_table(spark, base_dir, "order_info"))
+    orders = ords.orders_slim(read_table(spark, base_dir, "order_info"),
+                              fields=["create_date", "amount"])
     sales = (orders.where(F.col("create_date").isNotNull()).groupBy("create_date")
              .agg(F.count("*").alias("orders"),
                   F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("order_amount"))

@@ -19,18 +19,21 @@ def order_facts_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return ords.order_facts(read_table(spark, base_dir, "order_info"))
 
 
+AMOUNTS = ["create_date", "create_hour", "amount"]
+
+
 def order_amount_total(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return ords.order_amount_total(_orders(spark, base_dir, day=day), day)
+    return ords.order_amount_total(_orders(spark, base_dir, day=day, fields=AMOUNTS), day)
 
 
 def order_amount_hourly(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return ords.order_amount_hourly(_orders(spark, base_dir, day=day), day)
+    return ords.order_amount_hourly(_orders(spark, base_dir, day=day, fields=AMOUNTS), day)
 
 
 def order_amount_hour_comparison(spark: SparkSession, base_dir: str,
                                  day: str = DEFAULT_DAY) -> DataFrame:
     parse_day(day)
-    orders = _orders(spark, base_dir, day=shift_day(day, -1), days=2)
+    orders = _orders(spark, base_dir, day=shift_day(day, -1), days=2, fields=AMOUNTS)
     return ords.order_amount_hour_comparison(orders, day)
 
 
@@ -43,7 +46,8 @@ def first_orders_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_by_province(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return ords.sales_by_province(_orders(spark, base_dir, day=day), day)
+    fields = ["province_id", "create_date", "amount"]
+    return ords.sales_by_province(_orders(spark, base_dir, day=day, fields=fields), day)
 
 
 def order_amount_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
