@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..session import work_dir
+
 
 def coupon_edges(action_log: DataFrame) -> DataFrame:
     """Distinct ``(mid, uid)`` pairs of coupon actions with both ids present."""
@@ -31,6 +33,7 @@ def device_account_components(action_log: DataFrame) -> DataFrame:
     combined within each task; labels are checkpointed to the shared
     checkpoint folder each round to keep the plan short.
     """
+    work_dir(action_log.sparkSession)  # checkpoints go to the shared checkpoint folder
     edges = coupon_edges(action_log).persist()
     labels = edges.select("mid").distinct().withColumn("label", F.col("mid"))
     while True:

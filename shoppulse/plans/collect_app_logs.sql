@@ -6,7 +6,7 @@ WITH ok AS (
 SELECT seq,
        CASE WHEN json_type(value, '$.type') = 'VARCHAR' AND json_extract_string(value, '$.type') = 'startup'
             THEN 'startup' ELSE 'event' END AS route,
-       strftime(received_at, '%Y-%m-%d') AS log_date,
+       strftime(timezone('UTC', received_at), '%Y-%m-%d') AS log_date,
        '{' || array_to_string(list_transform(
            list_sort(list_filter(json_keys(value), lambda k: k <> 'ts') || ['ts']),
            lambda k: to_json(k) || ':' || CASE WHEN k = 'ts' THEN CAST(epoch_ms(received_at) AS VARCHAR)
