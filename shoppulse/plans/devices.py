@@ -151,3 +151,15 @@ def daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.sum("dau").alias("dau"), F.sum("new_devices").alias("new_devices"),
                  F.sum("orders").alias("orders"),
                  F.sum("order_amount").cast(MONEY_SUM).alias("order_amount")))
+
+
+def hour_comparison(spark: SparkSession, base_dir: str, metric: str = "dau",
+                    day: str = DEFAULT_DAY) -> DataFrame:
+    """The dashboard's hourly chart for ``metric`` (``dau`` or ``order_amount``), 24 rows."""
+    if metric == "dau":
+        return dau_hour_comparison(spark, base_dir, day)
+    if metric == "order_amount":
+        from .orders import order_amount_hour_comparison
+
+        return order_amount_hour_comparison(spark, base_dir, day)
+    raise ValueError(f"unknown hourly metric {metric!r}; use 'dau' or 'order_amount'")

@@ -58,3 +58,11 @@ def test_estimates_within_bounds(spark, odd_dir):
     exact_h = launches.groupBy("log_date", "log_hour").agg(F.count_distinct("mid").alias("n"))
     est_h = devices.approx_hourly_active_devices(spark, odd_dir).join(exact_h, ["log_date", "log_hour"])
     assert all(abs(r.devices_est - r.n) <= 0.05 * r.n for r in est_h.collect())
+
+
+def test_hour_comparison_dispatch(spark, small_dir):
+    import pytest
+
+    assert devices.hour_comparison(spark, small_dir, "order_amount", "2024-06-05").count() == 24
+    with pytest.raises(ValueError):
+        devices.hour_comparison(spark, small_dir, "visits", "2024-06-05")
