@@ -270,8 +270,8 @@ def block_pair_stream(actions: DataFrame, lateness: str = LOG_LATENESS) -> DataF
 
 def alerts_for_windows_from(actions: DataFrame, starts: DataFrame, min_accounts: int = 3) -> DataFrame:
     """Alerts of the windows starting in the given ``(mid, B)`` blocks, from their actions."""
-    hits = (al.passing(actions, min_accounts).join(starts, ["mid", "B"], "left_semi")
-            .select("mid", "B", "r", "window_start"))
+    hits = al.latest_per_minute(al.passing_runs(actions, min_accounts)
+                                .join(starts, ["mid", "B"], "left_semi"))
     winners = al.one_alert_per_minute(hits)
     return al.with_details(winners, al.block_actions(actions)).select("alert_id", "mid", "uids", "itemids", "events", "ts")
 
