@@ -16,17 +16,17 @@ final that long after it ends); rows later than that are counted as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..functions import create_parts, log_date, log_hour, parse_amount
 from ..operators import alerts as al
 from ..operators import ingest
-from ..operators.orders import order_facts, latest_version, ORDER_FACT_FIELDS
+from ..operators.orders import order_facts
 from ..operators.sales import (DEFAULT_TOLERANCE_S, enrich_users, latest_users, line_side,
                                order_side, within)
 from ..schemas import LAUNCH_FIELDS, MONEY_SUM, SALE_DETAIL_FIELDS
 from ..sources.keyed import KeyedTable
-from .runner import AVAILABLE_NOW, DEFAULT_TRIGGER, BatchCounts, run, with_trigger
+from .runner import DEFAULT_TRIGGER, BatchCounts, run, with_trigger
 from .tables import (alert_index, device_day_table, hourly_device_table, hourly_order_table,
                      order_fact_table, sale_index, user_table)
 

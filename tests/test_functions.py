@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from shoppulse.functions import (age_years, alert_id, create_parts, has_all_tokens, log_date,
                                  log_hour, mask_phone, parse_amount, search_tokens, share_pct)
 

@@ -1,8 +1,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import types as T
-
 from shoppulse.operators import ingest
 from shoppulse.schemas import CHANGE_ENTRY, RAW_LOG
 
