@@ -15,7 +15,7 @@ from ..schemas import INPUTS
 from ..session import build_session
 from ..sources.topics import decode_topic, read_topic
 from . import jobs
-from .runner import DEFAULT_TRIGGER
+from .runner import AVAILABLE_NOW, DEFAULT_TRIGGER, ProgressPrinter, progress_report
 
 
 def _source(spark, args, table: str, path: str):
@@ -45,35 +45,39 @@ def main(argv: list[str] | None = None) -> None:
     args = p.parse_args(argv)
 
     spark = build_session(f"shoppulse-{args.job}")
+    spark.streams.addListener(ProgressPrinter())
     out, cp, trig = args.output, args.checkpoint, args.trigger
+    counts = None
     if args.job == "daily-active-devices":
-        q, _ = jobs.run_daily_active_devices(_source(spark, args, "launch_log", args.input), out, cp, trig)
+        q, counts = jobs.run_daily_active_devices(_source(spark, args, "launch_log", args.input), out, cp, trig)
     elif args.job == "hourly-active-devices":
-        q, _ = jobs.run_hourly_active_devices(_source(spark, args, "launch_log", args.input), out,
+        q, counts = jobs.run_hourly_active_devices(_source(spark, args, "launch_log", args.input), out,
                                               args.output2, cp, trig)
     elif args.job == "order-facts":
-        q, _ = jobs.run_order_facts(_source(spark, args, "order_info", args.input), out, cp, trig)
+        q, counts = jobs.run_order_facts(_source(spark, args, "order_info", args.input), out, cp, trig)
     elif args.job == "order-amount-hourly":
-        q, _ = jobs.run_order_amount_hourly(_source(spark, args, "order_info", args.input), out, cp, trig)
+        q, counts = jobs.run_order_amount_hourly(_source(spark, args, "order_info", args.input), out, cp, trig)
     elif args.job == "user-dimension":
-        q, _ = jobs.run_user_dimension(_source(spark, args, "user_info", args.input), out, cp, trig)
+        q, counts = jobs.run_user_dimension(_source(spark, args, "user_info", args.input), out, cp, trig)
     elif args.job == "sale-details":
-        q, _ = jobs.run_sale_details(_source(spark, args, "order_info", args.orders),
+        q, counts = jobs.run_sale_details(_source(spark, args, "order_info", args.orders),
                                      _source(spark, args, "order_detail", args.lines),
                                      args.users, out, cp, trig)
     elif args.job == "coupon-alerts":
-        q, _ = jobs.run_coupon_alerts(_source(spark, args, "action_log", args.input), out, cp, trig)
+        q, counts = jobs.run_coupon_alerts(_source(spark, args, "action_log", args.input), out, cp, trig)
     elif args.job == "collect-app-logs":
-        queries = jobs.run_collect_app_logs(_source(spark, args, "raw_log", args.input), out, cp,
+        jobs.run_collect_app_logs(_source(spark, args, "raw_log", args.input), out, cp,
                                             trig, bootstrap_servers=args.kafka)
-        if trig != "available_now":
+        if trig != AVAILABLE_NOW:
             spark.streams.awaitAnyTermination()
         return
     else:
         q = jobs.run_route_change_feed(_source(spark, args, "change_entry", args.input), out, cp, trig,
                                        bootstrap_servers=args.kafka)
-    if trig != "available_now":
+    if trig != AVAILABLE_NOW:
         q.awaitTermination()
+    elif counts is not None:
+        progress_report(spark, q, counts).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, types as T
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 # Micro-batch interval of the live jobs.
 DEFAULT_TRIGGER = "5 seconds"
@@ -74,3 +74,43 @@ def run(query: StreamingQuery, trigger: str, timeout_s: float | None = None) ->
         if query.exception() is not None:
             raise query.exception()
     return query
+
+
+class ProgressPrinter(StreamingQueryListener):
+    """Prints one JSON line per micro-batch: input rows, state size and growth, late drops.
+
+    Rows written by a ``foreachBatch`` sink are in its :class:`BatchCounts`.
+    """
+
+    def __init__(self, out=None):
+        import sys
+
+        self.out = out or sys.stdout
+        self.totals: dict[str, int] = {}
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        import json
+
+        p = event.progress
+        ops = p.stateOperators
+        total = ops[0].numRowsTotal if ops else None
+        prev = self.totals.get(str(p.id), 0)
+        removed = getattr(ops[0], "numRowsRemoved", 0) if ops else 0
+        if total is not None:
+            self.totals[str(p.id)] = total
+        print(json.dumps({
+            "query": p.name, "batch_id": p.batchId, "input_rows": p.numInputRows,
+            "state_rows": total,
+            "state_rows_added": None if total is None else total - prev + (removed or 0),
+            "dropped_by_watermark": sum(getattr(o, "numRowsDroppedByWatermark", 0) for o in ops),
+            "watermark": (p.eventTime or {}).get("watermark"),
+        }), file=self.out, flush=True)
