@@ -217,7 +217,7 @@ def user_level_upgrades(user_info: DataFrame) -> DataFrame:
 
 def processing_time_matches(orders: DataFrame, lines: DataFrame, batch_ms: int = 5_000,
                             expiry_ms: int = 300_000) -> DataFrame:
-    """Line-order pairs as the original processing-time join emits them, last pair per line.
+    """Line-order pairs as a processing-time buffering join emits them, last pair per line.
 
     Arrival time is cut into ``batch_ms`` micro-batches.  In a batch, lines
     and orders with the same order id pair up.  An order is then cached for
@@ -280,6 +280,6 @@ def processing_time_matches(orders: DataFrame, lines: DataFrame, batch_ms: int =
 def sale_details_processing_time(order_info: DataFrame, order_detail: DataFrame,
                                  user_info: DataFrame, batch_ms: int = 5_000,
                                  expiry_ms: int = 300_000) -> DataFrame:
-    """Sale detail as the original processing-time join would have indexed it."""
+    """Sale detail as the processing-time buffering join indexes it."""
     matched = processing_time_matches(order_info, order_detail, batch_ms, expiry_ms)
     return enrich_users(matched, latest_users(user_info))

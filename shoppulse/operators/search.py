@@ -49,8 +49,8 @@ def age_band_share(hits: DataFrame, count: str = "rows", k: int = 100) -> DataFr
     """Percent of all hits per age band; always the three bands, in order.
 
     ``count="rows"`` counts hits in the band.  ``count="distinct_ages"``
-    reproduces the dashboard's original code: it counts the distinct ages
-    (among the ``k`` commonest) that fall in the band, over all hits.
+    counts the distinct ages (among the ``k`` commonest) that fall in the
+    band, over all hits, which is how the dashboard's age chart is computed.
     """
     spark = hits.sparkSession
     total = hits.select(F.count("*")).scalar()

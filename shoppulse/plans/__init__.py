@@ -8,7 +8,7 @@ DataFrame.  Parameters have defaults so that every query also runs as
 Where a query's result can be stated in plain SQL, a ``<query>.sql`` file
 beside its module states it over the same tables (as views named after
 them), for checking the Spark plan against an independent engine;
-:func:`reference_sql` returns it with the default parameters filled in.
+:func:`query_sql` returns it with the default parameters filled in.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ DEFAULT_PAGE_SIZE = 20
 _HERE = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str | None:
+def query_sql(name: str) -> str | None:
     """The SQL statement of query ``name`` with default parameters, or None."""
     path = os.path.join(_HERE, f"{name}.sql")
     if not os.path.exists(path):

@@ -25,7 +25,7 @@ def sale_details_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sale_details_processing_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sale detail reproducing the original processing-time buffering of orders and lines."""
+    """Sale detail from processing-time buffering of orders and lines (5-second batches, renewing caches)."""
     return sl.sale_details_processing_time(read_table(spark, base_dir, "order_info"),
                                            read_table(spark, base_dir, "order_detail"),
                                            read_table(spark, base_dir, "user_info"))

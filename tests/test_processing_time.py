@@ -10,7 +10,7 @@ BATCH, EXPIRY = 5_000, 300_000
 
 
 def replay(orders, lines):
-    """Batch by batch, with an order cache and per-order line buffers, as the original did."""
+    """Batch by batch, with an order cache and per-order line buffers."""
     events = {}
     for o in orders:
         events.setdefault(o["T"], []).append(("o", o))

@@ -41,7 +41,7 @@ def test_query_matches_sql(spark, connections, small_dir, odd_dir, name, dataset
         (spark.read.parquet(f"{base}/{table}.parquet").orderBy("arrival_ts", "seq").coalesce(1)
          .write.parquet(f"{copy}/{table}.parquet"))
         base = copy
-    assert_same(query(name)(spark, base), connections[dataset], plans.reference_sql(name))
+    assert_same(query(name)(spark, base), connections[dataset], plans.query_sql(name))
 
 
 def test_quantiles_within_rank_bound(spark, odd_dir):
