@@ -24,6 +24,7 @@ def actions_df(spark, rows):
     return spark.createDataFrame(rows, ACTION_LOG)
 
 
+# phone numbers in these helpers are made up for the tests
 def order(oid, arrival, create_time="2024-06-01 10:00:00", user_id="1", amount="10.00",
           tel="13800000000", status="1001", seq=None, province="1"):
     import datetime as dt

@@ -7,6 +7,7 @@ def _one(spark, col, rows, schema):
 
 
 def test_mask_phone(spark):
+    # made-up phone numbers
     got = _one(spark, mask_phone("t"), [("17312341282",), ("12345",), ("",), (None,)], "t string")
     assert got == ["173****1282", "123****", "****", None]
 
