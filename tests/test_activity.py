@@ -66,3 +66,15 @@ def test_hour_comparison_dispatch(spark, small_dir):
     assert devices.hour_comparison(spark, small_dir, "order_amount", "2024-06-05").count() == 24
     with pytest.raises(ValueError):
         devices.hour_comparison(spark, small_dir, "visits", "2024-06-05")
+
+
+def test_empty_day_gives_zeros(spark, small_dir):
+    from shoppulse.plans import orders
+
+    day = "2030-01-01"
+    totals = {r.id: r.value for r in devices.realtime_totals(spark, small_dir, day).collect()}
+    assert {k: float(v) for k, v in totals.items()} == {"dau": 0.0, "new_add": 0.0, "order_amount": 0.0}
+    assert devices.dau_total(spark, small_dir, day).first()["dau"] == 0
+    assert str(orders.order_amount_total(spark, small_dir, day).first()["order_amount"]) == "0.00"
+    hours = devices.dau_hour_comparison(spark, small_dir, day).collect()
+    assert len(hours) == 24 and all(r.today == 0 and r.yesterday == 0 for r in hours)
