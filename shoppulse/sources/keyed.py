@@ -49,6 +49,10 @@ class KeyedTable:
     keys: tuple[str, ...]
     partition_by: str | None = None
     winner: tuple[str, ...] = field(default_factory=tuple)
+    # a compacted snapshot of this table's versions up to ``since``; reads
+    # then list only the newer version folders of ``path``
+    snapshot: str | None = None
+    since: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -64,14 +68,16 @@ class KeyedTable:
 
     # -- writing -----------------------------------------------------------
 
-    def write(self, df: DataFrame, replace_partitions: list[str] | None = None) -> int:
+    def write(self, df: DataFrame, replace_partitions: list[str] | None = None,
+              version: int | None = None) -> int:
         """Append ``df`` as a new version; returns the version number.
 
         ``df`` must hold at most one row per key.  With ``replace_partitions``
         the rows replace everything stored under those partition values,
-        including values for which ``df`` has no row.
+        including values for which ``df`` has no row.  ``version`` is only
+        given by compaction, which keeps the versions it merged.
         """
-        version = _next_version()
+        version = _next_version() if version is None else version
         rows = df.select(*self.columns).withColumns({
             REPLACE: F.lit(replace_partitions is not None),
             MARKER: F.lit(False),
@@ -95,14 +101,22 @@ class KeyedTable:
 
     # -- reading -----------------------------------------------------------
 
-    def _raw(self, spark: SparkSession) -> DataFrame:
+    def _read_path(self, spark: SparkSession, path: str) -> DataFrame:
         try:
-            return spark.read.schema(self._stored_schema()).parquet(self.path)
+            return spark.read.schema(self._stored_schema()).parquet(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             return spark.createDataFrame([], self._stored_schema())
 
+    def _raw(self, spark: SparkSession) -> DataFrame:
+        live = self._read_path(spark, self.path)
+        if self.snapshot is None:
+            return live
+        # the version filter prunes the older folders before any file is read
+        newer = live.where(F.col(VERSION) > F.lit(self.since))
+        return self._read_path(spark, self.snapshot).unionByName(newer)
+
     def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
         """The current rows: one per key, after replacements.
 
@@ -112,6 +126,10 @@ class KeyedTable:
         raw = self._raw(spark)
         if where is not None:
             raw = raw.where(where)
+        return self._merge(raw)
+
+    def _merge(self, raw: DataFrame) -> DataFrame:
+        """Apply partition replacements, then keep the winning row per key."""
         if self.partition_by:
             # newest replacement per partition value: one row per value
             cut = (raw.where(F.col(REPLACE))
@@ -134,6 +152,28 @@ class KeyedTable:
         target.write(self.read(spark))
         return target
 
+    def compact_to_snapshot(self, spark: SparkSession, snapshot_path: str) -> "KeyedTable":
+        """Merge everything written so far into a snapshot; returns the table reading snapshot + newer.
+
+        The cut is the newest committed version.  A writer keeps appending to
+        ``path``; with one writer at a time (a streaming query), a batch in
+        flight always gets a newer version than the cut, so nothing is lost.
+        Keep the returned ``(snapshot, since)`` to read the table from now on.
+        """
+        if snapshot_path.rstrip("/") in (self.path.rstrip("/"), (self.snapshot or "").rstrip("/")):
+            raise ValueError("a snapshot must go to a new folder")
+        cut = self._raw(spark).agg(F.max(VERSION)).first()[0]
+        if cut is None:
+            return self
+        upto = KeyedTable(self.path, self.schema, self.keys, self.partition_by, self.winner,
+                          self.snapshot, self.since)
+        raw = upto._raw(spark).where(F.col(VERSION) <= F.lit(cut))
+        snap = KeyedTable(snapshot_path, self.schema, self.keys, self.partition_by, self.winner)
+        # written as of the cut, so rows written after the cut still win
+        snap.write(upto._merge(raw), version=cut)
+        return KeyedTable(self.path, self.schema, self.keys, self.partition_by, self.winner,
+                          snapshot_path, cut)
+
 
 def scan_day(spark: SparkSession, table: KeyedTable, day: str) -> DataFrame:
     """Current rows of one day of a table partitioned by day; other days are not read."""

@@ -54,3 +54,19 @@ def test_compaction_writes_a_new_table(spark):
     assert _rows(c, spark) == _rows(t, spark) == [("a", 2, "d1")]
     with pytest.raises(ValueError):
         t.compact(spark, t.path)
+
+
+def test_snapshot_then_newer_versions(spark):
+    t = _table()
+    t.write(spark.createDataFrame([("a", 1, "d1"), ("b", 2, "d2")], SCHEMA))
+    t.write(spark.createDataFrame([("a", 3, "d1")], SCHEMA))
+    snap = t.compact_to_snapshot(spark, t.path + "-snap")
+    assert snap.since is not None and _rows(snap, spark) == [("a", 3, "d1"), ("b", 2, "d2")]
+    # the writer goes on appending to the live folder; the snapshot reader sees it
+    t.write(spark.createDataFrame([("b", 9, "d2"), ("c", 1, "d1")], SCHEMA))
+    assert _rows(snap, spark) == _rows(t, spark) == [("a", 3, "d1"), ("b", 9, "d2"), ("c", 1, "d1")]
+    t.write(spark.createDataFrame([("z", 0, "d2")], SCHEMA), replace_partitions=["d2"])
+    assert _rows(snap, spark) == _rows(t, spark) == [("a", 3, "d1"), ("c", 1, "d1"), ("z", 0, "d2")]
+    # only folders newer than the cut are read from the live table
+    plan = snap._raw(spark)._jdf.queryExecution().executedPlan().toString()
+    assert "kv_version" in plan and "PartitionFilters" in plan
