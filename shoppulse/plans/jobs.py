@@ -60,7 +60,7 @@ def maintain_user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "user_dimension")
     jobs.run_user_dimension(read_table_stream(spark, base_dir, "user_info"), f"{run_dir}/users",
                             f"{run_dir}/checkpoint", AVAILABLE_NOW)
-    return user_table(f"{run_dir}/users").read(spark)
+    return user_table(f"{run_dir}/users").read(spark).drop("id_bucket")
 
 
 def sale_details(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from ..schemas import LAUNCH_FIELDS, MONEY_SUM, SALE_DETAIL_FIELDS
 from ..sources.keyed import KeyedTable
 from .runner import DEFAULT_TRIGGER, BatchCounts, run, with_trigger
 from .tables import (alert_index, device_day_table, hourly_device_table, hourly_order_table,
-                     order_fact_table, sale_index, user_table)
+                     order_fact_table, sale_index, user_bucket, user_table)
 
 # Logs arrive up to a day late; a device's day stays open a little longer.
 LOG_LATENESS = "26 hours"
@@ -46,7 +46,9 @@ def _upsert_sink(table: KeyedTable, counts: BatchCounts, prepare=None):
     """A ``foreachBatch`` function that upserts each micro-batch into ``table``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = (prepare(batch) if prepare else batch).persist()
+        # the micro-batch is computed once, whatever ``prepare`` runs on it
+        source = batch.persist()
+        rows = (prepare(source) if prepare else source).persist()
         try:
             n = rows.count()
             if n:
@@ -55,6 +57,7 @@ def _upsert_sink(table: KeyedTable, counts: BatchCounts, prepare=None):
             counts.record(batch_id, n)
         finally:
             rows.unpersist()
+            source.unpersist()
 
     return sink
 
@@ -192,7 +195,10 @@ def run_user_dimension(users: DataFrame, table_path: str, checkpoint: str,
     """Keep the current version of every user; the largest ``seq`` wins, with no expiry."""
     table = user_table(table_path)
     counts = BatchCounts()
-    q = _start(users, _upsert_sink(table, counts, latest_users), checkpoint, trigger, "append",
+    def prepare(batch: DataFrame) -> DataFrame:
+        return latest_users(batch).withColumn("id_bucket", user_bucket("id"))
+
+    q = _start(users, _upsert_sink(table, counts, prepare), checkpoint, trigger, "append",
                "user_dimension")
     return run(q, trigger), counts
 
@@ -232,7 +238,10 @@ def run_sale_details(orders: DataFrame, lines: DataFrame, users_path: str, index
                 "sku_name", "dt"]
         matched = (batch.groupBy("order_detail_id").agg(F.max_by(F.struct(*keep), newest).alias("p"))
                    .select("order_detail_id", "p.*"))
-        return enrich_users(matched, users.read(batch.sparkSession)).select(*SALE_DETAIL_FIELDS)
+        # only the buckets of this batch's buyers are read (at most USER_BUCKETS values)
+        buckets = [r[0] for r in matched.select(user_bucket("user_id")).distinct().collect()]
+        current = users.read(batch.sparkSession, where=F.col("id_bucket").isin(buckets))
+        return enrich_users(matched, current).select(*SALE_DETAIL_FIELDS)
 
     q = _start(sale_match_stream(orders, lines, tolerance_s, lateness),
                _upsert_sink(index, counts, prepare), checkpoint, trigger, "append", "sale_details")

@@ -39,9 +39,21 @@ def order_fact_table(path: str) -> KeyedTable:
     return KeyedTable(path, ORDER_FACT, ("id",), "create_date")
 
 
+# The user table is partitioned by a hash bucket of the id, so a lookup for
+# a micro-batch's buyers reads only their buckets.
+USER_BUCKETS = 64
+USER_TABLE = _fields(USER_INFO, [("id_bucket", T.IntegerType())])
+
+
+def user_bucket(id_col):
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(id_col), F.lit(USER_BUCKETS)).cast("int")
+
+
 def user_table(path: str) -> KeyedTable:
     """Current user versions by id; the largest ``seq`` wins whatever the arrival order."""
-    return KeyedTable(path, USER_INFO, ("id",), None, ("seq",))
+    return KeyedTable(path, USER_TABLE, ("id",), "id_bucket", ("seq",))
 
 
 def sale_index(path: str) -> KeyedTable:
