@@ -31,17 +31,19 @@ def latest_version(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
             .select(key, *[F.col(f"v.{c}").alias(c) for c in rest]))
 
 
-def order_facts(order_info: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Orders with masked phone, decimal amount, creation date and hour; one row per id."""
+def typed_orders(order_info: DataFrame) -> DataFrame:
+    """Every delivered version with masked phone, decimal amount, creation date and hour."""
     date, hour = create_parts("create_time")
-    facts = order_info.select(
+    return order_info.select(
         *[c for c in ORDER_FIELDS if c not in ("consignee_tel", "total_amount")],
         mask_phone("consignee_tel").alias("consignee_tel"),
         parse_amount("total_amount").alias("total_amount"),
         date.alias("create_date"), hour.alias("create_hour"), "seq", "arrival_ts")
-    if dedupe:
-        facts = latest_version(facts, "id", ORDER_FACT_FIELDS)
-    return facts.select(*ORDER_FACT_FIELDS)
+
+
+def order_facts(order_info: DataFrame) -> DataFrame:
+    """The newest version of every order; see :func:`typed_orders`."""
+    return latest_version(typed_orders(order_info), "id", ORDER_FACT_FIELDS).select(*ORDER_FACT_FIELDS)
 
 
 SLIM_FIELDS = ["user_id", "province_id", "order_status", "create_time", "create_date",
@@ -199,3 +201,18 @@ def hourly_amount_forecast(orders: DataFrame, history_days: int = 7) -> DataFram
                  F.count("*").alias("history_days"))
             .select(F.date_format(F.date_add(last_day, 1), "yyyy-MM-dd").alias("forecast_date"),
                     F.col("create_hour").alias("hour"), "forecast", "low", "high", "history_days"))
+
+
+def revenue_by_install_channel(launch_log: DataFrame, order_info: DataFrame) -> DataFrame:
+    """Accounts, buyers, orders and revenue by the channel of each account's first launch.
+
+    Orders are summed by buyer before the join, so a frequent buyer is one row in it.
+    """
+    accounts = (launch_log.where("uid is not null").groupBy("uid")
+                .agg(F.min_by(F.struct("ch"), F.struct("ts", "seq")).alias("first")).select("uid", "first.ch"))
+    bought = (orders_slim(order_info, fields=["user_id", "amount"]).where("user_id is not null")
+              .groupBy(F.col("user_id").alias("uid")).agg(F.count("*").alias("orders"), F.sum("amount").alias("amount")))
+    return accounts.join(bought, "uid", "left").groupBy("ch").agg(
+        F.count("*").alias("accounts"), F.count("orders").alias("buyers"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("order_amount"))

@@ -283,3 +283,23 @@ def sale_details_processing_time(order_info: DataFrame, order_detail: DataFrame,
     """Sale detail as the processing-time buffering join indexes it."""
     matched = processing_time_matches(order_info, order_detail, batch_ms, expiry_ms)
     return enrich_users(matched, latest_users(user_info))
+
+
+def products_bought_together(order_detail: DataFrame) -> DataFrame:
+    """Pairs of products that orders hold together, with their share and lift.
+
+    An order holds a product once, whatever its lines, so only the few
+    distinct products of one order are paired.
+    """
+    held = (order_detail.where("order_id is not null and sku_id is not null")
+            .select("order_id", "sku_id").distinct())
+    sizes = held.groupBy("sku_id").agg(F.count("*").alias("n"))
+    everything = held.select(F.count_distinct("order_id")).first()[0]
+    other = held.withColumnRenamed("sku_id", "other_sku_id")
+    pairs = (held.join(other, "order_id").where("sku_id != other_sku_id").groupBy("sku_id", "other_sku_id")
+             .agg(F.count("*").alias("orders_together")))
+    both = pairs.join(sizes, "sku_id").join(
+        sizes.select(F.col("sku_id").alias("other_sku_id"), F.col("n").alias("other_n")), "other_sku_id")
+    together = F.col("orders_together").cast("double")
+    return both.select("sku_id", "other_sku_id", "orders_together", (together / F.col("n")).alias("share"),
+                       (together * everything / (F.col("n").cast("double") * F.col("other_n"))).alias("lift"))

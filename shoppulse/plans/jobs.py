@@ -12,9 +12,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..schemas import LAUNCH_FIELDS, SALE_DETAIL_FIELDS
+from ..schemas import INPUTS, LAUNCH_FIELDS, SALE_DETAIL_FIELDS
 from ..session import new_run_dir
 from ..sources import read_table, read_table_stream
+from ..sources.topics import decode_topic, read_topic_folder_stream
 from ..streaming import jobs
 from ..streaming.runner import AVAILABLE_NOW
 from ..streaming.tables import (alert_index, device_day_table, hourly_device_table,
@@ -30,6 +31,17 @@ def daily_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     return device_day_table(f"{run_dir}/table").read(spark).select(*LAUNCH_FIELDS, "log_date", "log_hour")
 
 
+def device_days_from_raw_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collector lines to active devices: stamped, published by topic, read back, first launch per day kept."""
+    run_dir = new_run_dir(spark, "device_days_from_raw_logs")
+    jobs.run_collect_app_logs(read_table_stream(spark, base_dir, "raw_log"), f"{run_dir}/out",
+                              f"{run_dir}/checkpoint-collector", AVAILABLE_NOW)
+    launches = decode_topic(read_topic_folder_stream(spark, f"{run_dir}/out/topics", "startup"), INPUTS["launch_log"])
+    jobs.run_daily_active_devices(launches, f"{run_dir}/table", f"{run_dir}/checkpoint", AVAILABLE_NOW)
+    return device_day_table(f"{run_dir}/table").read(spark).select(
+        "log_date", "mid", "log_hour", "seq", "type", "uid", "appid", "area", "os", "ch", "vs", "ts")
+
+
 def stream_hourly_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Devices per day and hour of their first launch, kept by the streaming job."""
     run_dir = new_run_dir(spark, "hourly_active_devices")
@@ -52,7 +64,7 @@ def stream_order_amount_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "order_amount_hourly")
     jobs.run_order_amount_hourly(read_table_stream(spark, base_dir, "order_info"),
                                  f"{run_dir}/table", f"{run_dir}/checkpoint", AVAILABLE_NOW)
-    return hourly_order_table(f"{run_dir}/table").read(spark)
+    return hourly_order_table(f"{run_dir}/table").read(spark).drop("day")
 
 
 def maintain_user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,17 +105,18 @@ def coupon_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     run_dir = new_run_dir(spark, "coupon_alerts")
     jobs.backfill_coupon_alerts(read_table(spark, base_dir, "action_log"), f"{run_dir}/index")
-    return alert_index(f"{run_dir}/index").read(spark)
+    return alert_index(f"{run_dir}/index").read(spark).drop("log_date")
 
 
 def coupon_alerts_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alert index kept by the live coupon-alert job replaying the stored input."""
     run_dir = new_run_dir(spark, "coupon_alerts_streamed")
     query, _ = jobs.run_coupon_alerts(read_table_stream(spark, base_dir, "action_log"),
-                                      f"{run_dir}/index", f"{run_dir}/checkpoint", AVAILABLE_NOW)
+                                      f"{run_dir}/index", f"{run_dir}/checkpoint", AVAILABLE_NOW,
+                                      lateness=jobs.LOG_LATENESS)
     jobs.drain_coupon_alerts(read_table(spark, base_dir, "action_log"), f"{run_dir}/index",
                              _watermark_ms(query))
-    return alert_index(f"{run_dir}/index").read(spark)
+    return alert_index(f"{run_dir}/index").read(spark).drop("log_date")
 
 
 def collect_app_logs(spark: SparkSession, base_dir: str) -> DataFrame:

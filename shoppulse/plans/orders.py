@@ -69,3 +69,8 @@ def approx_order_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 
 def order_amount_forecast(spark: SparkSession, base_dir: str, history_days: int = 7) -> DataFrame:
     return ords.hourly_amount_forecast(_orders(spark, base_dir), history_days)
+
+
+def revenue_by_install_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ords.revenue_by_install_channel(read_table(spark, base_dir, "launch_log"),
+                                           read_table(spark, base_dir, "order_info"))

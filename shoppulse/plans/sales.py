@@ -126,3 +126,7 @@ def search_sales_by_relevance(spark: SparkSession, base_dir: str, day: str = DEF
                               size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     parse_day(day)
     return se.relevance_search(sale_detail_table(spark, base_dir), day, keyword, page, size)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sl.products_bought_together(read_table(spark, base_dir, "order_detail"))

@@ -26,6 +26,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+# Replaced partitions that a read tells apart without shuffling the table.
+MOST_REPLACED = 10_000
+
 VERSION = "kv_version"
 REPLACE = "kv_replace"
 MARKER = "kv_marker"
@@ -101,29 +104,30 @@ class KeyedTable:
 
     # -- reading -----------------------------------------------------------
 
-    def _read_path(self, spark: SparkSession, path: str) -> DataFrame:
+    def _read_path(self, spark: SparkSession, path: str, must_exist: bool = False) -> DataFrame:
         try:
             return spark.read.schema(self._stored_schema()).parquet(path)
         except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            if must_exist or "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             return spark.createDataFrame([], self._stored_schema())
 
-    def _raw(self, spark: SparkSession) -> DataFrame:
-        live = self._read_path(spark, self.path)
+    def _raw(self, spark: SparkSession, must_exist: bool = False) -> DataFrame:
+        live = self._read_path(spark, self.path, must_exist)
         if self.snapshot is None:
             return live
         # the version filter prunes the older folders before any file is read
         newer = live.where(F.col(VERSION) > F.lit(self.since))
         return self._read_path(spark, self.snapshot).unionByName(newer)
 
-    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, where: Column | None = None, must_exist: bool = False) -> DataFrame:
         """The current rows: one per key, after replacements.
 
         ``where`` should only test the partition column; it is applied before
-        the merge so that untouched partitions are never read.
+        the merge so that untouched partitions are never read.  A table that
+        was never written is empty, or an error if it ``must_exist``.
         """
-        raw = self._raw(spark)
+        raw = self._raw(spark, must_exist)
         if where is not None:
             raw = raw.where(where)
         return self._merge(raw)
@@ -135,9 +139,13 @@ class KeyedTable:
             cut = (raw.where(F.col(REPLACE))
                       .groupBy(F.col(self.partition_by).alias("kv_part"))
                       .agg(F.max(VERSION).alias("kv_cut")))
-            raw = (raw.join(cut, F.col(self.partition_by).eqNullSafe(F.col("kv_part")), "left")
-                      .where(F.col("kv_cut").isNull() | (F.col(VERSION) >= F.col("kv_cut")))
-                      .drop("kv_part", "kv_cut"))
+            few = cut.limit(MOST_REPLACED + 1).collect()
+            if few:
+                if len(few) <= MOST_REPLACED:
+                    cut = F.broadcast(raw.sparkSession.createDataFrame(few, cut.schema))
+                raw = (raw.join(cut, F.col(self.partition_by).eqNullSafe(F.col("kv_part")), "left")
+                          .where(F.col("kv_cut").isNull() | (F.col(VERSION) >= F.col("kv_cut")))
+                          .drop("kv_part", "kv_cut"))
         raw = raw.where(~F.col(MARKER))
         order = F.struct(*[F.col(c) for c in self.winner], F.col(VERSION))
         merged = raw.groupBy(*self.keys).agg(

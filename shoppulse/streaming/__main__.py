@@ -1,7 +1,8 @@
 """Run one streaming job: ``python -m shoppulse.streaming <job> [options]``.
 
-Inputs are Parquet folders watched as streams (``--input``), or Kafka topics
-when ``--kafka`` names the brokers (``--input`` is then the topic).  Jobs run
+Inputs are Parquet folders watched as streams (``--input``), or topics: of
+Kafka when ``--kafka`` names the brokers, or of the folder ``--topics`` that the
+collector or change router writes (``--input`` is then the topic).  Jobs run
 in 5-second micro-batches until stopped; ``--trigger available_now``
 processes what is there and stops.  The checkpoint folder must be on shared
 storage; restarting with the same one resumes where the job stopped.
@@ -13,7 +14,7 @@ import argparse
 
 from ..schemas import INPUTS
 from ..session import build_session
-from ..sources.topics import decode_topic, read_topic
+from ..sources.topics import decode_topic, read_topic, read_topic_folder_stream
 from . import jobs
 from .runner import AVAILABLE_NOW, DEFAULT_TRIGGER, ProgressPrinter, progress_report
 
@@ -21,6 +22,8 @@ from .runner import AVAILABLE_NOW, DEFAULT_TRIGGER, ProgressPrinter, progress_re
 def _source(spark, args, table: str, path: str):
     if args.kafka:
         return decode_topic(read_topic(spark, path, args.kafka), INPUTS[table])
+    if args.topics:
+        return decode_topic(read_topic_folder_stream(spark, args.topics, path), INPUTS[table])
     reader = spark.readStream.schema(INPUTS[table])
     if args.max_files:
         reader = reader.option("maxFilesPerTrigger", args.max_files)
@@ -41,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger", default=DEFAULT_TRIGGER)
     p.add_argument("--kafka", help="Kafka bootstrap servers")
+    p.add_argument("--topics", help="topic folder written by collect-app-logs or route-change-feed")
     p.add_argument("--max-files", type=int, default=None)
     args = p.parse_args(argv)
 

@@ -11,7 +11,8 @@ Late data: the device and alert jobs keep state in event time with a
 ``lateness`` watermark (a device's day stays open that long; a window is
 final that long after it ends); rows later than that are counted as
 ``dropped_by_watermark`` in the report and are repaired by the batch jobs
-(:func:`rebuild_device_days`, :func:`backfill_sale_index`).
+(:func:`rebuild_device_days`, :func:`rebuild_coupon_alerts`,
+:func:`backfill_sale_index`).
 """
 
 from __future__ import annotations
@@ -21,14 +22,14 @@ from pyspark.sql import DataFrame, functions as F
 from ..functions import create_parts, log_date, log_hour, parse_amount
 from ..operators import alerts as al
 from ..operators import ingest
-from ..operators.orders import order_facts
+from ..operators.orders import ORDER_FACT_FIELDS, latest_version, typed_orders
 from ..operators.sales import (DEFAULT_TOLERANCE_S, enrich_users, latest_users, line_side,
                                order_side, within)
 from ..schemas import LAUNCH_FIELDS, MONEY_SUM, SALE_DETAIL_FIELDS
 from ..sources.keyed import KeyedTable
 from .runner import DEFAULT_TRIGGER, BatchCounts, run, with_trigger
 from .tables import (alert_index, device_day_table, hourly_device_table, hourly_order_table,
-                     order_fact_table, sale_index, user_bucket, user_table)
+                     order_day_table, order_fact_table, sale_index, user_bucket, user_table)
 
 # Logs arrive up to a day late; a device's day stays open a little longer.
 LOG_LATENESS = "26 hours"
@@ -36,8 +37,8 @@ LOG_LATENESS = "26 hours"
 FEED_LATENESS = "10 minutes"
 # Rows per file written by a micro-batch upsert.
 ROWS_PER_FILE = 1_000_000
-# An order id delivered again within this much arrival time is a repeat.
-ORDER_DEDUP_WINDOW = "1 day"
+# Alerts must be prompt, so their windows close early; later actions are for rebuild_coupon_alerts.
+ALERT_LATENESS = "1 minute"
 # How far before the final watermark a bounded alert run recomputes windows.
 DRAIN_MARGIN_MS = 30 * 60_000
 
@@ -149,41 +150,60 @@ def run_order_facts(orders: DataFrame, table_path: str, checkpoint: str,
                     trigger: str = DEFAULT_TRIGGER):
     """Store every inserted order, masked and typed, keyed by id and partitioned by day.
 
-    The phone is masked before anything is written, so no unmasked phone is
-    ever stored.
+    The phone is masked in the stream itself, so no unmasked phone is ever
+    cached or stored.
     """
     table = order_fact_table(table_path)
     counts = BatchCounts()
-    q = _start(orders, _upsert_sink(table, counts, lambda b: order_facts(b)), checkpoint,
-               trigger, "append", "order_facts")
+    newest = lambda batch: latest_version(batch, "id", ORDER_FACT_FIELDS)
+    q = _start(typed_orders(orders), _upsert_sink(table, counts, newest), checkpoint, trigger, "append", "order_facts")
     return run(q, trigger), counts
 
 
-def order_amount_hourly_stream(orders: DataFrame, dedup_window: str = ORDER_DEDUP_WINDOW) -> DataFrame:
-    """Running order count and amount per creation day and hour.
+def order_version_stream(orders: DataFrame) -> DataFrame:
+    """The newest version of every order, with all days that its versions name.
 
-    An order counts once, as first delivered: later deliveries of the same
-    id within ``dedup_window`` of arrival time are dropped (the state holds
-    one window of order ids).  Repeats are identical in the feed, and a
-    running total cannot take back an order it has already counted.
+    The largest ``seq`` wins, then the latest arrival.  State is kept for
+    every order id and never expires, since a version may come at any time.
     """
     date, hour = create_parts("create_time")
-    once = (orders.select("id", "create_time", "total_amount", "arrival_ts")
-            .withWatermark("arrival_ts", dedup_window).dropDuplicatesWithinWatermark(["id"]))
-    typed = once.select(date.alias("create_date"), hour.alias("create_hour"),
-                        parse_amount("total_amount").alias("amount"))
-    return typed.where(F.col("create_date").isNotNull()).groupBy("create_date", "create_hour").agg(
-        F.count("*").alias("orders"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("order_amount"))
+    return (orders.select("id", "seq", "arrival_ts", date.alias("create_date"), hour.alias("create_hour"),
+                          parse_amount("total_amount").alias("amount"))
+            .groupBy("id").agg(F.max_by(F.struct("create_date", "create_hour", "amount"),
+                                        F.struct("seq", "arrival_ts")).alias("newest"),
+                               F.collect_set("create_date").alias("days")))
 
 
 def run_order_amount_hourly(orders: DataFrame, table_path: str, checkpoint: str,
-                            trigger: str = DEFAULT_TRIGGER, dedup_window: str = ORDER_DEDUP_WINDOW):
-    """Keep running order counts and amounts per creation day and hour."""
-    table = hourly_order_table(table_path)
+                            trigger: str = DEFAULT_TRIGGER):
+    """Keep order counts and amounts per creation day and hour.
+
+    Each micro-batch stores its orders under every day they ever named, then
+    recounts those days.  So a newer version moves an order from its old hour
+    to the new one, and a repeated or replayed delivery changes nothing.
+    """
+    stored, hourly = order_day_table(table_path), hourly_order_table(table_path)
     counts = BatchCounts()
-    q = _start(order_amount_hourly_stream(orders, dedup_window), _upsert_sink(table, counts),
-               checkpoint, trigger, "update", "order_amount_hourly")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        named = batch.select("id", "newest.*", F.explode("days").alias("named"))
+        # the prefix keeps an empty day apart from a missing one in folder names
+        rows = named.withColumns({"current": F.col("named").eqNullSafe(F.col("create_date")),
+                                  "day": F.concat(F.lit("on "), F.col("named"))}).persist()
+        try:
+            days = [r[0] for r in rows.select("day").distinct().collect()]
+            if days:
+                stored.write(rows.repartition("day"))
+                recount = (stored.read(rows.sparkSession, where=F.col("day").isin(days)).where("current")
+                           .groupBy("day", "create_date", "create_hour")
+                           .agg(F.count("*").alias("orders"),
+                                F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("order_amount")))
+                hourly.write(recount, replace_partitions=days)
+            counts.record(batch_id, len(days))
+        finally:
+            rows.unpersist()
+
+    q = _start(order_version_stream(orders), sink, checkpoint, trigger, "update", "order_amount_hourly")
     return run(q, trigger), counts
 
 
@@ -226,7 +246,8 @@ def run_sale_details(orders: DataFrame, lines: DataFrame, users_path: str, index
     """Join lines to orders within the tolerance, add the buyer, upsert one row per line id.
 
     The user table is read afresh in every micro-batch (as of that batch),
-    so it must be loaded by :func:`run_user_dimension` first.
+    so it must be loaded by :func:`run_user_dimension` first; the job fails
+    if there is none.
     """
     index = sale_index(index_path)
     users = user_table(users_path)
@@ -240,7 +261,7 @@ def run_sale_details(orders: DataFrame, lines: DataFrame, users_path: str, index
                    .select("order_detail_id", "p.*"))
         # only the buckets of this batch's buyers are read (at most USER_BUCKETS values)
         buckets = [r[0] for r in matched.select(user_bucket("user_id")).distinct().collect()]
-        current = users.read(batch.sparkSession, where=F.col("id_bucket").isin(buckets))
+        current = users.read(batch.sparkSession, where=F.col("id_bucket").isin(buckets), must_exist=True)
         return enrich_users(matched, current).select(*SALE_DETAIL_FIELDS)
 
     q = _start(sale_match_stream(orders, lines, tolerance_s, lateness),
@@ -258,7 +279,11 @@ def backfill_sale_index(index_path: str, sales: DataFrame) -> list[str]:
 # -- coupon alerts ------------------------------------------------------------------
 
 
-def block_pair_stream(actions: DataFrame, lateness: str = LOG_LATENESS) -> DataFrame:
+def _dated(alerts: DataFrame) -> DataFrame:
+    return alerts.withColumn("log_date", log_date("ts"))
+
+
+def block_pair_stream(actions: DataFrame, lateness: str = ALERT_LATENESS) -> DataFrame:
     """Final pairs of consecutive 5-minute blocks per device, with their actions.
 
     Two chained event-time aggregations: actions are gathered per device
@@ -294,18 +319,19 @@ def _alerts_from_pairs(pairs: DataFrame, min_accounts: int) -> DataFrame:
 
 
 def run_coupon_alerts(actions: DataFrame, index_path: str, checkpoint: str,
-                      trigger: str = DEFAULT_TRIGGER, lateness: str = LOG_LATENESS,
+                      trigger: str = DEFAULT_TRIGGER, lateness: str = ALERT_LATENESS,
                       min_accounts: int = 3):
     """Alert on device windows breaking the coupon rule; upsert alerts by id.
 
     Windows are evaluated once final, so a later item click can still cancel
     a window before it alerts.  Alerts of one minute may come from
     different batches; the index keeps the latest window of the minute.
+    Actions later than ``lateness`` are left to :func:`rebuild_coupon_alerts`.
     """
     index = alert_index(index_path)
     counts = BatchCounts()
     q = _start(block_pair_stream(actions, lateness),
-               _upsert_sink(index, counts, lambda b: _alerts_from_pairs(b, min_accounts)),
+               _upsert_sink(index, counts, lambda b: _dated(_alerts_from_pairs(b, min_accounts))),
                checkpoint, trigger, "append", "coupon_alerts")
     return run(q, trigger), counts
 
@@ -318,7 +344,23 @@ def backfill_coupon_alerts(actions: DataFrame, index_path: str, min_accounts: in
     one pass (see :mod:`shoppulse.operators.alerts`).  Alerts that the
     stream writes later for the same minutes merge by id.
     """
-    alert_index(index_path).write(al.coupon_alerts(actions, min_accounts))
+    alert_index(index_path).write(_dated(al.coupon_alerts(actions, min_accounts)))
+
+
+def rebuild_coupon_alerts(index_path: str, actions: DataFrame, days: list[str], min_accounts: int = 3) -> None:
+    """Replace the alerts of the listed days from all stored actions.
+
+    Adds alerts that late actions complete and removes those that a late item
+    click cancels.
+    """
+    # a day's first windows begin on the day before
+    near = None
+    for day in days:
+        start = F.unix_millis(F.to_timestamp(F.lit(f"{day} 00:00:00 UTC"), "yyyy-MM-dd HH:mm:ss z"))
+        on_day = F.col("ts").between(start - 2 * al.WINDOW_MS, start + 86_400_000)
+        near = on_day if near is None else near | on_day
+    rebuilt = _dated(al.coupon_alerts(actions.where(near), min_accounts))
+    alert_index(index_path).write(rebuilt.where(F.col("log_date").isin(days)), replace_partitions=list(days))
 
 
 def drain_coupon_alerts(actions: DataFrame, index_path: str, watermark_ms: int,
@@ -337,7 +379,7 @@ def drain_coupon_alerts(actions: DataFrame, index_path: str, watermark_ms: int,
     active = al.block_actions(tail).select("mid", "b")
     starts = (active.select("mid", F.explode(F.array(F.col("b"), F.col("b") - 1)).alias("B"))
               .where(F.col("B") >= first_open).distinct())
-    alert_index(index_path).write(alerts_for_windows_from(tail, starts, min_accounts))
+    alert_index(index_path).write(_dated(alerts_for_windows_from(tail, starts, min_accounts)))
 
 
 # -- collector and change feed ------------------------------------------------------
@@ -361,7 +403,7 @@ def run_collect_app_logs(raw: DataFrame, out_dir: str, checkpoint_dir: str,
                .option("checkpointLocation", f"{checkpoint_dir}/archive").queryName("log_archive"))
     queries.append(with_trigger(archive, trigger).start())
     messages = stamped.select(F.col("route").alias("topic"), F.col("log").alias("value"), "seq",
-                              "log_date")
+                              "log_date", F.current_timestamp().alias("arrival_ts"))
     if bootstrap_servers:
         topics = (messages.select("topic", "value").writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers))
@@ -383,7 +425,7 @@ def run_route_change_feed(entries: DataFrame, out_dir: str, checkpoint: str,
     """Flatten and route decoded change entries; each row is published as a JSON object."""
     flat = ingest.flatten_changes(ingest.route_changes(entries, db))
     messages = flat.select("topic", F.to_json("fields").alias("value"), "seq", "row_pos",
-                           "event_type", "fields")
+                           "event_type", "fields", F.current_timestamp().alias("arrival_ts"))
     if bootstrap_servers:
         writer = (messages.select("topic", "value").writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers))

@@ -22,11 +22,16 @@ SALE_DETAIL = T.StructType([T.StructField(c, T.IntegerType() if c == "user_age"
 COUPON_ALERT = T.StructType([
     T.StructField("alert_id", S), T.StructField("mid", S),
     T.StructField("uids", T.ArrayType(S)), T.StructField("itemids", T.ArrayType(S)),
-    T.StructField("events", T.ArrayType(S)), T.StructField("ts", L)])
+    T.StructField("events", T.ArrayType(S)), T.StructField("ts", L), T.StructField("log_date", S)])
 HOURLY_DEVICES = T.StructType([T.StructField("log_date", S), T.StructField("log_hour", S),
                                T.StructField("devices", L)])
 HOURLY_ORDERS = T.StructType([T.StructField("create_date", S), T.StructField("create_hour", S),
-                              T.StructField("orders", L), T.StructField("order_amount", MONEY_SUM)])
+                              T.StructField("orders", L), T.StructField("order_amount", MONEY_SUM),
+                              T.StructField("day", S)])
+# An order on every day that one of its versions names; it counts where it is current.
+ORDER_DAY = T.StructType([T.StructField("id", S), T.StructField("create_date", S), T.StructField("create_hour", S),
+                          T.StructField("amount", MONEY), T.StructField("current", T.BooleanType()),
+                          T.StructField("day", S)])
 
 
 def device_day_table(path: str) -> KeyedTable:
@@ -62,8 +67,8 @@ def sale_index(path: str) -> KeyedTable:
 
 
 def alert_index(path: str) -> KeyedTable:
-    """Coupon alerts by id; the latest window of the minute wins."""
-    return KeyedTable(path, COUPON_ALERT, ("alert_id",), None, ("ts",))
+    """Coupon alerts by id, partitioned by day; the latest window of the minute wins."""
+    return KeyedTable(path, COUPON_ALERT, ("alert_id",), "log_date", ("ts",))
 
 
 def hourly_device_table(path: str) -> KeyedTable:
@@ -71,4 +76,10 @@ def hourly_device_table(path: str) -> KeyedTable:
 
 
 def hourly_order_table(path: str) -> KeyedTable:
-    return KeyedTable(path, HOURLY_ORDERS, ("create_date", "create_hour"))
+    """Order totals by creation day and hour."""
+    return KeyedTable(f"{path}/hours", HOURLY_ORDERS, ("create_date", "create_hour"), "day")
+
+
+def order_day_table(path: str) -> KeyedTable:
+    """The orders behind :func:`hourly_order_table`."""
+    return KeyedTable(f"{path}/orders", ORDER_DAY, ("day", "id"), "day")

@@ -24,23 +24,10 @@ def connections(small_dir, odd_dir):
     return {"small": duck(small_dir), "odd": duck(odd_dir)}
 
 
-# Streams read their input in arrival order; the odd copy of the order feed is
-# shuffled, so this stream is replayed over an arrival-ordered copy of it.
-ARRIVAL_ORDERED = {"stream_order_amount_hourly": "order_info"}
-
-
 @pytest.mark.parametrize("dataset", ["small", "odd"])
 @pytest.mark.parametrize("name", plans.sql_names())
 def test_query_matches_sql(spark, connections, small_dir, odd_dir, name, dataset):
     base = small_dir if dataset == "small" else odd_dir
-    if name in ARRIVAL_ORDERED:
-        import tempfile
-
-        table = ARRIVAL_ORDERED[name]
-        copy = tempfile.mkdtemp(prefix="arrival-", dir="/tmp")
-        (spark.read.parquet(f"{base}/{table}.parquet").orderBy("arrival_ts", "seq").coalesce(1)
-         .write.parquet(f"{copy}/{table}.parquet"))
-        base = copy
     assert_same(query(name)(spark, base), connections[dataset], plans.query_sql(name))
 
 

@@ -2,14 +2,16 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoppulse.operators import activity as act
 from shoppulse.operators import alerts as al
 from shoppulse.operators import orders as ords
 from shoppulse.operators import sales as sl
-from shoppulse.schemas import ACTION_LOG, LAUNCH_LOG, ORDER_DETAIL, ORDER_INFO, USER_INFO
+from shoppulse.schemas import ACTION_LOG, INPUTS, LAUNCH_LOG, ORDER_DETAIL, ORDER_INFO, USER_INFO
 from shoppulse.sources import read_table
+from shoppulse.sources.topics import decode_topic, read_topic_folder_stream
 from shoppulse.streaming import jobs
 from shoppulse.streaming.runner import AVAILABLE_NOW, progress_report
 from shoppulse.streaming.tables import (alert_index, device_day_table, hourly_device_table,
@@ -111,6 +113,36 @@ def test_order_amount_stream_ignores_repeats(spark):
     assert got == [(2, "15.50")]
 
 
+def test_a_newer_order_version_replaces_the_old_one_however_late(spark):
+    src, out, week = _folder(), _folder(), 7 * 86_400_000
+    batches = [[order("1", T0, amount="10.00", seq=1), order("2", T0, amount="20.00", seq=2)],
+               [order("1", T0 + week, amount="10.00", seq=1)],
+               [order("2", T0 + week, amount="25.00", create_time="2024-06-02 11:00:00", seq=3)],
+               [order("2", T0 + 2 * week, amount="20.00", seq=2), order("3", T0, amount="x", create_time=" 10:00:00")]]
+    for rows in batches:
+        spark.createDataFrame(rows, ORDER_INFO).coalesce(1).write.mode("append").parquet(src)
+        jobs.run_order_amount_hourly(_stream(spark, src, ORDER_INFO), out + "/t", out + "/cp", AVAILABLE_NOW)
+    got = {(r.create_date, r.create_hour): (r.orders, str(r.order_amount))
+           for r in hourly_order_table(out + "/t").read(spark).collect()}
+    assert got == {("2024-06-01", "10"): (1, "10.00"), ("2024-06-02", "11"): (1, "25.00"), ("", "10"): (1, "0.00")}
+
+
+def test_a_late_click_cancels_an_alert_after_a_rebuild(spark):
+    out = _folder()
+    coupons = [action(k, "m1", T0 + k * 1000, uid=str(k)) for k in range(1, 5)]
+    jobs.backfill_coupon_alerts(spark.createDataFrame(coupons, ACTION_LOG), out)
+    assert alert_index(out).read(spark).count() > 0
+    late = [*coupons, action(9, "m1", T0 + 500, evid="clickItem", uid="1"), action(10, "m1", T0 + 4500, evid="clickItem", uid="1")]
+    actions = spark.createDataFrame(late, ACTION_LOG)
+    jobs.rebuild_coupon_alerts(out, actions, ["2024-06-01"])
+    assert alert_index(out).read(spark).count() == al.coupon_alerts(actions).count() == 0
+
+
+def test_a_missing_user_table_is_an_error(spark):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        user_table(_folder() + "/none").read(spark, must_exist=True)
+
+
 def test_user_versions_never_go_back(spark):
     src, out = _folder(), _folder()
     spark.createDataFrame([("1", "a", "3", None, "F", 5)], USER_INFO).coalesce(1).write.mode("append").parquet(src)
@@ -180,3 +212,29 @@ def test_collector_restart_does_not_rearchive(spark, small_dir):
     topics = spark.read.parquet(out + "/o/topics").count()
     rejects = spark.read.parquet(out + "/o/quarantine").count()
     assert topics == archived and topics + rejects == raw.count()
+
+
+def test_changes_reach_the_order_and_user_tables_through_topics(spark):
+    out = _folder()
+    entries = [("ROWDATA", "shop", "order_info", "INSERT", [[{"name": "id", "value": "7"}, {"name": "total_amount", "value": "3.50"},
+                                                            {"name": "create_time", "value": "2024-06-01 08:00:00"}]], 1),
+               ("ROWDATA", "shop", "user_info", "INSERT", [[{"name": "id", "value": "5"}, {"name": "user_level", "value": "1"}]], 2),
+               ("ROWDATA", "shop", "user_info", "UPDATE", [[{"name": "id", "value": "5"}, {"name": "user_level", "value": "2"}]], 3)]
+    spark.createDataFrame(entries, INPUTS["change_entry"]).coalesce(1).write.parquet(out + "/in")
+    jobs.run_route_change_feed(_stream(spark, out + "/in", INPUTS["change_entry"]), out, out + "/cp", AVAILABLE_NOW)
+    topics = {r.topic for r in spark.read.parquet(out + "/topics").select("topic").distinct().collect()}
+    order_topic, user_topic = (next(t for t in topics if word in t.lower()) for word in ("order", "user"))
+    read = lambda topic, table: decode_topic(read_topic_folder_stream(spark, out + "/topics", topic), INPUTS[table])
+    jobs.run_order_facts(read(order_topic, "order_info"), out + "/orders", out + "/cpo", AVAILABLE_NOW)
+    jobs.run_user_dimension(read(user_topic, "user_info"), out + "/users", out + "/cpu", AVAILABLE_NOW)
+    assert [(r.id, str(r.total_amount), r.create_hour) for r in order_fact_table(out + "/orders").read(spark).collect()] == [("7", "3.50", "08")]
+    assert [(r.id, r.user_level, r.seq) for r in user_table(out + "/users").read(spark).collect()] == [("5", "2", 3)]
+
+
+@pytest.mark.parametrize("table", sorted(INPUTS))
+def test_every_input_can_be_read_from_a_topic(spark, small_dir, table):
+    rows = read_table(spark, small_dir, table).limit(20)
+    text = F.col("value") if table == "raw_log" else F.to_json(F.struct(*rows.columns))
+    time = F.col("arrival_ts") if "arrival_ts" in rows.columns else F.col("received_at") if table == "raw_log" else F.lit(None).cast("timestamp")
+    sent = rows.select(text.alias("value"), "seq", time.alias("arrival_ts"))
+    assert _sorted(decode_topic(sent, INPUTS[table])) == _sorted(rows)
