@@ -12,7 +12,7 @@ from pyspark.sql import Column, functions as F
 
 SPACE = "▁"
 # Words and beginnings of words whose ids a Python worker remembers, at most.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 LONGEST_KNOWN = 48
 
 
