@@ -180,7 +180,7 @@ def read_transducer(model_file: str) -> PieceTransducer:
 
 
 def encoded_column(model: PieceTransducer, text: str) -> Column:
-    """Piece ids of a text column, with the number of them that decode to the text again.
+    """Piece ids of a text column, and whether they decode to the text again.
 
     ``ids`` is empty for null and empty texts; ``restored`` says whether
     decoding gives the text back (marks of a space count as spaces).
