@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions import log_date, log_hour
 
@@ -37,3 +37,38 @@ def hourly_action_mix(action_log: DataFrame) -> DataFrame:
     """Actions and distinct devices per UTC day, hour and action type."""
     return (action_log.groupBy(log_date("ts").alias("log_date"), log_hour("ts").alias("log_hour"), "evid")
             .agg(F.count("*").alias("actions"), F.count_distinct("mid").alias("devices")))
+
+
+# Devices' histories are cut into blocks of this length, so that no task holds a busy device whole.
+HISTORY_BLOCK_MS = 3_600_000
+
+
+def actions_per_launch(launch_log: DataFrame, action_log: DataFrame) -> DataFrame:
+    """What follows each launch: the device's actions until its next launch.
+
+    An action belongs to the latest launch at or before it: one of its own
+    block of time, or else the last one of the device's earlier blocks.
+    Actions before any launch form one row with a NULL ``launch_ts``.
+    """
+    block = F.floor(F.col("ts") / HISTORY_BLOCK_MS).alias("block")
+    launches = (launch_log.where(F.col("mid").isNotNull()).groupBy("mid", "ts")
+                .agg(F.min_by(F.struct("uid", "ch", "vs"), "seq").alias("about"))
+                .select("mid", "ts", block, F.col("ts").alias("launched"), "about"))
+    acts = action_log.where(F.col("mid").isNotNull()).select(
+        "mid", "ts", block, F.lit(True).alias("acted"), "evid", F.col("uid").alias("account"))
+    # equal times are peers in this window, so an action meets a launch of its own millisecond
+    so_far = Window.partitionBy("mid", "block").orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
+    rows = (launches.unionByName(acts, allowMissingColumns=True)
+            .withColumn("latest", F.max("launched").over(so_far)))
+    before = Window.partitionBy("mid").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    seen = (launches.select("mid", "block", "launched").unionByName(acts.select("mid", "block"), allowMissingColumns=True)
+            .groupBy("mid", "block").agg(F.max("launched").alias("last"))
+            .select("mid", "block", F.max("last").over(before).alias("earlier")))
+    return (rows.join(seen, ["mid", "block"])
+            .groupBy("mid", F.coalesce("latest", "earlier").alias("launch_ts"))
+            .agg(F.max("about").alias("about"), F.count("acted").alias("actions"),
+                 *[F.count_if(F.col("evid") == evid).alias(name)
+                   for name, evid in (("coupons", "coupon"), ("carts", "addCart"), ("clicks", "clickItem"))],
+                 F.count_distinct("account").alias("accounts"),
+                 F.max(F.when(F.col("acted"), F.col("ts"))).alias("last_action_ts"))
+            .select("mid", "launch_ts", "about.*", "actions", "coupons", "carts", "clicks", "accounts", "last_action_ts"))

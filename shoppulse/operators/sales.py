@@ -226,7 +226,7 @@ def processing_time_matches(orders: DataFrame, lines: DataFrame, batch_ms: int =
     order id's buffer, whose expiry every new addition renews for the whole
     buffer, and pairs with a cached order.  A buffer that expires is
     dropped whole, and the next addition starts a new one.  Per line id the
-    pair emitted last is kept.
+    pair emitted last is kept, of its newest line, then its newest order.
 
     Every step is a join or aggregation on the order id with a bounded time
     condition; an id's rows are only its few deliveries.
@@ -237,11 +237,11 @@ def processing_time_matches(orders: DataFrame, lines: DataFrame, batch_ms: int =
     o = order_side(orders).withColumn("T", batch("order_arrival"))
     li = (line_side(lines).where(F.col("order_id").isNotNull())
           .withColumn("T", batch("line_arrival")))
-    order_fields = ["order_status", "create_time", "user_id", "dt", "order_seq"]
-    line_fields = ["order_detail_id", "sku_id", "sku_price", "sku_name", "line_seq"]
-    # the order a batch leaves in the cache: its last delivery in that batch
+    order_fields = ["order_status", "create_time", "user_id", "dt", "order_seq", "order_arrival"]
+    line_fields = ["order_detail_id", "sku_id", "sku_price", "sku_name", "line_seq", "line_arrival"]
+    # the order a batch leaves in the cache: the newest version in that batch
     cached = (o.groupBy("order_id", "T")
-              .agg(F.max_by(F.struct(*order_fields), "order_seq").alias("o")))
+              .agg(F.max_by(F.struct(*order_fields), F.struct("order_seq", "order_arrival")).alias("o")))
     same = (li.join(cached, ["order_id", "T"])
             .select("order_id", *line_fields, "o.*", F.col("T").alias("emit")))
     alone = li.join(cached.select("order_id", "T"), ["order_id", "T"], "left_anti")
@@ -273,7 +273,8 @@ def processing_time_matches(orders: DataFrame, lines: DataFrame, batch_ms: int =
     keep = ["order_id", "order_status", "create_time", "user_id", "sku_id", "sku_price",
             "sku_name", "dt"]
     return (pairs.groupBy("order_detail_id")
-            .agg(F.max_by(F.struct(*keep), F.struct("emit", "order_seq", "line_seq")).alias("p"))
+            .agg(F.max_by(F.struct(*keep), F.struct("emit", "line_seq", "line_arrival", "order_seq",
+                                                    "order_arrival")).alias("p"))
             .select("order_detail_id", "p.*"))
 
 

@@ -59,3 +59,7 @@ def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_action_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return actions.hourly_action_mix(_actions(spark, base_dir))
+
+
+def actions_per_launch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return actions.actions_per_launch(read_table(spark, base_dir, "launch_log"), _actions(spark, base_dir))

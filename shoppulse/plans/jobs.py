@@ -8,8 +8,6 @@ folder the job maintains.  The live jobs are the same functions with a
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..schemas import INPUTS, LAUNCH_FIELDS, SALE_DETAIL_FIELDS
@@ -87,15 +85,6 @@ def sale_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return sale_index(f"{run_dir}/index").read(spark).select(*SALE_DETAIL_FIELDS)
 
 
-def _watermark_ms(query) -> int:
-    progress = query.lastProgress or {}
-    text = (progress.get("eventTime") or {}).get("watermark")
-    if not text:
-        return 0
-    when = _dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
-    return int(when.timestamp() * 1000)
-
-
 def coupon_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alert index, filled from the stored action history.
 
@@ -111,11 +100,8 @@ def coupon_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def coupon_alerts_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alert index kept by the live coupon-alert job replaying the stored input."""
     run_dir = new_run_dir(spark, "coupon_alerts_streamed")
-    query, _ = jobs.run_coupon_alerts(read_table_stream(spark, base_dir, "action_log"),
-                                      f"{run_dir}/index", f"{run_dir}/checkpoint", AVAILABLE_NOW,
-                                      lateness=jobs.LOG_LATENESS)
-    jobs.drain_coupon_alerts(read_table(spark, base_dir, "action_log"), f"{run_dir}/index",
-                             _watermark_ms(query))
+    jobs.run_coupon_alerts(read_table_stream(spark, base_dir, "action_log"), f"{run_dir}/index",
+                           f"{run_dir}/checkpoint", AVAILABLE_NOW)
     return alert_index(f"{run_dir}/index").read(spark).drop("log_date")
 
 

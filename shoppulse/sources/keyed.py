@@ -32,6 +32,8 @@ MOST_REPLACED = 10_000
 VERSION = "kv_version"
 REPLACE = "kv_replace"
 MARKER = "kv_marker"
+# Written as true, it removes the row of that key until a newer one is written.
+REMOVED = "kv_removed"
 
 _clock_lock = threading.Lock()
 _last_version = [0]
@@ -64,7 +66,7 @@ class KeyedTable:
     def _stored_schema(self) -> T.StructType:
         fields = [f for f in self.schema.fields if f.name != self.partition_by]
         fields += [T.StructField(REPLACE, T.BooleanType()), T.StructField(MARKER, T.BooleanType()),
-                   T.StructField(VERSION, T.LongType())]
+                   T.StructField(REMOVED, T.BooleanType()), T.StructField(VERSION, T.LongType())]
         if self.partition_by:
             fields.append(self.schema[self.partition_by])
         return T.StructType(fields)
@@ -77,11 +79,13 @@ class KeyedTable:
 
         ``df`` must hold at most one row per key.  With ``replace_partitions``
         the rows replace everything stored under those partition values,
-        including values for which ``df`` has no row.  ``version`` is only
-        given by compaction, which keeps the versions it merged.
+        including values for which ``df`` has no row.  Rows in which an
+        optional column ``kv_removed`` is true remove their key.  ``version``
+        is only given by compaction, which keeps the versions it merged.
         """
         version = _next_version() if version is None else version
-        rows = df.select(*self.columns).withColumns({
+        removed = F.col(REMOVED) if REMOVED in df.columns else F.lit(False)
+        rows = df.select(*self.columns, removed.alias(REMOVED)).withColumns({
             REPLACE: F.lit(replace_partitions is not None),
             MARKER: F.lit(False),
         })
@@ -95,7 +99,7 @@ class KeyedTable:
             filler = {c: F.lit(None).cast(self.schema[c].dataType)
                       for c in self.columns if c != self.partition_by}
             markers = markers.withColumns(filler).select(*self.columns).withColumns(
-                {REPLACE: F.lit(True), MARKER: F.lit(True)})
+                {REMOVED: F.lit(False), REPLACE: F.lit(True), MARKER: F.lit(True)})
             rows = rows.unionByName(markers)
         parts = [VERSION] + ([self.partition_by] if self.partition_by else [])
         (rows.withColumn(VERSION, F.lit(version))
@@ -132,8 +136,8 @@ class KeyedTable:
             raw = raw.where(where)
         return self._merge(raw)
 
-    def _merge(self, raw: DataFrame) -> DataFrame:
-        """Apply partition replacements, then keep the winning row per key."""
+    def _merge(self, raw: DataFrame, with_removed: bool = False) -> DataFrame:
+        """Apply partition replacements, then keep the winning row per key, unless it was removed."""
         if self.partition_by:
             # newest replacement per partition value: one row per value
             cut = (raw.where(F.col(REPLACE))
@@ -149,8 +153,10 @@ class KeyedTable:
         raw = raw.where(~F.col(MARKER))
         order = F.struct(*[F.col(c) for c in self.winner], F.col(VERSION))
         merged = raw.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*self.columns), order).alias("kv_row"))
-        return merged.select("kv_row.*")
+            F.max_by(F.struct(*self.columns, REMOVED), order).alias("kv_row")).select("kv_row.*")
+        if with_removed:
+            return merged
+        return merged.where(~F.coalesce(REMOVED, F.lit(False))).drop(REMOVED)
 
     def compact(self, spark: SparkSession, new_path: str) -> "KeyedTable":
         """Write the merged view as one version of a new table at ``new_path``."""
@@ -177,8 +183,9 @@ class KeyedTable:
                           self.snapshot, self.since)
         raw = upto._raw(spark).where(F.col(VERSION) <= F.lit(cut))
         snap = KeyedTable(snapshot_path, self.schema, self.keys, self.partition_by, self.winner)
-        # written as of the cut, so rows written after the cut still win
-        snap.write(upto._merge(raw), version=cut)
+        # written as of the cut, so rows written after the cut still win; removals stay,
+        # as an older row may still arrive in a table with ``winner`` columns
+        snap.write(upto._merge(raw, with_removed=True), version=cut)
         return KeyedTable(self.path, self.schema, self.keys, self.partition_by, self.winner,
                           snapshot_path, cut)
 

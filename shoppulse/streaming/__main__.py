@@ -34,7 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="python -m shoppulse.streaming")
     p.add_argument("job", choices=["daily-active-devices", "hourly-active-devices", "order-facts",
                                    "order-amount-hourly", "user-dimension", "sale-details",
-                                   "coupon-alerts", "collect-app-logs", "route-change-feed"])
+                                   "coupon-alerts", "collect-app-logs", "route-change-feed",
+                                   "coupon-alerts-from-logs", "sale-index-from-changes", "mirror-tables"])
     p.add_argument("--input", help="input folder (or topic with --kafka)")
     p.add_argument("--orders", help="order stream for sale-details")
     p.add_argument("--lines", help="order-line stream for sale-details")
@@ -69,6 +70,13 @@ def main(argv: list[str] | None = None) -> None:
                                      args.users, out, cp, trig)
     elif args.job == "coupon-alerts":
         q, counts = jobs.run_coupon_alerts(_source(spark, args, "action_log", args.input), out, cp, trig)
+    elif args.job == "mirror-tables":
+        q, counts = jobs.run_mirror_tables(_source(spark, args, "change_entry", args.input), out, cp, trig)
+    elif args.job == "coupon-alerts-from-logs":
+        q, counts = jobs.run_coupon_alerts_from_raw_logs(_source(spark, args, "raw_log", args.input), out, cp, trig)
+    elif args.job == "sale-index-from-changes":
+        q, counts = jobs.run_sale_index_from_changes(_source(spark, args, "change_entry", args.input), out, cp,
+                                                     trig)["index"]
     elif args.job == "collect-app-logs":
         jobs.run_collect_app_logs(_source(spark, args, "raw_log", args.input), out, cp,
                                             trig, bootstrap_servers=args.kafka)
@@ -79,7 +87,8 @@ def main(argv: list[str] | None = None) -> None:
         q = jobs.run_route_change_feed(_source(spark, args, "change_entry", args.input), out, cp, trig,
                                        bootstrap_servers=args.kafka)
     if trig != AVAILABLE_NOW:
-        q.awaitTermination()
+        # some jobs run several queries; one that fails ends the job, to be restarted whole
+        spark.streams.awaitAnyTermination()
     elif counts is not None:
         progress_report(spark, q, counts).show(truncate=False)
 

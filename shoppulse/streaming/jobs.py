@@ -8,8 +8,8 @@ batch only writes the same rows again), and the collector and change-feed
 jobs use Spark's file sink, which commits each batch exactly once.
 
 Late data: the device and alert jobs keep state in event time with a
-``lateness`` watermark (a device's day stays open that long; a window is
-final that long after it ends); rows later than that are counted as
+``lateness`` watermark (a device's day and an alert's window can change for
+that long); rows later than that are counted as
 ``dropped_by_watermark`` in the report and are repaired by the batch jobs
 (:func:`rebuild_device_days`, :func:`rebuild_coupon_alerts`,
 :func:`backfill_sale_index`).
@@ -25,11 +25,12 @@ from ..operators import ingest
 from ..operators.orders import ORDER_FACT_FIELDS, latest_version, typed_orders
 from ..operators.sales import (DEFAULT_TOLERANCE_S, enrich_users, latest_users, line_side,
                                order_side, within)
-from ..schemas import LAUNCH_FIELDS, MONEY_SUM, SALE_DETAIL_FIELDS
-from ..sources.keyed import KeyedTable
+from ..schemas import INPUTS, LAUNCH_FIELDS, MONEY_SUM, SALE_DETAIL_FIELDS
+from ..sources.keyed import REMOVED, KeyedTable
+from ..sources.topics import decode_topic, read_topic_folder_stream, start_topic_folder
 from .runner import DEFAULT_TRIGGER, BatchCounts, run, with_trigger
 from .tables import (alert_index, device_day_table, hourly_device_table, hourly_order_table,
-                     order_day_table, order_fact_table, sale_index, user_bucket, user_table)
+                     mirror_table, order_day_table, order_fact_table, sale_index, user_bucket, user_table)
 
 # Logs arrive up to a day late; a device's day stays open a little longer.
 LOG_LATENESS = "26 hours"
@@ -37,10 +38,6 @@ LOG_LATENESS = "26 hours"
 FEED_LATENESS = "10 minutes"
 # Rows per file written by a micro-batch upsert.
 ROWS_PER_FILE = 1_000_000
-# Alerts must be prompt, so their windows close early; later actions are for rebuild_coupon_alerts.
-ALERT_LATENESS = "1 minute"
-# How far before the final watermark a bounded alert run recomputes windows.
-DRAIN_MARGIN_MS = 30 * 60_000
 
 
 def _upsert_sink(table: KeyedTable, counts: BatchCounts, prepare=None):
@@ -54,7 +51,12 @@ def _upsert_sink(table: KeyedTable, counts: BatchCounts, prepare=None):
             n = rows.count()
             if n:
                 # about one file per million rows, not one per state partition
-                table.write(rows.coalesce(max(1, -(-n // ROWS_PER_FILE))))
+                try:
+                    table.write(rows.coalesce(max(1, -(-n // ROWS_PER_FILE))))
+                except Exception:
+                    # a write is kept whole or not at all; the restarted job repeats it
+                    counts.record(batch_id, 0, failed=n)
+                    raise
             counts.record(batch_id, n)
         finally:
             rows.unpersist()
@@ -276,6 +278,52 @@ def backfill_sale_index(index_path: str, sales: DataFrame) -> list[str]:
     return days
 
 
+def run_sale_index_from_changes(entries: DataFrame, out_dir: str, checkpoint_dir: str,
+                                trigger: str = DEFAULT_TRIGGER) -> dict:
+    """Database changes to the searchable sale index; returns ``(query, counts)`` per table kept.
+
+    The router publishes inserted orders and lines and changed users by
+    topic.  From there come the order facts (``orders/`` of ``out_dir``), the
+    current users (``users/``) and the joined sale rows (``index/``).
+    """
+    spark, topics = entries.sparkSession, f"{out_dir}/topics"
+    start_topic_folder(spark, topics)
+    run_route_change_feed(entries, out_dir, f"{checkpoint_dir}/router", trigger)
+
+    def feed(table: str) -> DataFrame:
+        return decode_topic(read_topic_folder_stream(spark, topics, table), INPUTS[table])
+
+    # so that the sale job finds a user table before the first user arrives
+    users = user_table(f"{out_dir}/users")
+    users.write(spark.createDataFrame([], users.schema))
+    return {"users": run_user_dimension(feed("user_info"), users.path, f"{checkpoint_dir}/users", trigger),
+            "orders": run_order_facts(feed("order_info"), f"{out_dir}/orders", f"{checkpoint_dir}/orders", trigger),
+            "index": run_sale_details(feed("order_info"), feed("order_detail"), users.path, f"{out_dir}/index",
+                                      f"{checkpoint_dir}/index", trigger)}
+
+
+# -- mirror of the shop's tables -----------------------------------------------------
+
+
+def run_mirror_tables(entries: DataFrame, table_path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER):
+    """Keep a current copy of every database table in the change feed; returns ``(query, counts)``.
+
+    Changes apply by their position in the feed, whatever order they arrive
+    in, so repeated entries and replayed micro-batches change nothing.
+    """
+    table = mirror_table(table_path)
+    counts = BatchCounts()
+
+    def prepare(changes: DataFrame) -> DataFrame:
+        rows = F.struct(*table.columns, F.col("removes").alias(REMOVED))
+        return (changes.groupBy(*table.keys).agg(F.max_by(rows, F.struct(*table.winner)).alias("newest"))
+                .select("newest.*"))
+
+    q = _start(ingest.table_changes(entries), _upsert_sink(table, counts, prepare), checkpoint, trigger,
+               "append", "mirror_tables")
+    return run(q, trigger), counts
+
+
 # -- coupon alerts ------------------------------------------------------------------
 
 
@@ -283,22 +331,19 @@ def _dated(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("log_date", log_date("ts"))
 
 
-def block_pair_stream(actions: DataFrame, lateness: str = ALERT_LATENESS) -> DataFrame:
-    """Final pairs of consecutive 5-minute blocks per device, with their actions.
+def block_pair_stream(actions: DataFrame, lateness: str = LOG_LATENESS) -> DataFrame:
+    """Pairs of consecutive 5-minute blocks per device with their actions so far.
 
-    Two chained event-time aggregations: actions are gathered per device
-    into aligned 5-minute blocks (each action is held once in state), then
-    each block is paired with the next one (10-minute windows sliding by 5
-    minutes).  A pair ``(B, B + 1)`` holds every action of the windows that
-    start in block ``B``, and is emitted once the watermark has passed the
-    end of ``B + 1``, so a later click can still cancel its windows.
+    A pair ``(B, B + 1)`` holds every action of the windows that start in
+    block ``B``.  In update mode each micro-batch emits exactly the pairs
+    that it added an action to, whole, so their windows can be judged at once
+    and again whenever a late action arrives.  A pair's state is dropped
+    ``lateness`` after its end.
     """
     ev = actions.where(F.col("mid").isNotNull()).withColumn("event_time", F.timestamp_millis("ts"))
-    blocks = (ev.withWatermark("event_time", lateness)
-              .groupBy("mid", F.window("event_time", "5 minutes").alias("blk"))
-              .agg(F.collect_list(F.struct("ts", "seq", "evid", "uid", "itemid")).alias("acts")))
-    pairs = (blocks.groupBy("mid", F.window(F.window_time("blk"), "10 minutes", "5 minutes").alias("pair"))
-             .agg(F.flatten(F.collect_list("acts")).alias("acts")))
+    pairs = (ev.withWatermark("event_time", lateness)
+             .groupBy("mid", F.window("event_time", "10 minutes", "5 minutes").alias("pair"))
+             .agg(F.collect_list(F.struct("ts", "seq", "evid", "uid", "itemid")).alias("acts")))
     return pairs.select("mid", F.unix_millis(F.col("pair.start")).alias("pair_start"), "acts")
 
 
@@ -310,32 +355,58 @@ def alerts_for_windows_from(actions: DataFrame, starts: DataFrame, min_accounts:
     return al.with_details(winners, al.block_actions(actions)).select("alert_id", "mid", "uids", "itemids", "events", "ts")
 
 
-def _alerts_from_pairs(pairs: DataFrame, min_accounts: int) -> DataFrame:
+def alert_changes(pairs: DataFrame, index: KeyedTable, min_accounts: int = 3) -> DataFrame:
+    """What the changed block pairs write to the index: their alerts, and removals of alerts that no longer hold.
+
+    All windows ending in one clock minute start in the same block, so a pair
+    decides its alerts alone.
+    """
     # a block belongs to two pairs; each action is unique by seq
     acts = (pairs.select("mid", F.explode("acts").alias("a")).select("mid", "a.*")
             .dropDuplicates(["seq"]))
     starts = pairs.select("mid", F.floor(F.col("pair_start") / al.WINDOW_MS).alias("B"))
-    return alerts_for_windows_from(acts, starts, min_accounts)
+    alerts = _dated(alerts_for_windows_from(acts, starts, min_accounts))
+    # an alert's day is the day on which its start block ends
+    days = [r[0] for r in starts.select(log_date((F.col("B") + 1) * al.WINDOW_MS)).distinct().collect()]
+    written = (index.read(pairs.sparkSession, where=F.col("log_date").isin(days))
+               .withColumn("B", F.floor(F.col("ts") / al.WINDOW_MS) - 1)
+               .join(starts, ["mid", "B"], "left_semi").drop("B"))
+    # what was written stays only where it still holds
+    both = alerts.withColumn(REMOVED, F.lit(False)).unionByName(written.withColumn(REMOVED, F.lit(True)))
+    return both.groupBy("alert_id").agg(F.min_by(F.struct(*both.columns), REMOVED).alias("a")).select("a.*")
 
 
 def run_coupon_alerts(actions: DataFrame, index_path: str, checkpoint: str,
-                      trigger: str = DEFAULT_TRIGGER, lateness: str = ALERT_LATENESS,
+                      trigger: str = DEFAULT_TRIGGER, lateness: str = LOG_LATENESS,
                       min_accounts: int = 3):
     """Alert on device windows breaking the coupon rule; upsert alerts by id.
 
-    Windows are evaluated once final, so a later item click can still cancel
-    a window before it alerts.  Alerts of one minute may come from
-    different batches; the index keeps the latest window of the minute.
-    Actions later than ``lateness`` are left to :func:`rebuild_coupon_alerts`.
+    An alert is written in the micro-batch that completes it.  Late actions
+    correct it or, as an item click does, withdraw it.  Actions later than
+    ``lateness`` are left to :func:`rebuild_coupon_alerts`.
     """
     index = alert_index(index_path)
     counts = BatchCounts()
     q = _start(block_pair_stream(actions, lateness),
-               _upsert_sink(index, counts, lambda b: _dated(_alerts_from_pairs(b, min_accounts))),
-               checkpoint, trigger, "append", "coupon_alerts")
+               _upsert_sink(index, counts, lambda pairs: alert_changes(pairs, index, min_accounts)),
+               checkpoint, trigger, "update", "coupon_alerts")
     return run(q, trigger), counts
 
 
+def run_coupon_alerts_from_raw_logs(raw: DataFrame, out_dir: str, checkpoint_dir: str,
+                                    trigger: str = DEFAULT_TRIGGER):
+    """Raw collector lines to coupon alerts, in ``alerts/`` of ``out_dir``.
+
+    The collector publishes the actions to their topic, and the alert job
+    reads them from there.
+    """
+    start_topic_folder(raw.sparkSession, f"{out_dir}/topics")
+    run_collect_app_logs(raw, out_dir, f"{checkpoint_dir}/collector", trigger)
+    actions = decode_topic(read_topic_folder_stream(raw.sparkSession, f"{out_dir}/topics", ingest.ACTION_TOPIC),
+                           INPUTS["action_log"])
+    return run_coupon_alerts(actions, f"{out_dir}/alerts", f"{checkpoint_dir}/alerts", trigger)
+
+
 def backfill_coupon_alerts(actions: DataFrame, index_path: str, min_accounts: int = 3) -> None:
     """Alert on stored history in batch and upsert into the alert index.
 
@@ -363,25 +434,6 @@ def rebuild_coupon_alerts(index_path: str, actions: DataFrame, days: list[str],
     alert_index(index_path).write(rebuilt.where(F.col("log_date").isin(days)), replace_partitions=list(days))
 
 
-def drain_coupon_alerts(actions: DataFrame, index_path: str, watermark_ms: int,
-                        min_accounts: int = 3) -> None:
-    """At the end of a bounded input, alert on the windows whose block pair is not final yet.
-
-    A pair ``(B, B + 1)`` is emitted some time after the watermark passes
-    ``B + 10 min`` (each chained window stage holds the watermark back by
-    its own length), so the windows of all blocks from half an hour before
-    the watermark on are recomputed in batch.  An alert written twice is the
-    same row, which the index merges.
-    """
-    first_open = (watermark_ms - DRAIN_MARGIN_MS) // al.WINDOW_MS
-    tail = actions.where(F.col("ts") >= first_open * al.WINDOW_MS)
-    # windows start in a block with an action or in the block before one
-    active = al.block_actions(tail).select("mid", "b")
-    starts = (active.select("mid", F.explode(F.array(F.col("b"), F.col("b") - 1)).alias("B"))
-              .where(F.col("B") >= first_open).distinct())
-    alert_index(index_path).write(_dated(alerts_for_windows_from(tail, starts, min_accounts)))
-
-
 # -- collector and change feed ------------------------------------------------------
 
 
@@ -422,10 +474,14 @@ def run_collect_app_logs(raw: DataFrame, out_dir: str, checkpoint_dir: str,
 def run_route_change_feed(entries: DataFrame, out_dir: str, checkpoint: str,
                           trigger: str = DEFAULT_TRIGGER, db: str = "shop",
                           bootstrap_servers: str | None = None):
-    """Flatten and route decoded change entries; each row is published as a JSON object."""
-    flat = ingest.flatten_changes(ingest.route_changes(entries, db))
+    """Flatten and route decoded change entries; each row is published as a JSON object.
+
+    A row's arrival time is that of its entry (``arrival_ts``), or now if entries have none.
+    """
+    flat = ingest.flatten_changes(ingest.route_changes(entries, db), "arrival_ts")
+    arrival = F.col("arrival_ts") if "arrival_ts" in flat.columns else F.current_timestamp()
     messages = flat.select("topic", F.to_json("fields").alias("value"), "seq", "row_pos",
-                           "event_type", "fields", F.current_timestamp().alias("arrival_ts"))
+                           "event_type", "fields", arrival.alias("arrival_ts"))
     if bootstrap_servers:
         writer = (messages.select("topic", "value").writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers))

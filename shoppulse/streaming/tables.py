@@ -34,6 +34,12 @@ ORDER_DAY = T.StructType([T.StructField("id", S), T.StructField("create_date", S
                           T.StructField("day", S)])
 
 
+MIRROR = T.StructType([T.StructField("seq", L), T.StructField("row_pos", T.IntegerType()), T.StructField("db", S),
+                       T.StructField("table_name", S), T.StructField("id", S),
+                       T.StructField("fields", T.MapType(S, S)), T.StructField("own_key", S),
+                       T.StructField("source", S)])
+
+
 def device_day_table(path: str) -> KeyedTable:
     """First launch per device and UTC day, partitioned by day."""
     return KeyedTable(path, DEVICE_DAY, ("log_date", "mid"), "log_date")
@@ -67,8 +73,8 @@ def sale_index(path: str) -> KeyedTable:
 
 
 def alert_index(path: str) -> KeyedTable:
-    """Coupon alerts by id, partitioned by day; the latest window of the minute wins."""
-    return KeyedTable(path, COUPON_ALERT, ("alert_id",), "log_date", ("ts",))
+    """Coupon alerts by id, partitioned by day; a later write corrects or withdraws an alert."""
+    return KeyedTable(path, COUPON_ALERT, ("alert_id",), "log_date")
 
 
 def hourly_device_table(path: str) -> KeyedTable:
@@ -83,3 +89,8 @@ def hourly_order_table(path: str) -> KeyedTable:
 def order_day_table(path: str) -> KeyedTable:
     """The orders behind :func:`hourly_order_table`."""
     return KeyedTable(f"{path}/orders", ORDER_DAY, ("day", "id"), "day")
+
+
+def mirror_table(path: str) -> KeyedTable:
+    """Current rows of the shop's tables, in one partition (``source``, as ``shop.order_info``) per table."""
+    return KeyedTable(path, MIRROR, ("db", "table_name", "id", "own_key"), "source", ("seq", "row_pos"))

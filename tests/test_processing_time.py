@@ -20,9 +20,9 @@ def replay(orders, lines):
 
     def emit(o, li, t):
         prev = emitted.get(li["id"])
-        key = (t, o["seq"], li["seq"])
+        key = (t, li["seq"], o["seq"])
         if prev is None or prev[0] < key:
-            emitted[li["id"]] = (key, o["id"], o["seq"])
+            emitted[li["id"]] = (key, o["id"], o["seq"], li["seq"])
 
     for t in sorted(events):
         batch = events[t]
@@ -49,7 +49,7 @@ def replay(orders, lines):
                 if cached and cached[1] > t:
                     for li in ls_:
                         emit(cached[0], li, t)
-    return {lid: (oid, oseq) for lid, (_, oid, oseq) in emitted.items()}
+    return {lid: tuple(map(str, pair)) for lid, (_, *pair) in emitted.items()}
 
 
 def test_matches_replay(spark):
@@ -58,17 +58,17 @@ def test_matches_replay(spark):
     for k in range(40):
         oid = str(k)
         base = T0 + k * 1_000_000
-        for d in range(rnd.choice([0, 1, 1, 2])):
+        for d in range(rnd.choice([0, 1, 1, 2, 5])):
             t = base + rnd.randrange(-400_000, 400_000)
             seq = k * 10 + d
             orders.append({"id": oid, "seq": seq, "T": t // BATCH * BATCH})
-            o_rows.append(order(oid, t, seq=seq))
+            o_rows.append(order(oid, t, seq=seq, status=str(seq)))
         for j in range(rnd.randrange(0, 5)):
             t = base + rnd.randrange(-700_000, 700_000)
-            lid = f"{k}-{j}"
+            lid = f"{k}-{j % 3}"  # some lines come twice
             seq = 100_000 + k * 10 + j
             lines.append({"id": lid, "order_id": oid, "seq": seq, "T": t // BATCH * BATCH})
-            l_rows.append(line(lid, oid, t, seq=seq))
+            l_rows.append(line(lid, oid, t, seq=seq, sku_id=str(seq)))
     expected = replay(orders, lines)
     got = processing_time_matches(orders_df(spark, o_rows), lines_df(spark, l_rows)).collect()
-    assert expected and {r.order_detail_id: r.order_id for r in got} == {k: v[0] for k, v in expected.items()}
+    assert expected and {r.order_detail_id: (r.order_id, r.order_status, r.sku_id) for r in got} == expected

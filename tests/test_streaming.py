@@ -15,7 +15,8 @@ from shoppulse.sources.topics import decode_topic, read_topic_folder_stream
 from shoppulse.streaming import jobs
 from shoppulse.streaming.runner import AVAILABLE_NOW, progress_report
 from shoppulse.streaming.tables import (alert_index, device_day_table, hourly_device_table,
-                                        hourly_order_table, order_fact_table, sale_index, user_table)
+                                        hourly_order_table, mirror_table, order_fact_table, sale_index,
+                                        user_table)
 
 from .helpers import T0, action, launch, order
 
@@ -187,18 +188,56 @@ def test_alert_stream_equals_batch(spark):
     df = spark.createDataFrame(rows, ACTION_LOG)
     src, out = _folder(), _folder()
     _append_files(df, src, "seq", 3)
-    q, _ = jobs.run_coupon_alerts(_stream(spark, src, ACTION_LOG), out + "/idx", out + "/cp", AVAILABLE_NOW,
-                                  lateness="1 minute")
-    wm = q.lastProgress["eventTime"].get("watermark")
-    import datetime as dt
-
-    wm_ms = int(dt.datetime.fromisoformat(wm.replace("Z", "+00:00")).timestamp() * 1000)
-    jobs.drain_coupon_alerts(df, out + "/idx", wm_ms)
+    jobs.run_coupon_alerts(_stream(spark, src, ACTION_LOG), out + "/idx", out + "/cp", AVAILABLE_NOW)
     expected = al.coupon_alerts(df)
     assert expected.count() > 0
     assert _sorted(alert_index(out + "/idx").read(spark).select(*expected.columns)) == _sorted(expected)
 
 
+def test_alerts_are_prompt_and_late_actions_correct_or_withdraw_them(spark):
+    src, out = _folder(), _folder()
+
+    def arrive(*rows):
+        """The alerts' minutes and accounts after one more micro-batch."""
+        spark.createDataFrame(rows, ACTION_LOG).coalesce(1).write.mode("append").parquet(src)
+        jobs.run_coupon_alerts(_stream(spark, src, ACTION_LOG), out + "/idx", out + "/cp", AVAILABLE_NOW)
+        stored = spark.read.schema(ACTION_LOG).parquet(src)
+        expected = al.coupon_alerts(stored)
+        found = alert_index(out + "/idx").read(spark)
+        assert _sorted(found.select(*expected.columns)) == _sorted(expected)
+        return {len(r.uids) for r in found.collect()}
+
+    assert arrive(action(1, "m1", T0 + 1000, uid="1"), action(2, "m1", T0 + 2000, uid="2")) == set()
+    assert arrive(action(3, "m1", T0 + 3000, uid="3")) == {3}
+    assert arrive(action(4, "m2", T0 + 7_200_000, uid="1")) == {3}
+    assert arrive(action(5, "m1", T0 + 2500, uid="4")) == {4}
+    assert arrive(action(6, "m1", T0 + 2600, evid="clickItem", uid="4")) == set()
+
+
+def test_the_mirror_follows_changes_in_feed_order(spark):
+    src, out = _folder(), _folder()
+
+    def entry(seq, event, *rows, table="cart_info", kind="ROWDATA"):
+        return (kind, "shop", table, event, [[{"name": n, "value": v} for n, v in row] for row in rows], seq)
+
+    first = [entry(1, "INSERT", [("id", "a"), ("n", "1")], [("id", "b"), ("n", "1"), ("n", None)]),
+             entry(5, "DELETE", [("id", "a")]), entry(6, "INSERT", [("n", "7")]), entry(6, "INSERT", [("n", "7")]),
+             entry(7, "DELETE", [("n", "7")]), entry(8, "INSERT", [("id", "a")], table=None),
+             entry(9, "INSERT", [("id", "z")], kind="TRANSACTIONEND")]
+    later = [entry(3, "UPDATE", [("id", "a"), ("n", "2")]), entry(10, "UPDATE", [("id", "b"), (None, "x")]),
+             entry(11, "INSERT", [("id", "c")], [("id", "c"), ("n", "9")])]
+    for rows in (first, later, later):
+        spark.createDataFrame(rows, INPUTS["change_entry"]).coalesce(1).write.mode("append").parquet(src)
+        q, counts = jobs.run_mirror_tables(_stream(spark, src, INPUTS["change_entry"]), out + "/t", out + "/cp", AVAILABLE_NOW)
+        assert sum(counts.written.values()) > 0 and not any(counts.failed.values())
+    held = {(r.seq, r.row_pos): (r.table_name, r.id, r.fields) for r in mirror_table(out + "/t").read(spark).collect()}
+    assert held == {(6, 0): ("cart_info", None, {"n": "7"}), (8, 0): (None, "a", {"id": "a"}),
+                    (10, 0): ("cart_info", "b", {"id": "b"}), (11, 1): ("cart_info", "c", {"id": "c", "n": "9"})}
+    # a snapshot remembers removals, so an older change cannot bring a row back
+    snapshot = mirror_table(out + "/t").compact_to_snapshot(spark, out + "/s")
+    assert snapshot.read(spark).count() == 4
+
+
 def test_collector_restart_does_not_rearchive(spark, small_dir):
     from shoppulse.schemas import RAW_LOG
 
