@@ -347,35 +347,6 @@ def block_pair_stream(actions: DataFrame, lateness: str = LOG_LATENESS) -> DataF
     return pairs.select("mid", F.unix_millis(F.col("pair.start")).alias("pair_start"), "acts")
 
 
-def alerts_for_windows_from(actions: DataFrame, starts: DataFrame, min_accounts: int = 3) -> DataFrame:
-    """Alerts of the windows starting in the given ``(mid, B)`` blocks, from their actions."""
-    hits = al.latest_per_minute(al.passing_runs(actions, min_accounts)
-                                .join(starts, ["mid", "B"], "left_semi"))
-    winners = al.one_alert_per_minute(hits)
-    return al.with_details(winners, al.block_actions(actions)).select("alert_id", "mid", "uids", "itemids", "events", "ts")
-
-
-def alert_changes(pairs: DataFrame, index: KeyedTable, min_accounts: int = 3) -> DataFrame:
-    """What the changed block pairs write to the index: their alerts, and removals of alerts that no longer hold.
-
-    All windows ending in one clock minute start in the same block, so a pair
-    decides its alerts alone.
-    """
-    # a block belongs to two pairs; each action is unique by seq
-    acts = (pairs.select("mid", F.explode("acts").alias("a")).select("mid", "a.*")
-            .dropDuplicates(["seq"]))
-    starts = pairs.select("mid", F.floor(F.col("pair_start") / al.WINDOW_MS).alias("B"))
-    alerts = _dated(alerts_for_windows_from(acts, starts, min_accounts))
-    # an alert's day is the day on which its start block ends
-    days = [r[0] for r in starts.select(log_date((F.col("B") + 1) * al.WINDOW_MS)).distinct().collect()]
-    written = (index.read(pairs.sparkSession, where=F.col("log_date").isin(days))
-               .withColumn("B", F.floor(F.col("ts") / al.WINDOW_MS) - 1)
-               .join(starts, ["mid", "B"], "left_semi").drop("B"))
-    # what was written stays only where it still holds
-    both = alerts.withColumn(REMOVED, F.lit(False)).unionByName(written.withColumn(REMOVED, F.lit(True)))
-    return both.groupBy("alert_id").agg(F.min_by(F.struct(*both.columns), REMOVED).alias("a")).select("a.*")
-
-
 def run_coupon_alerts(actions: DataFrame, index_path: str, checkpoint: str,
                       trigger: str = DEFAULT_TRIGGER, lateness: str = LOG_LATENESS,
                       min_accounts: int = 3):
@@ -387,9 +358,9 @@ def run_coupon_alerts(actions: DataFrame, index_path: str, checkpoint: str,
     """
     index = alert_index(index_path)
     counts = BatchCounts()
-    q = _start(block_pair_stream(actions, lateness),
-               _upsert_sink(index, counts, lambda pairs: alert_changes(pairs, index, min_accounts)),
-               checkpoint, trigger, "update", "coupon_alerts")
+    alerts = al.block_pair_alerts(block_pair_stream(actions, lateness), min_accounts)
+    q = _start(_dated(alerts).withColumnRenamed("withdrawn", REMOVED), _upsert_sink(index, counts), checkpoint,
+               trigger, "update", "coupon_alerts")
     return run(q, trigger), counts
 
 
