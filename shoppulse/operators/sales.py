@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..functions import age_years, create_parts, parse_amount
+from ..functions import age_years, create_parts, has_all_tokens, parse_amount
 from ..schemas import SALE_DETAIL_FIELDS, USER_FIELDS
 
 DEFAULT_TOLERANCE_S = 300
@@ -94,21 +94,27 @@ LOOKUP_FIELDS = ["id", "gender", "user_level", "birthday"]
 
 def sale_details(order_info: DataFrame, order_detail: DataFrame, user_info: DataFrame,
                  tolerance_s: int | None = DEFAULT_TOLERANCE_S,
-                 keep_flag: bool = False, day: str | None = None) -> DataFrame:
+                 keep_flag: bool = False, day: str | None = None, keyword: str | None = None) -> DataFrame:
     """The wide sale-detail table: one row per matched line id.
 
     With ``day``, only orders with a version created that day take part (all
     versions of those ids, so the choice among versions is unchanged); the
     day test is a prefix filter the Parquet scan applies, and the rows are
-    then those whose ``dt`` is ``day``.
+    then those whose ``dt`` is ``day``.  With ``keyword``, likewise only lines
+    with a version whose product name matches take part.
     """
-    orders = order_info
+    orders, lines = order_info, order_detail
     if day is not None:
         from ..functions import created_on
 
         ids = order_info.where(created_on("create_time", day)).select("id").distinct()
         orders = order_info.join(ids, "id", "left_semi")
-    matched = match_lines(order_side(orders), line_side(order_detail), tolerance_s)
+    if keyword is not None:
+        ids = order_detail.where(has_all_tokens("sku_name", keyword)).select("id").distinct()
+        lines = order_detail.join(ids, "id", "left_semi")
+    matched = match_lines(order_side(orders), line_side(lines), tolerance_s)
+    if keyword is not None:
+        matched = matched.where(has_all_tokens("sku_name", keyword))
     out = enrich_users(matched, latest_users(user_info, LOOKUP_FIELDS), keep_flag)
     return out if day is None else out.where(F.col("dt") == day)
 

@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..schemas import INPUTS, LAUNCH_FIELDS, SALE_DETAIL_FIELDS
 from ..session import new_run_dir
 from ..sources import read_table, read_table_stream
+from ..sources.keyed import scan_day
 from ..sources.topics import decode_topic, read_topic_folder_stream
 from ..streaming import jobs
 from ..streaming.runner import AVAILABLE_NOW
 from ..streaming.tables import (alert_index, device_day_table, hourly_device_table,
                                 hourly_order_table, order_fact_table, sale_index, user_table)
 from ..operators.orders import ORDER_FACT_FIELDS
+from ..operators.search import search_sales
+from . import DEFAULT_DAY, DEFAULT_KEYWORD, DEFAULT_PAGE, DEFAULT_PAGE_SIZE
+from .sales import sale_detail_table
 
 
 def daily_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +74,7 @@ def maintain_user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "user_dimension")
     jobs.run_user_dimension(read_table_stream(spark, base_dir, "user_info"), f"{run_dir}/users",
                             f"{run_dir}/checkpoint", AVAILABLE_NOW)
-    return user_table(f"{run_dir}/users").read(spark).drop("id_bucket")
+    return user_table(f"{run_dir}/users").read(spark).drop("id_hash", "id_bucket")
 
 
 def sale_details(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,6 +89,14 @@ def sale_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return sale_index(f"{run_dir}/index").read(spark).select(*SALE_DETAIL_FIELDS)
 
 
+def search_sale_index(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD,
+                      page: int = DEFAULT_PAGE, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """The dashboard's search over the stored sale index, of which it reads only the day."""
+    index = sale_index(f"{new_run_dir(spark, 'search_sale_index')}/index")
+    jobs.backfill_sale_index(index.path, sale_detail_table(spark, base_dir))
+    return search_sales(scan_day(spark, index, day), day, keyword, page, size)
+
+
 def coupon_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alert index, filled from the stored action history.
 

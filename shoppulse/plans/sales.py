@@ -12,11 +12,11 @@ from . import DEFAULT_DAY, DEFAULT_KEYWORD, DEFAULT_PAGE, DEFAULT_PAGE_SIZE
 
 
 def sale_detail_table(spark: SparkSession, base_dir: str, tolerance_s: int | None = 300,
-                      keep_flag: bool = False, day: str | None = None) -> DataFrame:
-    """Lines joined to orders arriving within ``tolerance_s``, with buyer fields (of one ``day``)."""
+                      keep_flag: bool = False, day: str | None = None, keyword: str | None = None) -> DataFrame:
+    """Lines joined to orders arriving within ``tolerance_s``, with buyer fields (of one ``day`` or ``keyword``)."""
     return sl.sale_details(read_table(spark, base_dir, "order_info"),
                            read_table(spark, base_dir, "order_detail"),
-                           read_table(spark, base_dir, "user_info"), tolerance_s, keep_flag, day)
+                           read_table(spark, base_dir, "user_info"), tolerance_s, keep_flag, day, keyword)
 
 
 def sale_details_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def approx_top_skus(spark: SparkSession, base_dir: str, min_share: float = 0.01)
 
 def _hits(spark, base_dir, day, keyword):
     parse_day(day)
-    return se.keyword_matches(sale_detail_table(spark, base_dir, day=day), day, keyword)
+    return se.keyword_matches(sale_detail_table(spark, base_dir, day=day, keyword=keyword), day, keyword)
 
 
 def keyword_matches(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY,
@@ -107,7 +107,7 @@ def gender_share(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY,
 
 def keyword_hits_by_day(spark: SparkSession, base_dir: str,
                         keyword: str = DEFAULT_KEYWORD) -> DataFrame:
-    return se.keyword_hits_by_day(sale_detail_table(spark, base_dir), keyword)
+    return se.keyword_hits_by_day(sale_detail_table(spark, base_dir, keyword=keyword), keyword)
 
 
 def sale_token_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def search_sales(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY,
                  keyword: str = DEFAULT_KEYWORD, page: int = DEFAULT_PAGE,
                  size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     parse_day(day)
-    return se.search_sales(sale_detail_table(spark, base_dir, day=day), day, keyword, page, size)
+    return se.search_sales(sale_detail_table(spark, base_dir, day=day, keyword=keyword), day, keyword, page, size)
 
 
 def search_sales_by_relevance(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY,

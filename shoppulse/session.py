@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # a list of up to this many keys is tested one by one against Parquet's page index
+    "spark.sql.parquet.pushdown.inFilterThreshold": "1000",
     # large streaming state lives in RocksDB off the JVM heap; each batch
     # commits only its changes instead of a full snapshot
     "spark.sql.streaming.stateStore.providerClass":

@@ -2,20 +2,23 @@
 
 Spark's Parquet writer can only append or overwrite, while the streaming
 jobs need "insert or replace by key" and a replay of a micro-batch must not
-change the result.  A keyed table therefore only ever appends:
+change the result.  A keyed table therefore only ever adds folders:
 
 ``<path>/kv_version=<n>/[<partition>=<value>/]part-*.parquet``
 
-Every write is one new version folder, numbered by its commit time.  A
+Every write is one new version folder, numbered by its start time.  A
 reader sees, for each key, the row of the newest version (or, when the
 table names ``winner`` columns, the row with the largest winner value, then
-the newest version).  Replaying a batch appends the same rows again, which
+the newest version).  Replaying a batch adds the same rows again, which
 the merge absorbs, so nothing is ever deleted or overwritten in place.
 
 ``replace_partitions`` writes supersede all older rows of the partitions
-they name (used by repair and backfill jobs).  ``compact`` writes the merged
-view as a single version into a *new* folder, never over the one being read.
-Day filters on the partition column prune folders before the merge.
+they name (used by repair and backfill jobs).
+
+:meth:`KeyedTable.compact` merges finished versions into
+``<path>/kv_snapshot=<n>/``, and lists in ``<path>/kv_state=<n>/`` which
+folders readers now take and which versions those hold.  Readers open only
+these folders and the versions that are not merged yet.
 """
 
 from __future__ import annotations
@@ -30,8 +33,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 MOST_REPLACED = 10_000
 
 VERSION = "kv_version"
-REPLACE = "kv_replace"
-MARKER = "kv_marker"
+SNAPSHOT = "kv_snapshot"
+STATE = "kv_state"
+# Set only in rows without a key, which say that older rows of their partition are replaced.
+MARKER = "kv_replaces"
 # Written as true, it removes the row of that key until a newer one is written.
 REMOVED = "kv_removed"
 
@@ -40,13 +45,20 @@ _last_version = [0]
 
 
 def _next_version() -> int:
-    """Strictly increasing commit number (microseconds since the epoch)."""
+    """Strictly increasing write number (microseconds since the epoch)."""
     with _clock_lock:
         v = max(time.time_ns() // 1000, _last_version[0] + 1)
         _last_version[0] = v
         return v
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, without looking into its subfolders; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
 @dataclass
 class KeyedTable:
     path: str
@@ -54,95 +66,96 @@ class KeyedTable:
     keys: tuple[str, ...]
     partition_by: str | None = None
     winner: tuple[str, ...] = field(default_factory=tuple)
-    # a compacted snapshot of this table's versions up to ``since``; reads
-    # then list only the newer version folders of ``path``
-    snapshot: str | None = None
-    since: int | None = None
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
     def _stored_schema(self) -> T.StructType:
-        fields = [f for f in self.schema.fields if f.name != self.partition_by]
-        fields += [T.StructField(REPLACE, T.BooleanType()), T.StructField(MARKER, T.BooleanType()),
-                   T.StructField(REMOVED, T.BooleanType()), T.StructField(VERSION, T.LongType())]
-        if self.partition_by:
-            fields.append(self.schema[self.partition_by])
-        return T.StructType(fields)
+        return T.StructType(self.schema.fields + [
+            T.StructField(MARKER, T.BooleanType()), T.StructField(REMOVED, T.BooleanType()),
+            T.StructField(VERSION, T.LongType())])
+
+    def _markers(self, partitions: DataFrame) -> DataFrame:
+        """Marker rows for the partition values (and other columns) given."""
+        filler = {c: F.lit(None).cast(self.schema[c].dataType) for c in self.columns if c != self.partition_by}
+        return partitions.withColumns({**filler, MARKER: F.lit(True), REMOVED: F.lit(False)})
 
     # -- writing -----------------------------------------------------------
 
-    def write(self, df: DataFrame, replace_partitions: list[str] | None = None,
-              version: int | None = None) -> int:
-        """Append ``df`` as a new version; returns the version number.
+    def write(self, df: DataFrame, replace_partitions: list[str] | None = None) -> int:
+        """Add ``df`` as a new version; returns the version number.
 
         ``df`` must hold at most one row per key.  With ``replace_partitions``
         the rows replace everything stored under those partition values,
         including values for which ``df`` has no row.  Rows in which an
-        optional column ``kv_removed`` is true remove their key.  ``version``
-        is only given by compaction, which keeps the versions it merged.
+        optional column ``kv_removed`` is true remove their key.
         """
-        version = _next_version() if version is None else version
+        version = _next_version()
         removed = F.col(REMOVED) if REMOVED in df.columns else F.lit(False)
-        rows = df.select(*self.columns, removed.alias(REMOVED)).withColumns({
-            REPLACE: F.lit(replace_partitions is not None),
-            MARKER: F.lit(False),
-        })
+        rows = df.select(*self.columns, F.lit(None).cast("boolean").alias(MARKER), removed.alias(REMOVED))
         if replace_partitions is not None:
             if not self.partition_by:
                 raise ValueError("replace_partitions needs a partitioned table")
-            spark = df.sparkSession
-            markers = spark.createDataFrame(
-                [(p,) for p in replace_partitions],
-                T.StructType([self.schema[self.partition_by]]))
-            filler = {c: F.lit(None).cast(self.schema[c].dataType)
-                      for c in self.columns if c != self.partition_by}
-            markers = markers.withColumns(filler).select(*self.columns).withColumns(
-                {REMOVED: F.lit(False), REPLACE: F.lit(True), MARKER: F.lit(True)})
-            rows = rows.unionByName(markers)
-        parts = [VERSION] + ([self.partition_by] if self.partition_by else [])
-        (rows.withColumn(VERSION, F.lit(version))
-             .write.mode("append").partitionBy(*parts).parquet(self.path))
+            replaced = df.sparkSession.createDataFrame([(p,) for p in replace_partitions],
+                                                       T.StructType([self.schema[self.partition_by]]))
+            rows = rows.unionByName(self._markers(replaced))
+        # a folder of its own, so that writers at the same time do not share temporary files
+        self._save(rows, f"{VERSION}={version}")
         return version
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        parts = [self.partition_by] if self.partition_by else []
+        rows.write.partitionBy(*parts).parquet(f"{self.path}/{folder}")
+
     # -- reading -----------------------------------------------------------
 
-    def _read_path(self, spark: SparkSession, path: str, must_exist: bool = False) -> DataFrame:
-        try:
-            return spark.read.schema(self._stored_schema()).parquet(path)
-        except Exception as exc:
-            if must_exist or "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return spark.createDataFrame([], self._stored_schema())
-
-    def _raw(self, spark: SparkSession, must_exist: bool = False) -> DataFrame:
-        live = self._read_path(spark, self.path, must_exist)
-        if self.snapshot is None:
-            return live
-        # the version filter prunes the older folders before any file is read
-        newer = live.where(F.col(VERSION) > F.lit(self.since))
-        return self._read_path(spark, self.snapshot).unionByName(newer)
-
-    def read(self, spark: SparkSession, where: Column | None = None, must_exist: bool = False) -> DataFrame:
+    def _folders(self, spark: SparkSession) -> tuple[list[str], list[str], list[str]]:
+        """Folders of merged rows, versions not merged yet, and merged versions that still exist."""
+        names = folder_names(spark, self.path)
+        versions = [n for n in names if n.startswith(f"{VERSION}=")]
+        for state in sorted((n for n in names if n.startswith(f"{STATE}=")), reverse=True):
+            listed = spark.read.schema("folder string").parquet(f"{self.path}/{state}").collect()
+            if listed:  # else it is still being written
+                listed = {r.folder for r in listed}
+                return (sorted(n for n in listed if n.startswith(f"{SNAPSHOT}=")),
+                        [v for v in versions if v not in listed], [v for v in versions if v in listed])
+        return [], versions, []
+
+    def _open(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        schema = self._stored_schema()
+        if not folders:
+            return spark.createDataFrame([], schema)
+        return (spark.read.schema(schema).option("basePath", self.path)
+                .parquet(*[f"{self.path}/{f}" for f in folders]).select(*schema.names))
+
+    def read(self, spark: SparkSession, where: Column | None = None, must_exist: bool = False,
+             keys_where: Column | None = None) -> DataFrame:
         """The current rows: one per key, after replacements.
 
-        ``where`` should only test the partition column; it is applied before
-        the merge so that untouched partitions are never read.  A table that
-        was never written is empty, or an error if it ``must_exist``.
+        ``where`` should only test the partition column, and ``keys_where``
+        only key columns; both are applied before the merge, so that other
+        partitions and keys are not read.  A table that was never written is
+        empty, or an error if it ``must_exist``.
         """
-        raw = self._raw(spark, must_exist)
+        snapshot, versions, _ = self._folders(spark)
+        if must_exist and not snapshot + versions:
+            raise FileNotFoundError(f"no table at {self.path}")
+        raw = self._open(spark, snapshot).unionByName(self._open(spark, versions))
         if where is not None:
             raw = raw.where(where)
-        return self._merge(raw)
+        if keys_where is not None:
+            raw = raw.where(F.col(MARKER).isNotNull() | keys_where)
+        return self._merge(raw).where(~F.coalesce(REMOVED, F.lit(False))).select(*self.columns)
 
-    def _merge(self, raw: DataFrame, with_removed: bool = False) -> DataFrame:
-        """Apply partition replacements, then keep the winning row per key, unless it was removed."""
+    def _replaced(self, raw: DataFrame) -> DataFrame:
+        """The newest replacement of every partition value that has one."""
+        return raw.where(F.col(MARKER).isNotNull()).groupBy(self.partition_by).agg(F.max(VERSION).alias(VERSION))
+
+    def _merge(self, raw: DataFrame) -> DataFrame:
+        """Apply partition replacements, then keep the winning row per key, with its version."""
         if self.partition_by:
-            # newest replacement per partition value: one row per value
-            cut = (raw.where(F.col(REPLACE))
-                      .groupBy(F.col(self.partition_by).alias("kv_part"))
-                      .agg(F.max(VERSION).alias("kv_cut")))
+            cut = self._replaced(raw).toDF("kv_part", "kv_cut")
             few = cut.limit(MOST_REPLACED + 1).collect()
             if few:
                 if len(few) <= MOST_REPLACED:
@@ -150,44 +163,47 @@ class KeyedTable:
                 raw = (raw.join(cut, F.col(self.partition_by).eqNullSafe(F.col("kv_part")), "left")
                           .where(F.col("kv_cut").isNull() | (F.col(VERSION) >= F.col("kv_cut")))
                           .drop("kv_part", "kv_cut"))
-        raw = raw.where(~F.col(MARKER))
         order = F.struct(*[F.col(c) for c in self.winner], F.col(VERSION))
-        merged = raw.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*self.columns, REMOVED), order).alias("kv_row")).select("kv_row.*")
-        if with_removed:
-            return merged
-        return merged.where(~F.coalesce(REMOVED, F.lit(False))).drop(REMOVED)
-
-    def compact(self, spark: SparkSession, new_path: str) -> "KeyedTable":
-        """Write the merged view as one version of a new table at ``new_path``."""
-        if new_path.rstrip("/") == self.path.rstrip("/"):
-            raise ValueError("compaction must write to a new folder")
-        target = KeyedTable(new_path, self.schema, self.keys, self.partition_by, self.winner)
-        target.write(self.read(spark))
-        return target
-
-    def compact_to_snapshot(self, spark: SparkSession, snapshot_path: str) -> "KeyedTable":
-        """Merge everything written so far into a snapshot; returns the table reading snapshot + newer.
-
-        The cut is the newest committed version.  A writer keeps appending to
-        ``path``; with one writer at a time (a streaming query), a batch in
-        flight always gets a newer version than the cut, so nothing is lost.
-        Keep the returned ``(snapshot, since)`` to read the table from now on.
+        return (raw.where(F.col(MARKER).isNull()).groupBy(*self.keys)
+                .agg(F.max_by(F.struct(*self.columns, REMOVED, VERSION), order).alias("kv_row")).select("kv_row.*"))
+
+    def compact(self, spark: SparkSession) -> int:
+        """Merge the finished versions into a snapshot; returns how many were merged.
+
+        Only partitions with new rows are merged again.  Writers may go on
+        meanwhile: a version that is not finished is left for the next time,
+        and since merged rows keep their versions, it then counts as if it had
+        been there before.  Version folders that are merged are never read
+        again, except by readers that started earlier, and may be deleted.
         """
-        if snapshot_path.rstrip("/") in (self.path.rstrip("/"), (self.snapshot or "").rstrip("/")):
-            raise ValueError("a snapshot must go to a new folder")
-        cut = self._raw(spark).agg(F.max(VERSION)).first()[0]
-        if cut is None:
-            return self
-        upto = KeyedTable(self.path, self.schema, self.keys, self.partition_by, self.winner,
-                          self.snapshot, self.since)
-        raw = upto._raw(spark).where(F.col(VERSION) <= F.lit(cut))
-        snap = KeyedTable(snapshot_path, self.schema, self.keys, self.partition_by, self.winner)
-        # written as of the cut, so rows written after the cut still win; removals stay,
-        # as an older row may still arrive in a table with ``winner`` columns
-        snap.write(upto._merge(raw, with_removed=True), version=cut)
-        return KeyedTable(self.path, self.schema, self.keys, self.partition_by, self.winner,
-                          snapshot_path, cut)
+        snapshot, versions, merged = self._folders(spark)
+        finished = [v for v in versions if "_SUCCESS" in folder_names(spark, f"{self.path}/{v}")]
+        if not finished:
+            return 0
+        fresh = self._open(spark, finished)
+        raw = self._open(spark, snapshot).unionByName(fresh)
+        order, kept = list(self.keys), []
+        if self.partition_by:
+            part = F.col(self.partition_by)
+            touched = [r[0] for r in fresh.select(part).distinct().collect()]
+            raw = raw.where(part.isin([p for p in touched if p is not None]) | (part.isNull() & F.lit(None in touched)))
+            order = [self.partition_by, *order]
+        # removals and replacements stay, as older rows may still arrive
+        rows = self._merge(raw).withColumn(MARKER, F.lit(None).cast("boolean"))
+        if self.partition_by:
+            rows = rows.unionByName(self._markers(self._replaced(raw)))
+        # sorted by key, so that a lookup of some keys reads few pages
+        target = f"{SNAPSHOT}={_next_version()}"
+        self._save(rows.repartitionByRange(*order).sortWithinPartitions(*order), target)
+        made = [target]
+        if self.partition_by:
+            made = [f"{target}/{n}" for n in folder_names(spark, f"{self.path}/{target}") if n.startswith(f"{self.partition_by}=")]
+            again = {m.split("/")[1] for m in made}
+            kept = [s for s in snapshot if s.split("/")[1] not in again]
+        listed = [(f,) for f in kept + made + merged + finished]
+        (spark.createDataFrame(listed, "folder string").coalesce(1)
+         .write.parquet(f"{self.path}/{target.replace(SNAPSHOT, STATE)}"))
+        return len(finished)
 
 
 def scan_day(spark: SparkSession, table: KeyedTable, day: str) -> DataFrame:

@@ -50,7 +50,8 @@ def main(argv: list[str] | None = None) -> None:
     args = p.parse_args(argv)
 
     spark = build_session(f"shoppulse-{args.job}")
-    spark.streams.addListener(ProgressPrinter())
+    printer = ProgressPrinter()
+    spark.streams.addListener(printer)
     out, cp, trig = args.output, args.checkpoint, args.trigger
     counts = None
     if args.job == "daily-active-devices":
@@ -86,6 +87,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         q = jobs.run_route_change_feed(_source(spark, args, "change_entry", args.input), out, cp, trig,
                                        bootstrap_servers=args.kafka)
+    if counts is not None:
+        printer.counts[str(q.id)] = counts
     if trig != AVAILABLE_NOW:
         # some jobs run several queries; one that fails ends the job, to be restarted whole
         spark.streams.awaitAnyTermination()

@@ -28,14 +28,16 @@ from ..operators.sales import (DEFAULT_TOLERANCE_S, enrich_users, latest_users,
 from ..schemas import INPUTS, LAUNCH_FIELDS, MONEY_SUM, SALE_DETAIL_FIELDS
 from ..sources.keyed import REMOVED, KeyedTable
 from ..sources.topics import decode_topic, read_topic_folder_stream, start_topic_folder
-from .runner import DEFAULT_TRIGGER, BatchCounts, run, with_trigger
+from .runner import DEFAULT_TRIGGER, BatchCounts, counts_after_restart, run, with_trigger
 from .tables import (alert_index, device_day_table, hourly_device_table, hourly_order_table,
-                     mirror_table, order_day_table, order_fact_table, sale_index, user_bucket, user_table)
+                     mirror_table, order_day_table, order_fact_table, sale_index, user_place, user_table)
 
 # Logs arrive up to a day late; a device's day stays open a little longer.
 LOG_LATENESS = "26 hours"
 # Change-feed rows: repeats and join partners arrive within minutes.
 FEED_LATENESS = "10 minutes"
+# Buyers of a micro-batch up to which their users are looked up by id; more are joined to all users.
+MOST_LOOKED_UP = 1_000
 # Rows per file written by a micro-batch upsert.
 ROWS_PER_FILE = 1_000_000
 
@@ -94,7 +96,7 @@ def run_daily_active_devices(launches: DataFrame, table_path: str, checkpoint: s
                              trigger: str = DEFAULT_TRIGGER, lateness: str = LOG_LATENESS):
     """Keep the daily active-device table current; returns ``(query, counts)``."""
     table = device_day_table(table_path)
-    counts = BatchCounts()
+    counts = counts_after_restart(launches.sparkSession, checkpoint)
     q = _start(first_launch_stream(launches, lateness), _upsert_sink(table, counts), checkpoint,
                trigger, "update", "daily_active_devices")
     return run(q, trigger), counts
@@ -218,7 +220,7 @@ def run_user_dimension(users: DataFrame, table_path: str, checkpoint: str,
     table = user_table(table_path)
     counts = BatchCounts()
     def prepare(batch: DataFrame) -> DataFrame:
-        return latest_users(batch).withColumn("id_bucket", user_bucket("id"))
+        return latest_users(batch).withColumns(user_place("id"))
 
     q = _start(users, _upsert_sink(table, counts, prepare), checkpoint, trigger, "append",
                "user_dimension")
@@ -261,9 +263,12 @@ def run_sale_details(orders: DataFrame, lines: DataFrame, users_path: str, index
                 "sku_name", "dt"]
         matched = (batch.groupBy("order_detail_id").agg(F.max_by(F.struct(*keep), newest).alias("p"))
                    .select("order_detail_id", "p.*"))
-        # only the buckets of this batch's buyers are read (at most USER_BUCKETS values)
-        buckets = [r[0] for r in matched.select(user_bucket("user_id")).distinct().collect()]
-        current = users.read(batch.sparkSession, where=F.col("id_bucket").isin(buckets), must_exist=True)
+        # a batch with few buyers reads only their buckets, and there only the pages that may hold them
+        buyers = (matched.select(*user_place("user_id").values()).distinct().limit(MOST_LOOKED_UP + 1).collect())
+        few = len(buyers) <= MOST_LOOKED_UP
+        current = users.read(batch.sparkSession, must_exist=True,
+                             where=F.col("id_bucket").isin(list({b for _, b in buyers})) if few else None,
+                             keys_where=F.col("id_hash").isin([h for h, _ in buyers]) if few else None)
         return enrich_users(matched, current).select(*SALE_DETAIL_FIELDS)
 
     q = _start(sale_match_stream(orders, lines, tolerance_s, lateness),
@@ -271,9 +276,10 @@ def run_sale_details(orders: DataFrame, lines: DataFrame, users_path: str, index
     return run(q, trigger), counts
 
 
-def backfill_sale_index(index_path: str, sales: DataFrame) -> list[str]:
-    """Replace the sale index partitions (order days) that ``sales`` covers; returns them."""
-    days = [r[0] for r in sales.select("dt").distinct().collect()]
+def backfill_sale_index(index_path: str, sales: DataFrame, days: list[str] | None = None) -> list[str]:
+    """Replace the sale index partitions (order days) ``days``, or those that ``sales`` covers; returns them."""
+    if days is None:
+        days = [r[0] for r in sales.select("dt").distinct().collect()]
     sale_index(index_path).write(sales.select(*SALE_DETAIL_FIELDS), replace_partitions=days)
     return days
 

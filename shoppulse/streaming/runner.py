@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
+import sys
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
+from ..sources.keyed import folder_names
+
 # Micro-batch interval of the live jobs.
 DEFAULT_TRIGGER = "5 seconds"
 # Bounded runs process what is there and stop.
@@ -20,16 +24,31 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
+# Micro-batches whose counts are remembered.
+KEPT_BATCHES = 1_000
+
+
 @dataclass
 class BatchCounts:
-    """Rows written per micro-batch by a ``foreachBatch`` sink (kept on the Spark driver)."""
+    """Rows written, failed and held in state per micro-batch (kept on the Spark driver)."""
 
     written: dict[int, int] = field(default_factory=dict)
     failed: dict[int, int] = field(default_factory=dict)
+    state: dict[int, int] = field(default_factory=dict)
 
     def record(self, batch_id: int, written: int, failed: int = 0) -> None:
         self.written[batch_id] = written
         self.failed[batch_id] = failed
+        for counts in (self.written, self.failed, self.state):
+            counts.pop(batch_id - KEPT_BATCHES, None)
+
+
+def counts_after_restart(spark: SparkSession, checkpoint: str) -> BatchCounts:
+    """Counts for a query with one aggregation, which know the rows that its checkpoint holds in state."""
+    finished = [int(n) for n in folder_names(spark, f"{checkpoint}/commits") if n.isdigit()]
+    if not finished:
+        return BatchCounts()
+    return BatchCounts(state={max(finished): spark.read.format("statestore").load(checkpoint).count()})
 
 
 REPORT_SCHEMA = T.StructType([
@@ -44,27 +63,29 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def progress_report(spark: SparkSession, query: StreamingQuery,
-                    counts: BatchCounts | None = None) -> DataFrame:
-    """Per micro-batch: input rows, rows written and failed, state size and growth, late drops.
+def batch_report(progress, counts: BatchCounts) -> dict:
+    """One micro-batch as in ``REPORT_SCHEMA``.
 
-    ``state_rows_added`` is the growth of the first stateful operator (new
-    keys, e.g. new device-days) plus rows it evicted in that batch.
+    ``state_rows_added`` is the growth of the first stateful operator plus the
+    rows it evicted: its new keys, such as new device-days.  It is NULL if the
+    state before the batch is not known.
     """
-    rows, prev_total = [], 0
-    for p in query.recentProgress:
-        ops = p.stateOperators
-        total = ops[0].numRowsTotal if ops else None
-        removed = getattr(ops[0], "numRowsRemoved", 0) if ops else 0
-        dropped = sum(getattr(o, "numRowsDroppedByWatermark", 0) for o in ops) if ops else 0
-        added = (total - prev_total + (removed or 0)) if total is not None else None
-        prev_total = total if total is not None else prev_total
-        bid = p.batchId
-        rows.append((bid, p.numInputRows,
-                     (counts.written.get(bid) if counts else None),
-                     (counts.failed.get(bid) if counts else None),
-                     total, added, dropped, (p.eventTime or {}).get("watermark")))
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    batch, ops = progress.batchId, progress.stateOperators
+    added = None
+    if ops:
+        before = counts.state.get(batch - 1, None if batch else 0)
+        counts.state[batch] = ops[0].numRowsTotal
+        added = None if before is None else ops[0].numRowsTotal - before + ops[0].numRowsRemoved
+    return {"batch_id": batch, "input_rows": progress.numInputRows, "written_rows": counts.written.get(batch),
+            "failed_rows": counts.failed.get(batch), "state_rows": ops[0].numRowsTotal if ops else None,
+            "state_rows_added": added, "dropped_by_watermark": sum(o.numRowsDroppedByWatermark for o in ops),
+            "watermark": (progress.eventTime or {}).get("watermark")}
+
+
+def progress_report(spark: SparkSession, query: StreamingQuery, counts: BatchCounts | None = None) -> DataFrame:
+    """The query's recent micro-batches, one row each."""
+    counts = counts or BatchCounts()
+    return spark.createDataFrame([batch_report(p, counts) for p in query.recentProgress], REPORT_SCHEMA)
 
 
 def run(query: StreamingQuery, trigger: str, timeout_s: float | None = None) -> StreamingQuery:
@@ -77,16 +98,14 @@ def run(query: StreamingQuery, trigger: str, timeout_s: float | None = None) ->
 
 
 class ProgressPrinter(StreamingQueryListener):
-    """Prints one JSON line per micro-batch: input rows, state size and growth, late drops.
+    """Prints one JSON line per micro-batch (see :func:`batch_report`).
 
-    Rows written by a ``foreachBatch`` sink are in its :class:`BatchCounts`.
+    ``counts`` holds the :class:`BatchCounts` of queries by their id.
     """
 
     def __init__(self, out=None):
-        import sys
-
         self.out = out or sys.stdout
-        self.totals: dict[str, int] = {}
+        self.counts: dict[str, BatchCounts] = {}
 
     def onQueryStarted(self, event):
         pass
@@ -98,19 +117,6 @@ class ProgressPrinter(StreamingQueryListener):
         pass
 
     def onQueryProgress(self, event):
-        import json
-
         p = event.progress
-        ops = p.stateOperators
-        total = ops[0].numRowsTotal if ops else None
-        prev = self.totals.get(str(p.id), 0)
-        removed = getattr(ops[0], "numRowsRemoved", 0) if ops else 0
-        if total is not None:
-            self.totals[str(p.id)] = total
-        print(json.dumps({
-            "query": p.name, "batch_id": p.batchId, "input_rows": p.numInputRows,
-            "state_rows": total,
-            "state_rows_added": None if total is None else total - prev + (removed or 0),
-            "dropped_by_watermark": sum(getattr(o, "numRowsDroppedByWatermark", 0) for o in ops),
-            "watermark": (p.eventTime or {}).get("watermark"),
-        }), file=self.out, flush=True)
+        counts = self.counts.setdefault(str(p.id), BatchCounts())
+        print(json.dumps({"query": p.name, **batch_report(p, counts)}), file=self.out, flush=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
+from pyspark.sql import Column, functions as F, types as T
 
 from ..operators.orders import ORDER_FACT_FIELDS
 from ..schemas import (LAUNCH_LOG, MONEY, MONEY_SUM, SALE_DETAIL_FIELDS, USER_INFO, L, S)
@@ -50,21 +50,20 @@ def order_fact_table(path: str) -> KeyedTable:
     return KeyedTable(path, ORDER_FACT, ("id",), "create_date")
 
 
-# The user table is partitioned by a hash bucket of the id, so a lookup for
-# a micro-batch's buyers reads only their buckets.
-USER_BUCKETS = 64
-USER_TABLE = _fields(USER_INFO, [("id_bucket", T.IntegerType())])
+# The user table is ordered by a hash of the id and partitioned by the hash's
+# first six bits, so each id falls into one bucket and there into one page.
+USER_TABLE = _fields(USER_INFO, [("id_hash", L), ("id_bucket", T.IntegerType())])
 
 
-def user_bucket(id_col):
-    from pyspark.sql import functions as F
-
-    return F.pmod(F.xxhash64(id_col), F.lit(USER_BUCKETS)).cast("int")
+def user_place(id_col: str) -> dict[str, Column]:
+    """The hash and bucket of a user id."""
+    place = F.xxhash64(id_col)
+    return {"id_hash": place, "id_bucket": F.shiftright(place, 58).cast("int")}
 
 
 def user_table(path: str) -> KeyedTable:
     """Current user versions by id; the largest ``seq`` wins whatever the arrival order."""
-    return KeyedTable(path, USER_TABLE, ("id",), "id_bucket", ("seq",))
+    return KeyedTable(path, USER_TABLE, ("id_hash", "id"), "id_bucket", ("seq",))
 
 
 def sale_index(path: str) -> KeyedTable:

@@ -1,7 +1,9 @@
+import re
 import tempfile
 
-from pyspark.sql import types as T
+from pyspark.sql import functions as F, types as T
 
+from shoppulse.sources import keyed
 from shoppulse.sources.keyed import KeyedTable, scan_day
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
@@ -12,8 +14,12 @@ def _table(winner=()):
     return KeyedTable(tempfile.mkdtemp(prefix="keyed-", dir="/tmp") + "/t", SCHEMA, ("k",), "day", winner)
 
 
+def _sorted(rows):
+    return sorted(rows, key=lambda r: r[0])
+
+
 def _rows(table, spark):
-    return sorted(tuple(r) for r in table.read(spark).collect())
+    return _sorted(tuple(r) for r in table.read(spark).collect())
 
 
 def test_latest_write_wins_and_replay_changes_nothing(spark):
@@ -44,29 +50,67 @@ def test_replace_partitions_drops_older_rows(spark):
     assert _rows(t, spark) == [("a", 4, "d1"), ("b", 2, "d2"), ("x", 7, "d1")]
 
 
-def test_compaction_writes_a_new_table(spark):
-    import pytest
+def _paths(table, spark):
+    """Version folders that a read of the table opens."""
+    return {re.search(r"kv_version=\d+", f).group() for f in table.read(spark).inputFiles() if "kv_version=" in f}
+
 
+def test_compaction_keeps_the_rows_and_leaves_merged_folders_unread(spark):
     t = _table()
-    t.write(spark.createDataFrame([("a", 1, "d1")], SCHEMA))
-    t.write(spark.createDataFrame([("a", 2, "d1")], SCHEMA))
-    c = t.compact(spark, t.path + "-compact")
-    assert _rows(c, spark) == _rows(t, spark) == [("a", 2, "d1")]
-    with pytest.raises(ValueError):
-        t.compact(spark, t.path)
+    assert t.compact(spark) == 0
+    t.write(spark.createDataFrame([("a", 1, "d1"), ("b", 2, "d2"), ("n", 0, None)], SCHEMA))
+    t.write(spark.createDataFrame([("a", 3, "d1")], SCHEMA))
+    expected = _sorted([("a", 3, "d1"), ("b", 2, "d2"), ("n", 0, None)])
+    assert len(_paths(t, spark)) == 2 and _rows(t, spark) == expected
+    assert t.compact(spark) == 2 and t.compact(spark) == 0
+    assert _paths(t, spark) == set() and _rows(t, spark) == expected
+    # writers go on; the next compaction merges only the partitions they wrote to
+    t.write(spark.createDataFrame([("b", 9, "d2"), ("c, d", 1, "d2")], SCHEMA))
+    expected = _sorted([("a", 3, "d1"), ("b", 9, "d2"), ("c, d", 1, "d2"), ("n", 0, None)])
+    assert len(_paths(t, spark)) == 1 and _rows(t, spark) == expected
+    assert t.compact(spark) == 1 and _rows(t, spark) == expected
+    assert len({re.search(r"kv_snapshot=\d+", f).group() for f in t.read(spark).inputFiles()}) == 2
+    t.write(spark.createDataFrame([("z", 0, "d2")], SCHEMA), replace_partitions=["d2"])
+    expected = _sorted([("a", 3, "d1"), ("n", 0, None), ("z", 0, "d2")])
+    assert _rows(t, spark) == expected
+    assert t.compact(spark) == 1 and _rows(t, spark) == expected
 
 
-def test_snapshot_then_newer_versions(spark):
+def test_writes_that_finish_after_a_compaction_count_from_their_start(spark, monkeypatch):
+    t = _table()
+    t.write(spark.createDataFrame([("a", 1, "d1"), ("b", 1, "d1"), ("e", 1, "d2")], SCHEMA))
+    write, repair = keyed._next_version(), keyed._next_version()
+    t.write(spark.createDataFrame([("b", 2, "d1")], SCHEMA))
+    t.compact(spark)
+    with monkeypatch.context() as m:
+        m.setattr(keyed, "_next_version", lambda: repair)
+        t.write(spark.createDataFrame([("c", 5, "d1")], SCHEMA), replace_partitions=["d1"])
+    expected = [("b", 2, "d1"), ("c", 5, "d1"), ("e", 1, "d2")]
+    assert _rows(t, spark) == expected
+    t.compact(spark)
+    with monkeypatch.context() as m:
+        m.setattr(keyed, "_next_version", lambda: write)
+        t.write(spark.createDataFrame([("a", 7, "d1"), ("e", 7, "d2")], SCHEMA))
+    expected = [("b", 2, "d1"), ("c", 5, "d1"), ("e", 7, "d2")]
+    assert _rows(t, spark) == expected
+    t.compact(spark)
+    assert _rows(t, spark) == expected
+
+
+def test_a_read_of_some_keys_keeps_replacements(spark):
     t = _table()
     t.write(spark.createDataFrame([("a", 1, "d1"), ("b", 2, "d2")], SCHEMA))
-    t.write(spark.createDataFrame([("a", 3, "d1")], SCHEMA))
-    snap = t.compact_to_snapshot(spark, t.path + "-snap")
-    assert snap.since is not None and _rows(snap, spark) == [("a", 3, "d1"), ("b", 2, "d2")]
-    # the writer goes on appending to the live folder; the snapshot reader sees it
-    t.write(spark.createDataFrame([("b", 9, "d2"), ("c", 1, "d1")], SCHEMA))
-    assert _rows(snap, spark) == _rows(t, spark) == [("a", 3, "d1"), ("b", 9, "d2"), ("c", 1, "d1")]
-    t.write(spark.createDataFrame([("z", 0, "d2")], SCHEMA), replace_partitions=["d2"])
-    assert _rows(snap, spark) == _rows(t, spark) == [("a", 3, "d1"), ("c", 1, "d1"), ("z", 0, "d2")]
-    # only folders newer than the cut are read from the live table
-    plan = snap._raw(spark)._jdf.queryExecution().executedPlan().toString()
-    assert "kv_version" in plan and "PartitionFilters" in plan
+    t.write(spark.createDataFrame([("c", 3, "d1")], SCHEMA), replace_partitions=["d1"])
+    for _ in range(2):
+        found = t.read(spark, keys_where=F.col("k").isin("a", "b")).collect()
+        assert [tuple(r) for r in found] == [("b", 2, "d2")]
+        t.compact(spark)
+
+
+def test_a_table_without_partitions_compacts(spark):
+    t = _table()
+    t.partition_by = None
+    for v in (1, 2):
+        t.write(spark.createDataFrame([("a", v, "d1"), (f"k{v}", v, None)], SCHEMA))
+        t.compact(spark)
+    assert _paths(t, spark) == set() and _rows(t, spark) == [("a", 2, "d1"), ("k1", 1, None), ("k2", 2, None)]

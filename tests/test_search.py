@@ -1,4 +1,7 @@
+from pyspark.sql import functions as F
+
 from shoppulse.operators import search
+from shoppulse.plans import jobs as job_plans
 from shoppulse.plans import sales as sale_plans
 
 SCHEMA = ("order_detail_id string, order_id string, order_status string, create_time string, "
@@ -48,6 +51,29 @@ def test_search_result_shape(spark, small_dir):
     assert [x.name for x in r.rateList][-3:] == ["20岁以下", "20-30岁", "30岁以上"]
 
 
+def test_search_totals_shares_and_pages_of_known_sales(spark):
+    ages, genders = [19, 25, 25, 40, None, 31], ["M", "F", "F", "F", None, "M"]
+    hits = _hits(spark, ages, genders)
+    others = hits.withColumns({"order_detail_id": F.concat(F.lit("x"), "order_detail_id"), "sku_name": F.lit("青禾 电饭煲")})
+    other_day = hits.withColumns({"order_detail_id": F.concat(F.lit("y"), "order_detail_id"), "dt": F.lit("2024-06-02")})
+    sales = hits.union(others).union(other_day)
+    r = search.search_sales(sales, "2024-06-01", "手机", page=2, size=4).first()
+    assert r.total == 6 and [x.order_detail_id for x in r.saleList] == ["l4", "l5"]
+    assert [tuple(x) for x in r.rateList] == [("女", 50.0), ("男", 33.3), ("20岁以下", 16.7), ("20-30岁", 33.3), ("30岁以上", 33.3)]
+
+
+def test_the_stored_index_gives_the_same_search_result(spark, small_dir):
+    args = (spark, small_dir, "2024-06-05", "red", 1, 5)
+    assert job_plans.search_sale_index(*args).collect() == sale_plans.search_sales(*args).collect()
+
+
+def test_a_keyword_is_tested_on_the_newest_version_of_a_line(spark, odd_dir):
+    for keyword in ("red", "手机", "none of these"):
+        found = sale_plans.sale_detail_table(spark, odd_dir, keyword=keyword)
+        expected = search.keyword_matches(sale_plans.sale_detail_table(spark, odd_dir), None, keyword)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.select(*found.columns).collect()))
+
+
 def test_relevance_matches_brute_force(spark, small_dir):
     import math
     import re

@@ -68,6 +68,11 @@ def test_device_days_late_rows_and_restart(spark):
     spark.createDataFrame([launch(5, "mid_3", H9 + 86_400_000)], LAUNCH_LOG).coalesce(1).write.mode("append").parquet(src)
     jobs.run_daily_active_devices(_stream(spark, src, LAUNCH_LOG), out + "/t", out + "/cp", AVAILABLE_NOW)
     assert len(table.read(spark).collect()) == 3
+    # another restart reports only the new device, and the state held before it
+    spark.createDataFrame([launch(6, "mid_4", H9 + 86_400_000)], LAUNCH_LOG).coalesce(1).write.mode("append").parquet(src)
+    q, counts = jobs.run_daily_active_devices(_stream(spark, src, LAUNCH_LOG), out + "/t", out + "/cp", AVAILABLE_NOW)
+    report = progress_report(spark, q, counts).where("input_rows > 0").collect()
+    assert [(r.input_rows, r.written_rows, r.state_rows, r.state_rows_added) for r in report] == [(1, 1, 4, 1)]
 
 
 def test_device_days_equal_batch(spark, small_dir):
@@ -140,7 +145,7 @@ def test_a_late_click_cancels_an_alert_after_a_rebuild(spark):
 
 
 def test_a_missing_user_table_is_an_error(spark):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(Exception, match="no table at"):
         user_table(_folder() + "/none").read(spark, must_exist=True)
 
 
@@ -234,8 +239,12 @@ def test_the_mirror_follows_changes_in_feed_order(spark):
     assert held == {(6, 0): ("cart_info", None, {"n": "7"}), (8, 0): (None, "a", {"id": "a"}),
                     (10, 0): ("cart_info", "b", {"id": "b"}), (11, 1): ("cart_info", "c", {"id": "c", "n": "9"})}
     # a snapshot remembers removals, so an older change cannot bring a row back
-    snapshot = mirror_table(out + "/t").compact_to_snapshot(spark, out + "/s")
-    assert snapshot.read(spark).count() == 4
+    table = mirror_table(out + "/t")
+    table.compact(spark)
+    older = [("cart_info", "a", 4), ("cart_info", "new", 4)]
+    table.write(spark.createDataFrame([(seq, 0, "shop", name, key, {}, None, f"shop.{name}") for name, key, seq in older],
+                                      table.schema))
+    assert {r.id for r in table.read(spark).where("table_name = 'cart_info'").collect()} == {None, "b", "c", "new"}
 
 
 def test_collector_restart_does_not_rearchive(spark, small_dir):
