@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ..session import work_dir
+from ..session import new_run_dir, work_dir
 from .components import connected_components
 from .runs import CELL_ROWS, into_cells, matches, spanning_edges, whole_runs
 
@@ -160,9 +160,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     whole group has none.  Repeated rows and ids are kept.  Copies are
     compared once for all of them.
     """
-    work_dir(docs.sparkSession)
-    marked = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(doc_id).alias("id"),
-                         fingerprint_column(text, shingle_words).alias("fingerprint")).checkpoint()
+    return _groups(docs.withColumn("row_id", F.monotonically_increasing_id()), doc_id, text, shingle_words, max_distance)
+
+
+def _groups(numbered: DataFrame, doc_id: str, text: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """Groups of documents that have a ``row_id``."""
+    work_dir(numbered.sparkSession)
+    marked = numbered.select("row_id", F.col(doc_id).alias("id"),
+                             fingerprint_column(text, shingle_words).alias("fingerprint")).checkpoint()
     single = marked.groupBy("fingerprint").agg(F.min("id").alias("least")).checkpoint()
     links = fingerprint_links(single.select("fingerprint"), max_distance)
     linked = (connected_components(links).withColumnsRenamed({"node": "fingerprint", "component": "group"})
@@ -178,10 +183,14 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                          max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the first with the smallest id.
 
-    ``docs`` must give the same rows whenever it is read, as a stored table does.
+    The documents are stored once with their row numbers.  Numbers given in
+    two scans can differ, as files are split by the cores at hand.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, shingle_words, max_distance)
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*docs.columns).alias("doc")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = _groups(rows, f"doc.{doc_id}", f"doc.{text}", shingle_words, max_distance)
     first = F.min(F.struct(F.col("id").isNull(), "id", "row_id"))
     kept = groups.groupBy("group").agg(first.alias("first")).select("first.row_id")
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*docs.columns).alias("doc"))
     return rows.join(kept.hint("shuffle_hash"), "row_id", "left_semi").select("doc.*")

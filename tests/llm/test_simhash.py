@@ -89,3 +89,15 @@ def test_one_document_of_each_group_stays(spark, tmp_path):
     no_ids = docs.withColumn("doc_id", F.lit(None).cast("long"))
     assert drop_near_duplicates(no_ids).count() == 3
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_the_same_documents_stay_when_files_are_split_anew(spark, tmp_path):
+    texts = [" ".join(f"word{k // 2}x{j}" for j in range(30)) for k in range(80)]
+    documents(spark, texts).repartition(8).write.parquet(str(tmp_path / "docs"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 80, 2))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
