@@ -12,14 +12,24 @@ from pyspark.sql import Column, functions as F
 # Elements whose content is not text of the page.
 RAW = "script|style|noscript|template|iframe|svg|textarea|title"
 # Elements that never hold the main text.
-ASIDE = frozenset("nav header footer aside form menu dialog select button figure".split())
-# A class or id with one of these words marks an element beside the main text.
+ASIDE = frozenset("nav footer aside menu dialog select button".split())
+# Elements that stand beside the main text, but on some pages around it.
+AROUND = frozenset(["header", "form"])
+# A class or id with one of these words hints at an element beside the main text.
 ASIDE_WORDS = frozenset("""
 ad ads adv advert adverts advertisement sponsor sponsored promo promotion banner cookie cookies consent notice
 alert popup modal newsletter subscribe signup nav navbar navigation menu breadcrumb breadcrumbs header masthead
 footer sidebar aside widget related recommended share sharing social comment comments reply replies respond disqus
 login search pagination pager copyright legal
 """.split())
+COMMENT_WORDS = frozenset("comment comments reply replies respond disqus".split())
+# A class with one of these words tells what an element has or is about, not what it is.
+ABOUT_WORDS = frozenset("has with no without category tag topic".split())
+# A heading is never beside the text by its class, and an id of these is a place to link to.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ANCHORS = HEADINGS | {"section", "p"}
+# Share of the page's text from which a hinted element is not beside the text.  Comments can be longer than their article.
+MOST, MOST_COMMENTS = 0.5, 0.9
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu".split())
 # Elements that a page says are its main text.
 MAIN = frozenset(["article", "main"])
@@ -36,32 +46,60 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"o
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(" + RAW + r")\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*+)>|<[!?][^>]*+>", re.I | re.S)
-HINT = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 
 class Node:
     """An element with the counts of its whole subtree."""
 
-    __slots__ = ("tag", "parent", "children", "aside", "chars", "link_chars", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "aside", "hint", "chars", "link_chars", "tags", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, aside: bool):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Node | None, aside: bool, hint: float = 0.0):
+        self.tag, self.parent, self.aside, self.hint = tag, parent, aside, hint
         self.children: list[Node | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE:
-        return True
-    if tag in ("body", "html") or not attributes:
-        return False
-    for name, *values in HINT.findall(attributes):
-        value = "".join(values).lower()
-        if (name.lower() == "hidden" or name.lower() == "role" and value in ASIDE_ROLES
-                or name.lower() in ("class", "id") and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value))):
-            return True
-    return False
+def _hint(tag: str, attributes: str) -> float:
+    """The share of the page's text up to which an element counts as beside it; 0 without a hint."""
+    found = MOST if tag in AROUND else 0.0
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values).lower()
+        if name == "hidden" or name == "role" and value in ASIDE_ROLES:
+            found = max(found, MOST)
+        elif name == "class" and tag not in HEADINGS or name == "id" and tag not in ANCHORS:
+            for words in (set(re.split(r"[^a-z]+", part)) for part in value.split()):
+                if words & ASIDE_WORDS and not words & ABOUT_WORDS:
+                    found = max(found, MOST_COMMENTS if words & COMMENT_WORDS else MOST)
+    return found
+
+
+def _follow_hints(root: Node) -> None:
+    """Set hinted elements aside, but none that holds the article or most of the page's text."""
+    nodes, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        nodes.append(node)
+        stack += [c for c in node.children if isinstance(c, Node) and not c.aside]
+    if not any(n.hint for n in nodes):
+        return
+    # characters outside links, in all and without what is hinted at
+    held, free = dict.fromkeys(nodes, 0), dict.fromkeys(nodes, 0)
+    for node in reversed(nodes):
+        own = sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        held[node], free[node] = (0, 0) if node.tag == "a" else (held[node] + own, 0 if node.hint else free[node] + own)
+        if node.parent:
+            held[node.parent] += held[node]
+            free[node.parent] += free[node]
+    article = max((n for n in nodes if n.tag in MAIN), key=held.get, default=None)
+    if article and held[article] > free[root]:
+        while article:
+            article.hint, article = 0.0, article.parent
+    for node in nodes:
+        # one line of text is no wrapper, unless the page has nothing else
+        wraps = not free[root] or any(isinstance(c, Node) and c.tag not in INLINE for c in node.children)
+        node.aside = node.hint > 0 and not (wraps and held[node] > node.hint * held[root])
 
 
 def parse(html: str) -> Node:
@@ -89,12 +127,13 @@ def parse(html: str) -> Node:
                 above = above.parent
             if above.tag == "p" or tag in CLOSED_BY.get(above.tag, ()):
                 node = above.parent
-        new = Node(tag, node, node.aside or _is_aside(tag, mark[4]))
+        new = Node(tag, node, node.aside or tag in ASIDE, _hint(tag, mark[4]))
         node.children.append(new)
         if tag not in EMPTY and not mark[4].endswith("/"):
             node = new
     if at < len(html):
         node.children.append(unescape(html[at:]))
+    _follow_hints(root)
     return root
 
 

@@ -34,6 +34,25 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+STORY = "".join(f"<p>Part {k} of a story about lamps that is told at some length.</p>" for k in range(6))
+
+
+@pytest.mark.parametrize("start,end", [
+    ("<div style='overflow:hidden' aria-hidden=false data-id=related>", "</div>"), ("<div class='layout with-sidebar'>", "</div>"),
+    ("<article class='post category-legal'>", "</article>"), ("<div class=header-widget><article>", "</article></div>"),
+    ("<form id=login>", "</form>"), ("<div class=notice>", "</div>"), ("<article class=promo>", "</article>")])
+def test_what_holds_the_text_is_not_beside_it(start, end):
+    page = f"<nav><a href=/>Home</a></nav>{start}{STORY}<div class=sidebar>Sale</div>{end}<footer>c</footer>"
+    assert main_text(page) == main_text(STORY) and "Part 5" in main_text(page)
+
+
+def test_headings_sections_and_figures_of_an_article_stay():
+    page = ("<article><h2 id=related-work>Related work</h2><section id=legal><p>Laws.</p></section>"
+            "<figure><table><tr><td>1<td>2</table><figcaption>Sales</figcaption></figure>"
+            "<div class=comments><article><p>First of all comments!</p></article></div></article>")
+    assert main_text(page) == "Related work Laws. 1 2 Sales"
+
+
 def test_main_text_of_a_column(spark):
     pages = spark.createDataFrame([(1, None), (2, "<main><p>a</p></main>")], "page_id long, html string")
     assert [r[0] for r in pages.orderBy("page_id").select(main_text_column("html")).collect()] == ["", "a"]
