@@ -33,6 +33,8 @@ MOST, MOST_COMMENTS = 0.5, 0.9
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu".split())
 # Elements that a page says are its main text.
 MAIN = frozenset(["article", "main"])
+# If the core is such an element, others beside it count as so many times as dense: they may be short parts of one text.
+PART_WEIGHT = 8
 # Elements that are part of a line of text; all others start a block.
 INLINE = frozenset("""
 a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong
@@ -185,28 +187,45 @@ def main_text(html: str | None) -> str:
 
     An element's density is its characters for each tag, lowered by the share
     of text in links.  The element whose children have the largest sum of
-    densities is the core of the main text; if the page marks an article, it
-    is sought there and the whole article is taken.  Otherwise the smallest
-    density on the path from the body to the core is the threshold that
-    elements beside this path must reach to belong to the text.
+    densities is the core of the main text; an element that the page marks as
+    its article has its own density added to the largest sum inside it.  The
+    smallest density on the path from the body to the core is the threshold
+    that elements beside this path must reach to belong to the text.
     """
     root = parse(html or "")
-    nodes = _measure(root)
-    marked: set[int] = set()
-    for node in nodes:
-        if node.chars and (node.tag in MAIN or id(node.parent) in marked):
-            marked.add(id(node))
-    path = [max((n for n in nodes if not marked or id(n) in marked),
-                key=lambda n: n.total + n.density * (n.tag in MAIN))]
+    path = [_core(_measure(root))]
+    marked = path[0].tag in MAIN
     while path[-1].parent:
         path.append(path[-1].parent)
-    for tag in ("article", "main"):
-        for node in reversed(path):
-            if node.tag == tag:
-                return _text(node)
-    threshold = min(n.density for n in path)
-    beside = [c for n in path[1:] for c in n.children if isinstance(c, Node) and c not in path]
-    return _text(root, frozenset(id(c) for c in beside if c.density < threshold))
+    threshold, on_path = min(n.density for n in path), set(path)
+    beside = [c for n in path[1:] for c in n.children if isinstance(c, Node) and c not in on_path]
+    return _text(root, frozenset(id(c) for c in beside
+                                 if c.density * (PART_WEIGHT if marked and _holds_part(c) else 1) < threshold))
+
+
+def _core(nodes: list[Node]) -> Node:
+    """The element with the largest sum of densities; ``nodes`` has parents first."""
+    largest, parted, sums = {n: n.total for n in nodes}, set(), {}
+    for node in reversed(nodes):
+        # a main element with articles inside is weighed like any other
+        weighed = node.tag == "article" or node.tag == "main" and node not in parted
+        sums[node] = (largest[node] + node.density if weighed else node.total, weighed and node.chars > 0)
+        if node.parent:
+            largest[node.parent] = max(largest[node.parent], largest[node])
+            if node.tag == "article" and node.chars or node in parted:
+                parted.add(node.parent)
+    return max(nodes, key=sums.get)
+
+
+def _holds_part(node: Node) -> bool:
+    """Whether the element is or holds one that the page marks as its text."""
+    stack = [node]
+    while stack:
+        item = stack.pop()
+        if item.tag in MAIN:
+            return True
+        stack += [c for c in item.children if isinstance(c, Node) and not c.aside]
+    return False
 
 
 def main_text_column(html: str) -> Column:

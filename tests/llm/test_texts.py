@@ -53,6 +53,21 @@ def test_headings_sections_and_figures_of_an_article_stay():
     assert main_text(page) == "Related work Laws. 1 2 Sales"
 
 
+def test_a_teaser_in_an_article_does_not_replace_the_story():
+    teaser = "<article><h3><a href=/2>Another story</a></h3><p>Read it.</p></article>"
+    for page in (f"<div>{STORY}</div>{teaser}", f"<main><div>{STORY}</div>{teaser}{teaser}</main>",
+                 f"<div class='layout with-sidebar'>{STORY}</div>{teaser}"):
+        assert main_text(page) == main_text(STORY)
+
+
+def test_all_parts_of_a_text_in_several_articles_stay():
+    parts = [f"<article>{STORY}</article>", "<article><h2>Two</h2><p>The second part is a short one.</p></article>", f"<article>{STORY}{STORY}</article>"]
+    more = "<div><a href=/1>More</a> <a href=/2>News</a></div>"
+    whole = " ".join(map(main_text, parts))
+    assert main_text("".join(parts) + more) == main_text(f"<main>{''.join(parts)}</main>{more}") == whole
+    assert main_text("".join(f"<div>{p}</div>" for p in parts) + more) == whole
+
+
 def test_main_text_of_a_column(spark):
     pages = spark.createDataFrame([(1, None), (2, "<main><p>a</p></main>")], "page_id long, html string")
     assert [r[0] for r in pages.orderBy("page_id").select(main_text_column("html")).collect()] == ["", "a"]
