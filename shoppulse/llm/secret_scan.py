@@ -1,7 +1,10 @@
-"""Secrets in texts: known forms, and strings that pass a battery of randomness tests."""
+"""Secrets in texts: known forms, and strings that pass randomness tests and are not written text."""
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..session import work_dir
@@ -23,8 +26,20 @@ ENCODINGS = [
     ("^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"),
 ]
-# Share of random strings, for each range of lengths, that may be taken for written ones.
+# Share of written strings, for each range of lengths, among those called secrets.
 FALSE_DISCOVERY_RATE = 0.05
+# Strings that random bytes match or exceed in unevenness with less than this chance are not random.
+UNEVEN = 1e-4
+# Letters at the start of each text from which letter pairs are counted.
+COUNTED_CHARS = 1000
+# Words that are counted beside those of the texts, which may be few.
+COMMON_WORDS = """
+the of and to in for is on that with are this from be or by not have all can will one new has more page time their other use
+data user name file system service server client application version release update config configuration library package module
+source build test image document report project account order product customer number value table index list string object
+class function method request response session message error event process control manager network security access public
+private local global default master station section country summer winter january march october december
+"""
 # Lengths are judged in ranges that double: 20 to 39, 40 to 79 and so on.
 SHORTEST = 20
 # p-values are counted in steps of a tenth of a power of ten.
@@ -60,24 +75,86 @@ def _p_value(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
+def _encoding(token: Column) -> Column:
+    """Letters of the narrowest encoding that has all the token's letters."""
+    letters = F.lit(ENCODINGS[-1][1])
+    for pattern, alphabet in reversed(ENCODINGS[:-1]):
+        letters = F.when(F.rlike(token, F.lit(pattern)), F.lit(alphabet)).otherwise(letters)
+    return letters
+
+
 def randomness(token: Column) -> Column:
     """Chance that random bytes in the token's encoding look as uneven as it does.
 
     The encoding is the narrowest that has all the token's letters.  Three
     tests are combined by Bonferroni's rule: chi-squared for even use of the
     alphabet, the number of runs of letters in its upper and lower half, and
-    the correlation of neighbours.  A small value means written text.
+    the correlation of neighbours.  A small value means that it is not random.
     """
     token = F.rtrim(token, F.lit("="))
-    letters = F.lit(ENCODINGS[-1][1])
-    for pattern, alphabet in reversed(ENCODINGS[:-1]):
-        letters = F.when(F.rlike(token, F.lit(pattern)), F.lit(alphabet)).otherwise(letters)
+    letters = _encoding(token)
     parts = F.struct(letters.alias("letters"), F.length(letters).cast("double").alias("k"),
                      F.length(token).cast("double").alias("n"), F.transform(
                          F.split(token, ""), lambda c: F.instr(letters, c).cast("double")).alias("places"))
     return F.element_at(F.transform(F.array(parts), lambda x: _battery(token, x)), 1)
 
 
+def learn_writing(docs: DataFrame, text: str = "text") -> Column:
+    """How written strings go on: log10 of each letter's chance after each other, as one array.
+
+    Pairs of letters are counted in words of the texts.  A string can also
+    start a new word anywhere, as joined words and names in camel case do.
+    """
+    plain = F.translate(F.lower(F.substring(F.col(text), 1, COUNTED_CHARS)), "123456789", "0" * 9)
+    words = (docs.select(F.explode(F.regexp_extract_all(plain, F.lit("[a-z0]+"), F.lit(0))).alias("word"))
+             .where(F.rlike("word", F.lit(f"^([a-z]{{1,{SHORTEST - 1}}}|0+)$"))).groupBy("word").count())
+    pairs = F.transform(F.sequence(F.lit(1), F.length("word") + 1),
+                        lambda at: F.substring(F.concat(F.lit(" "), "word", F.lit(" ")), at, F.lit(2)))
+    counts = Counter({r["pair"]: r["n"] for r in words.select(F.explode(pairs).alias("pair"), "count")
+                      .groupBy("pair").agg(F.sum("count").alias("n")).collect()})
+    common = f" {' '.join(COMMON_WORDS.split())} "
+    counts.update(a + b for a, b in zip(common, common[1:]))
+    table = ",".join(f"{math.log10(p):.3f}" for p in _chances(counts))
+    return F.split(F.lit(table), ",").cast("array<double>")
+
+
+def _chances(counts: Counter[str]) -> list[float]:
+    """Chance of each letter of the widest encoding at the start of a string, then after each letter."""
+    signs = " 0abcdefghijklmnopqrstuvwxyz"
+    totals = {a: sum(counts[a + b] for b in signs) for a in signs}
+    start = {b: 0.8 * counts[" " + b] / totals[" "] + 0.2 * (b == "0") for b in signs}
+
+    def sign(letter: str) -> str:
+        return "0" if letter.isdigit() else letter.lower() if letter.isalpha() else " "
+
+    def chance(before: str, letter: str) -> float:
+        a, b = sign(before), sign(letter)
+        follows = counts[a + b] / totals[a] if totals[a] else start[b]
+        if before.islower() and letter.isupper():
+            follows = start[b]
+        upper = 0.1 if before.islower() else 0.3
+        case = 1.0 if not letter.isalpha() else upper if letter.isupper() else 1 - upper
+        alike = 10 if b == "0" else 4 if b == " " else 1
+        return (0.9 * follows + 0.09 * start[b] + 0.01 / len(signs)) * case / alike
+
+    letters = ENCODINGS[-1][1]
+    return [chance(before, letter) for before in [" ", *letters] for letter in letters]
+
+
+def written(token: Column, writing: Column) -> Column:
+    """log10 of a p-value against written text of the token's length and encoding.
+
+    It is the token's chance as written text over its chance as random bytes.
+    Among written strings, this ratio is below p with a chance of at most p.
+    """
+    token = F.rtrim(token, F.lit("="))
+    letters, one_case = F.lit(ENCODINGS[-1][1]), F.when(F.rlike(token, F.lit("[a-z]")), token).otherwise(F.lower(token))
+    places = F.transform(F.split(one_case, ""), lambda c: F.instr(letters, c))
+    chances = F.zip_with(F.concat(F.array(F.lit(0)), places), places, lambda a, b: F.coalesce(
+        F.element_at(writing, a * len(ENCODINGS[-1][1]) + b), F.lit(0.0)))
+    return F.least(F.lit(0.0), _total(chances) + F.length(token) * F.log10(F.length(_encoding(token)).cast("double")))
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
@@ -101,7 +178,7 @@ def _battery(token: Column, x: Column) -> Column:
     return F.least(F.lit(1.0), 3 * F.least(_p_value(even), 2 * _p_value(uneven_runs), 2 * _p_value(serial)))
 
 
-def _marks(text: Column) -> Column:
+def _marks(text: Column, writing: Column) -> Column:
     """Spans of the known forms, and the strings to test: their place, range of lengths and p-value."""
     known = F.concat(*[_spans(text, pattern, rank, group, least)
                        for rank, (_, pattern, group, least) in enumerate(FORMS)])
@@ -111,18 +188,18 @@ def _marks(text: Column) -> Column:
         mixed = F.rlike(token, F.lit("[0-9]")) & F.rlike(token, F.lit("[A-Za-z]"))
         range_ = F.floor(F.log2((span["end"] - span["start"]) / SHORTEST)).cast("int")
         # steps count down from p = 1, rounded up
-        step = F.floor(-F.log10(F.greatest(randomness(token), F.lit(1e-30))) * STEPS).cast("int")
+        step = F.when(randomness(token) >= UNEVEN, F.floor(-written(token, writing) * STEPS).cast("int")).otherwise(0)
         return F.struct(span.alias("span"), range_.alias("range"), F.when(mixed, step).alias("step"))
 
     tokens = F.transform(_spans(text, TOKEN, len(FORMS), 0, SHORTEST), tested)
     return F.struct(known.alias("known"), F.filter(tokens, lambda t: t["step"].isNotNull()).alias("tokens"))
 
 
-def written_steps(marks: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[int, int]:
-    """For each range of lengths, the step from which a string counts as written text.
+def secret_steps(marks: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[int, int]:
+    """For each range of lengths, the step from which a string counts as a secret.
 
     Benjamini and Hochberg's procedure over all strings of the range: among
-    the strings called written, a share of at most ``rate`` is random.
+    the strings called secrets, a share of at most ``rate`` is written text.
     ``marks`` has one column, ``marks``; only counts by range and step, which
     are few, reach the driver.
     """
@@ -138,14 +215,14 @@ def written_steps(marks: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[
     return steps
 
 
-def _secrets(marks: Column, written: dict[int, int]) -> Column:
+def _secrets(marks: Column, steps: dict[int, int]) -> Column:
     """All secrets' spans in order; a random string that overlaps a known form is not listed again."""
     def random(token: Column) -> Column:
         step = F.lit(1 << 30)
-        for length, first in written.items():
+        for length, first in steps.items():
             step = F.when(token["range"] == length, first).otherwise(step)
         apart = ~F.exists(marks["known"], lambda s: (s["start"] < token["span"]["end"]) & (token["span"]["start"] < s["end"]))
-        return (token["step"] < step) & apart
+        return (token["step"] >= step) & apart
 
     added = F.transform(F.filter(marks["tokens"], random), lambda t: t["span"])
     return F.array_sort(F.concat(marks["known"], added))
@@ -166,27 +243,28 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     their places; and ``spans``, the places of all secrets as
     ``kind:start:end`` in code points (end exclusive), joined by commas.
     Other strings of 20 or more letters and digits are secrets of the kind
-    ``random`` unless the randomness tests call them written text.  A null
-    text has no secrets.
+    ``random`` if they pass the randomness tests and are not written text.  A
+    null text has no secrets.
     """
     work_dir(docs.sparkSession)
+    writing = learn_writing(docs, text)
     marks = docs.select(F.col(doc_id).alias("doc_id"),
-                        _marks(F.coalesce(F.col(text), F.lit(""))).alias("marks")).checkpoint()
+                        _marks(F.coalesce(F.col(text), F.lit("")), writing).alias("marks")).checkpoint()
     known = F.array_sort(F.col("marks.known"))
     ranks = F.transform(known, lambda s: s["rank"])
     number = [(F.size(ranks) - F.size(F.array_remove(ranks, k))).cast("long").alias(f"n_{kind}")
               for k, (kind, *_) in enumerate(FORMS)]
     return marks.select("doc_id", *number, F.sha2(_join(known), 256).alias("base_sha256"),
-                        _join(_secrets(F.col("marks"), written_steps(marks, rate))).alias("spans"))
+                        _join(_secrets(F.col("marks"), secret_steps(marks, rate))).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[secret]``; all else stays as it is.
 
-    ``docs`` is read twice: to judge the strings of the whole table, and to replace.
+    ``docs`` is read three times: to count letters, to judge the strings of the whole table, and to replace.
     """
-    marks = _marks(F.coalesce(F.col(text), F.lit("")))
-    spans = _secrets(marks, written_steps(docs.select(marks.alias("marks")), rate))
+    marks = _marks(F.coalesce(F.col(text), F.lit("")), learn_writing(docs, text))
+    spans = _secrets(marks, secret_steps(docs.select(marks.alias("marks")), rate))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def cut(done: Column, span: Column) -> Column:
