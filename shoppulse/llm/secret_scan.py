@@ -179,7 +179,7 @@ def _battery(token: Column, x: Column) -> Column:
 
 
 def _marks(text: Column, writing: Column) -> Column:
-    """Spans of the known forms, and the strings to test: their place, range of lengths and p-value."""
+    """Spans of the known forms, and the strings to test beside them: their place, range of lengths and p-value."""
     known = F.concat(*[_spans(text, pattern, rank, group, least)
                        for rank, (_, pattern, group, least) in enumerate(FORMS)])
 
@@ -191,8 +191,28 @@ def _marks(text: Column, writing: Column) -> Column:
         step = F.when(randomness(token) >= UNEVEN, F.floor(-written(token, writing) * STEPS).cast("int")).otherwise(0)
         return F.struct(span.alias("span"), range_.alias("range"), F.when(mixed, step).alias("step"))
 
-    tokens = F.transform(_spans(text, TOKEN, len(FORMS), 0, SHORTEST), tested)
-    return F.struct(known.alias("known"), F.filter(tokens, lambda t: t["step"].isNotNull()).alias("tokens"))
+    def marked(found: Column) -> Column:
+        rest = F.flatten(F.transform(found["tokens"], lambda t: _without(t, found["known"])))
+        tokens = F.transform(F.filter(rest, lambda t: t["end"] - t["start"] >= SHORTEST), tested)
+        return F.struct(found["known"].alias("known"), F.filter(tokens, lambda t: t["step"].isNotNull()).alias("tokens"))
+
+    # an array of one, so that the places are found once
+    found = F.struct(F.array_sort(known).alias("known"), _spans(text, TOKEN, len(FORMS), 0, SHORTEST).alias("tokens"))
+    return F.element_at(F.transform(F.array(found), marked), 1)
+
+
+def _without(token: Column, known: Column) -> Column:
+    """What is left of a token's span beside the known forms, which are in order."""
+    def piece(start: Column, end: Column) -> Column:
+        return F.array(F.struct(start.alias("start"), token["rank"].alias("rank"), end.alias("end")))
+
+    def cut(done: Column, span: Column) -> Column:
+        parts = F.when(span["start"] > done["at"], F.concat(done["parts"], piece(done["at"], span["start"]))).otherwise(done["parts"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+
+    inside = F.filter(known, lambda s: (s["start"] < token["end"]) & (token["start"] < s["end"]))
+    start = F.struct(token["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
+    return F.aggregate(inside, start, cut, lambda done: F.concat(done["parts"], piece(done["at"], token["end"])))
 
 
 def secret_steps(marks: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[int, int]:
@@ -216,13 +236,12 @@ def secret_steps(marks: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[i
 
 
 def _secrets(marks: Column, steps: dict[int, int]) -> Column:
-    """All secrets' spans in order; a random string that overlaps a known form is not listed again."""
+    """All secrets' spans in order."""
     def random(token: Column) -> Column:
         step = F.lit(1 << 30)
         for length, first in steps.items():
             step = F.when(token["range"] == length, first).otherwise(step)
-        apart = ~F.exists(marks["known"], lambda s: (s["start"] < token["span"]["end"]) & (token["span"]["start"] < s["end"]))
-        return (token["step"] >= step) & apart
+        return token["step"] >= step
 
     added = F.transform(F.filter(marks["tokens"], random), lambda t: t["span"])
     return F.array_sort(F.concat(marks["known"], added))
