@@ -22,21 +22,29 @@ PAD, SPACE = 0, 1
 
 
 class Alphabet:
-    """Numbers for lower-case letters; all that is not a letter is one space."""
+    """Numbers for the UTF-8 bytes of lower-case letters, so that all letters differ; all that is not a letter is one space."""
 
     def __init__(self, texts: list[str]):
-        letters = sorted({c for t in texts for c in t.lower() if c.isalpha()})[:252]
-        self.codes = np.full(0x110000, SPACE, np.uint8)
-        self.codes[[c for c in range(0x110000) if chr(c).isalpha()]] = len(letters) + 2
-        self.codes[[ord(c) for c in letters]] = np.arange(len(letters)) + 2
-        self.size = len(letters) + 3
-
-    def encode(self, text: str) -> np.ndarray:
-        """Codes of a text's letters and of one space between words."""
-        codes = self.codes[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
-        keep = codes != SPACE
+        self.is_letter = np.zeros(0x110000, bool)
+        self.is_letter[[c for c in range(0x110000) if chr(c).isalpha()]] = True
+        used = sorted({b for t in texts for b in set(self.letters(t).encode())} - {ord(" ")})
+        # bytes that no sample has are alike: none continues a phrase
+        self.codes = np.full(256, len(used) + 2, np.uint8)
+        self.codes[used] = np.arange(len(used)) + 2
+        self.codes[ord(" ")] = SPACE
+        self.size = len(used) + 3
+
+    def letters(self, text: str) -> str:
+        """A text's letters in lower case and one space between words."""
+        points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+        keep = self.is_letter[points]
+        points = np.where(keep, points, np.uint32(ord(" ")))
         keep[1:] |= keep[:-1]
-        return codes[keep]
+        return points[keep].tobytes().decode("utf-32-le")
+
+    def encode(self, text: str, letters: int | None = None) -> np.ndarray:
+        """Codes of a text, or of its first ``letters``."""
+        return self.codes[np.frombuffer(self.letters(text)[:letters].encode(), np.uint8)]
 
 
 def suffix_automaton(codes: np.ndarray) -> list[dict[int, int]]:
@@ -100,7 +108,7 @@ class Parser:
 def _compile(samples: tuple[tuple[str, tuple[str, ...]], ...], sample_chars: int) -> tuple[Alphabet, np.ndarray, list[Parser]]:
     """Alphabet, bits to point at a place in each sample, and parsers; compiled once in each process."""
     alphabet = Alphabet([t for _, texts in samples for t in texts])
-    codes = [alphabet.encode(" ".join(texts))[:sample_chars] for _, texts in samples]
+    codes = [alphabet.encode(" ".join(texts), sample_chars) for _, texts in samples]
     return alphabet, np.array([math.log2(len(c) + 1) for c in codes]), [Parser(c, alphabet.size) for c in codes]
 
 

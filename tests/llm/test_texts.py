@@ -9,7 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from shoppulse.llm.html_text import main_text, main_text_column
-from shoppulse.llm.language import SPACE, language_column, learn_languages, suffix_automaton
+from shoppulse.llm.language import SPACE, LanguageModel, language_column, learn_languages, suffix_automaton
 from shoppulse.llm.pieces import decoded_column, encoded_column, read_transducer
 from shoppulse.llm.toxicity import fit, learn_toxicity, toxicity_column
 
@@ -98,6 +98,17 @@ def test_phrases_are_longest_matches(spark):
     assert model.parsers[0].phrases(codes[:, None])[0] == ended and SPACE in codes
 
 
+def test_languages_with_many_letters_are_told_apart():
+    rng = random.Random(5)
+    # made-up words of equal length from two halves of the same range of letters
+    words = {lang: ["".join(chr(0x4E00 + 2 * rng.randrange(600) + odd) for _ in range(2)) for _ in range(300)]
+             for odd, lang in enumerate(["even", "odd"])}
+    model = LanguageModel({"en": [" ".join(WORDS["en"])]} | {lang: [" ".join(w)] for lang, w in words.items()})
+    texts = [" ".join(rng.choices(words[lang], k=30)) for lang in ["even", "odd"] * 20]
+    assert model.predict(texts)[0] == ["even", "odd"] * 20
+    assert len({bytes(model.alphabet.encode(chr(c))) for c in range(0x4E00, 0x4E00 + 1200)}) > 1000
+
+
 def test_languages(spark):
     rng = random.Random(3)
     langs = ["en", "de"] * 60
