@@ -283,7 +283,8 @@ def redact_secrets(docs: DataFrame, text: str = "text", rate: float = FALSE_DISC
     ``docs`` is read three times: to count letters, to judge the strings of the whole table, and to replace.
     """
     marks = _marks(F.coalesce(F.col(text), F.lit("")), learn_writing(docs, text))
-    spans = _secrets(marks, secret_steps(docs.select(marks.alias("marks")), rate))
+    steps = secret_steps(docs.select(marks.alias("marks")), rate)
+    spans = F.element_at(F.transform(F.array(marks), lambda m: _secrets(m, steps)), 1)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def cut(done: Column, span: Column) -> Column:
