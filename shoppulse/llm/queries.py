@@ -15,11 +15,15 @@ from .quality import judge_documents
 from .secret_scan import find_secrets
 from .shards import byte_shards
 from .simhash import near_duplicate_groups
+from .token_counts import token_count_column
 from .toxicity import learn_toxicity, toxicity_column
 from .vectors import near_duplicate_vectors
 from .workers import share_package
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+# Tokens that a training sequence takes.
+SEQUENCE_TOKENS = 2048
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -100,3 +104,16 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality counts and verdict for every document."""
     return judge_documents(_table(spark, base_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training sequence.
+
+    The tokenizer is by default the one in the folder that TOKENIZER_DIR names.
+    """
+    docs = _table(spark, base_dir, "documents")
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
+        tokens = token_count_column(docs, "text", file.read())
+    counted = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+                          tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
