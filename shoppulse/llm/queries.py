@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import table_path
+from .divergence import source_divergence
 from .html_text import main_text_column
 from .language import language_column, learn_languages
 from .mixture import mix_sources
@@ -117,3 +118,8 @@ def document_token_counts(spark: SparkSession, base_dir: str, tokenizer_file: st
     counted = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
                           tokens.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How differently the sources of each language use its words, and the words that mark each source."""
+    return source_divergence(_table(spark, base_dir, "documents"))
