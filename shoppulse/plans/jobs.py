@@ -66,7 +66,7 @@ def stream_order_amount_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "order_amount_hourly")
     jobs.run_order_amount_hourly(read_table_stream(spark, base_dir, "order_info"),
                                  f"{run_dir}/table", f"{run_dir}/checkpoint", AVAILABLE_NOW)
-    return hourly_order_table(f"{run_dir}/table").read(spark).drop("day")
+    return hourly_order_table(f"{run_dir}/table").read(spark)
 
 
 def maintain_user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,7 +112,8 @@ def coupon_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def coupon_alerts_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alert index kept by the live coupon-alert job replaying the stored input."""
     run_dir = new_run_dir(spark, "coupon_alerts_streamed")
-    jobs.run_coupon_alerts(read_table_stream(spark, base_dir, "action_log"), f"{run_dir}/index",
+    stored = lambda start, end: read_table(spark, base_dir, "action_log").where(F.col("ts").between(start, end))
+    jobs.run_coupon_alerts(read_table_stream(spark, base_dir, "action_log"), stored, f"{run_dir}/index",
                            f"{run_dir}/checkpoint", AVAILABLE_NOW)
     return alert_index(f"{run_dir}/index").read(spark).drop("log_date")
 

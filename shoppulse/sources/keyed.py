@@ -6,19 +6,17 @@ change the result.  A keyed table therefore only ever adds folders:
 
 ``<path>/kv_version=<n>/[<partition>=<value>/]part-*.parquet``
 
-Every write is one new version folder, numbered by its start time.  A
-reader sees, for each key, the row of the newest version (or, when the
-table names ``winner`` columns, the row with the largest winner value, then
-the newest version).  Replaying a batch adds the same rows again, which
-the merge absorbs, so nothing is ever deleted or overwritten in place.
-
-``replace_partitions`` writes supersede all older rows of the partitions
-they name (used by repair and backfill jobs).
-
-:meth:`KeyedTable.compact` merges finished versions into
-``<path>/kv_snapshot=<n>/``, and lists in ``<path>/kv_state=<n>/`` which
-folders readers now take and which versions those hold.  Readers open only
-these folders and the versions that are not merged yet.
+Every write is one new version folder, numbered by its start time.  It counts
+from the moment that Spark marks it as finished, as a whole; a write that
+fails or still runs is never read.  A reader sees, for each key, the row of
+the newest version (or, when the table names ``winner`` columns, the row with
+the largest winner value, then the newest version).  Replaying a batch adds
+the same rows again, which the merge absorbs, so nothing is ever deleted or
+overwritten in place.
+
+:meth:`KeyedTable.compact` is the job that keeps reads short: it merges the
+partitions that older versions have written to into
+``<path>/kv_merged=<n>/``, where ``n`` is the newest version that it may hold.
 """
 
 from __future__ import annotations
@@ -29,16 +27,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-# Replaced partitions that a read tells apart without shuffling the table.
-MOST_REPLACED = 10_000
-
 VERSION = "kv_version"
-SNAPSHOT = "kv_snapshot"
-STATE = "kv_state"
-# Set only in rows without a key, which say that older rows of their partition are replaced.
-MARKER = "kv_replaces"
+MERGED = "kv_merged"
 # Written as true, it removes the row of that key until a newer one is written.
 REMOVED = "kv_removed"
+# A write must finish within this time; older versions can be merged.
+WRITE_LIMIT_S = 600
 
 _clock_lock = threading.Lock()
 _last_version = [0]
@@ -59,6 +53,13 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
 
 
+def finished_writes(spark: SparkSession, path: str, kind: str) -> list[int]:
+    """Numbers of the folders ``<kind>=<number>`` that Spark has finished writing, newest first."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{kind}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), reverse=True)
+
+
 @dataclass
 class KeyedTable:
     path: str
@@ -71,16 +72,6 @@ class KeyedTable:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [
-            T.StructField(MARKER, T.BooleanType()), T.StructField(REMOVED, T.BooleanType()),
-            T.StructField(VERSION, T.LongType())])
-
-    def _markers(self, partitions: DataFrame) -> DataFrame:
-        """Marker rows for the partition values (and other columns) given."""
-        filler = {c: F.lit(None).cast(self.schema[c].dataType) for c in self.columns if c != self.partition_by}
-        return partitions.withColumns({**filler, MARKER: F.lit(True), REMOVED: F.lit(False)})
-
     # -- writing -----------------------------------------------------------
 
     def write(self, df: DataFrame, replace_partitions: list[str] | None = None) -> int:
@@ -91,17 +82,22 @@ class KeyedTable:
         including values for which ``df`` has no row.  Rows in which an
         optional column ``kv_removed`` is true remove their key.
         """
-        version = _next_version()
+        version, started = _next_version(), time.monotonic()
         removed = F.col(REMOVED) if REMOVED in df.columns else F.lit(False)
-        rows = df.select(*self.columns, F.lit(None).cast("boolean").alias(MARKER), removed.alias(REMOVED))
+        rows = df.select(*self.columns, removed.alias(REMOVED))
         if replace_partitions is not None:
             if not self.partition_by:
                 raise ValueError("replace_partitions needs a partitioned table")
-            replaced = df.sparkSession.createDataFrame([(p,) for p in replace_partitions],
-                                                       T.StructType([self.schema[self.partition_by]]))
-            rows = rows.unionByName(self._markers(replaced))
+            part = F.col(self.partition_by)
+            named = part.isin([p for p in replace_partitions if p is not None])
+            stored = self.read(df.sparkSession, where=named | part.isNull() if None in replace_partitions else named)
+            new = rows.select(*[F.col(k).alias(f"new_{k}") for k in self.keys])
+            same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in self.keys]
+            rows = rows.unionByName(stored.join(new, same, "left_anti").withColumn(REMOVED, F.lit(True)))
         # a folder of its own, so that writers at the same time do not share temporary files
         self._save(rows, f"{VERSION}={version}")
+        if time.monotonic() - started > WRITE_LIMIT_S:
+            raise TimeoutError(f"a write took over {WRITE_LIMIT_S} s and may have missed a merge; write again")
         return version
 
     def _save(self, rows: DataFrame, folder: str) -> None:
@@ -110,100 +106,78 @@ class KeyedTable:
 
     # -- reading -----------------------------------------------------------
 
-    def _folders(self, spark: SparkSession) -> tuple[list[str], list[str], list[str]]:
-        """Folders of merged rows, versions not merged yet, and merged versions that still exist."""
-        names = folder_names(spark, self.path)
-        versions = [n for n in names if n.startswith(f"{VERSION}=")]
-        for state in sorted((n for n in names if n.startswith(f"{STATE}=")), reverse=True):
-            listed = spark.read.schema("folder string").parquet(f"{self.path}/{state}").collect()
-            if listed:  # else it is still being written
-                listed = {r.folder for r in listed}
-                return (sorted(n for n in listed if n.startswith(f"{SNAPSHOT}=")),
-                        [v for v in versions if v not in listed], [v for v in versions if v in listed])
-        return [], versions, []
+    def _folders(self, spark: SparkSession) -> tuple[list[str], list[int]]:
+        """Folders of merged rows, and the finished versions that came after the last merge."""
+        merges = finished_writes(spark, self.path, MERGED)
+        versions = [v for v in finished_writes(spark, self.path, VERSION) if not merges or v > merges[0]]
+        if not self.partition_by:
+            return [f"{MERGED}={m}" for m in merges[:1]], versions
+        newest: dict[str, str] = {}  # a merge writes whole partitions, so the newest one of each counts
+        for m in merges:
+            for name in folder_names(spark, f"{self.path}/{MERGED}={m}"):
+                if "=" in name:
+                    newest.setdefault(name, f"{MERGED}={m}/{name}")
+        return sorted(newest.values()), versions
 
     def _open(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        schema = self._stored_schema()
+        schema = T.StructType([*self.schema.fields, T.StructField(REMOVED, T.BooleanType()),
+                               T.StructField(VERSION, T.LongType())])
         if not folders:
             return spark.createDataFrame([], schema)
         return (spark.read.schema(schema).option("basePath", self.path)
                 .parquet(*[f"{self.path}/{f}" for f in folders]).select(*schema.names))
 
+    def _versions(self, spark: SparkSession, versions: list[int]) -> DataFrame:
+        return self._open(spark, [f"{VERSION}={v}" for v in versions])
+
     def read(self, spark: SparkSession, where: Column | None = None, must_exist: bool = False,
              keys_where: Column | None = None) -> DataFrame:
-        """The current rows: one per key, after replacements.
+        """The current rows, one per key.
 
         ``where`` should only test the partition column, and ``keys_where``
         only key columns; both are applied before the merge, so that other
         partitions and keys are not read.  A table that was never written is
         empty, or an error if it ``must_exist``.
         """
-        snapshot, versions, _ = self._folders(spark)
-        if must_exist and not snapshot + versions:
+        merged, versions = self._folders(spark)
+        if must_exist and not merged and not versions:
             raise FileNotFoundError(f"no table at {self.path}")
-        raw = self._open(spark, snapshot).unionByName(self._open(spark, versions))
-        if where is not None:
-            raw = raw.where(where)
-        if keys_where is not None:
-            raw = raw.where(F.col(MARKER).isNotNull() | keys_where)
+        raw = self._open(spark, merged).unionByName(self._versions(spark, versions))
+        for condition in (where, keys_where):
+            if condition is not None:
+                raw = raw.where(condition)
         return self._merge(raw).where(~F.coalesce(REMOVED, F.lit(False))).select(*self.columns)
 
-    def _replaced(self, raw: DataFrame) -> DataFrame:
-        """The newest replacement of every partition value that has one."""
-        return raw.where(F.col(MARKER).isNotNull()).groupBy(self.partition_by).agg(F.max(VERSION).alias(VERSION))
-
     def _merge(self, raw: DataFrame) -> DataFrame:
-        """Apply partition replacements, then keep the winning row per key, with its version."""
-        if self.partition_by:
-            cut = self._replaced(raw).toDF("kv_part", "kv_cut")
-            few = cut.limit(MOST_REPLACED + 1).collect()
-            if few:
-                if len(few) <= MOST_REPLACED:
-                    cut = F.broadcast(raw.sparkSession.createDataFrame(few, cut.schema))
-                raw = (raw.join(cut, F.col(self.partition_by).eqNullSafe(F.col("kv_part")), "left")
-                          .where(F.col("kv_cut").isNull() | (F.col(VERSION) >= F.col("kv_cut")))
-                          .drop("kv_part", "kv_cut"))
+        """The winning row per key, with its version."""
         order = F.struct(*[F.col(c) for c in self.winner], F.col(VERSION))
-        return (raw.where(F.col(MARKER).isNull()).groupBy(*self.keys)
-                .agg(F.max_by(F.struct(*self.columns, REMOVED, VERSION), order).alias("kv_row")).select("kv_row.*"))
+        return (raw.groupBy(*self.keys).agg(F.max_by(F.struct(*self.columns, REMOVED, VERSION), order).alias("kv_row"))
+                .select("kv_row.*"))
 
-    def compact(self, spark: SparkSession) -> int:
-        """Merge the finished versions into a snapshot; returns how many were merged.
+    def compact(self, spark: SparkSession, settled_s: float = WRITE_LIMIT_S) -> int:
+        """Merge the versions that are ``settled_s`` old; returns how many were merged.
 
         Only partitions with new rows are merged again.  Writers may go on
-        meanwhile: a version that is not finished is left for the next time,
-        and since merged rows keep their versions, it then counts as if it had
-        been there before.  Version folders that are merged are never read
-        again, except by readers that started earlier, and may be deleted.
+        meanwhile, as what they write is newer.  One merge runs at a time.
+        Merged version folders are not read again, except by readers that
+        started earlier, and may be deleted.
         """
-        snapshot, versions, merged = self._folders(spark)
-        finished = [v for v in versions if "_SUCCESS" in folder_names(spark, f"{self.path}/{v}")]
-        if not finished:
+        newest = _next_version() - int(settled_s * 1e6)
+        merged, versions = self._folders(spark)
+        settled = [v for v in versions if v <= newest]
+        if not settled:
             return 0
-        fresh = self._open(spark, finished)
-        raw = self._open(spark, snapshot).unionByName(fresh)
-        order, kept = list(self.keys), []
+        fresh = self._versions(spark, settled)
+        raw, order = self._open(spark, merged).unionByName(fresh), list(self.keys)
         if self.partition_by:
             part = F.col(self.partition_by)
             touched = [r[0] for r in fresh.select(part).distinct().collect()]
             raw = raw.where(part.isin([p for p in touched if p is not None]) | (part.isNull() & F.lit(None in touched)))
             order = [self.partition_by, *order]
-        # removals and replacements stay, as older rows may still arrive
-        rows = self._merge(raw).withColumn(MARKER, F.lit(None).cast("boolean"))
-        if self.partition_by:
-            rows = rows.unionByName(self._markers(self._replaced(raw)))
+        # removals stay, as rows with an older winner value may still arrive;
         # sorted by key, so that a lookup of some keys reads few pages
-        target = f"{SNAPSHOT}={_next_version()}"
-        self._save(rows.repartitionByRange(*order).sortWithinPartitions(*order), target)
-        made = [target]
-        if self.partition_by:
-            made = [f"{target}/{n}" for n in folder_names(spark, f"{self.path}/{target}") if n.startswith(f"{self.partition_by}=")]
-            again = {m.split("/")[1] for m in made}
-            kept = [s for s in snapshot if s.split("/")[1] not in again]
-        listed = [(f,) for f in kept + made + merged + finished]
-        (spark.createDataFrame(listed, "folder string").coalesce(1)
-         .write.parquet(f"{self.path}/{target.replace(SNAPSHOT, STATE)}"))
-        return len(finished)
+        self._save(self._merge(raw).repartitionByRange(*order).sortWithinPartitions(*order), f"{MERGED}={newest}")
+        return len(settled)
 
 
 def scan_day(spark: SparkSession, table: KeyedTable, day: str) -> DataFrame:

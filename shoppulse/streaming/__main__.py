@@ -32,7 +32,7 @@ def _source(spark, args, table: str, path: str):
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="python -m shoppulse.streaming")
-    p.add_argument("job", choices=["daily-active-devices", "hourly-active-devices", "order-facts",
+    p.add_argument("job", choices=["daily-active-devices", "hourly-active-devices", "new-devices", "order-facts",
                                    "order-amount-hourly", "user-dimension", "sale-details",
                                    "coupon-alerts", "collect-app-logs", "route-change-feed",
                                    "coupon-alerts-from-logs", "sale-index-from-changes", "mirror-tables"])
@@ -59,6 +59,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "hourly-active-devices":
         q, counts = jobs.run_hourly_active_devices(_source(spark, args, "launch_log", args.input), out,
                                               args.output2, cp, trig)
+    elif args.job == "new-devices":
+        q, counts = jobs.run_new_devices(_source(spark, args, "launch_log", args.input), out, cp, trig)
     elif args.job == "order-facts":
         q, counts = jobs.run_order_facts(_source(spark, args, "order_info", args.input), out, cp, trig)
     elif args.job == "order-amount-hourly":

@@ -17,7 +17,7 @@ that long); rows later than that are counted as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import create_parts, log_date, log_hour, parse_amount
 from ..operators import alerts as al
@@ -25,19 +25,19 @@ from ..operators import ingest
 from ..operators.orders import ORDER_FACT_FIELDS, latest_version, typed_orders
 from ..operators.sales import (DEFAULT_TOLERANCE_S, enrich_users, latest_users, line_side,
                                order_side, within)
-from ..schemas import INPUTS, LAUNCH_FIELDS, MONEY_SUM, SALE_DETAIL_FIELDS
+from ..schemas import INPUTS, LAUNCH_FIELDS, SALE_DETAIL_FIELDS
 from ..sources.keyed import REMOVED, KeyedTable
-from ..sources.topics import decode_topic, read_topic_folder_stream, start_topic_folder
+from ..sources.topics import decode_topic, read_topic_folder, read_topic_folder_stream, start_topic_folder
+from .alerts import StoredActions, alerts_of_windows, judged_windows
 from .runner import DEFAULT_TRIGGER, BatchCounts, counts_after_restart, run, with_trigger
 from .tables import (alert_index, device_day_table, hourly_device_table, hourly_order_table,
-                     mirror_table, order_day_table, order_fact_table, sale_index, user_place, user_table)
+                     mirror_table, new_device_table, order_fact_table, sale_index, user_place, user_table)
+from .totals import MOST_LOOKED_UP, RunningTotals
 
 # Logs arrive up to a day late; a device's day stays open a little longer.
 LOG_LATENESS = "26 hours"
 # Change-feed rows: repeats and join partners arrive within minutes.
 FEED_LATENESS = "10 minutes"
-# Buyers of a micro-batch up to which their users are looked up by id; more are joined to all users.
-MOST_LOOKED_UP = 1_000
 # Rows per file written by a micro-batch upsert.
 ROWS_PER_FILE = 1_000_000
 
@@ -115,36 +115,32 @@ def rebuild_device_days(table_path: str, launches: DataFrame, days: list[str]) -
     device_day_table(table_path).write(rebuilt, replace_partitions=list(days))
 
 
+def _run_totals(events: DataFrame, totals: RunningTotals, checkpoint: str, trigger: str, name: str):
+    counts = BatchCounts()
+    q = _start(events, lambda batch, batch_id: counts.record(batch_id, totals.add(batch, batch_id)), checkpoint,
+               trigger, "append", name)
+    return run(q, trigger), counts
+
+
 def run_hourly_active_devices(launches: DataFrame, device_path: str, hourly_path: str,
-                              checkpoint: str, trigger: str = DEFAULT_TRIGGER,
-                              lateness: str = LOG_LATENESS):
+                              checkpoint: str, trigger: str = DEFAULT_TRIGGER):
     """Running device counts per day and hour of first launch.
 
-    Each micro-batch upserts the changed first launches, then recounts the
-    hours of only the days it touched from the device table and replaces
-    those days' counts, so a device that moves to an earlier hour leaves
-    the later one, and a replayed batch recounts to the same numbers.
+    A device that turns out to have launched earlier leaves its later hour,
+    however late the launch arrives.
     """
-    devices = device_day_table(device_path)
-    hourly = hourly_device_table(hourly_path)
-    counts = BatchCounts()
+    events = launches.where(F.col("mid").isNotNull()).select(
+        "mid", "ts", "seq", log_date("ts").alias("day"), log_date("ts").alias("log_date"), log_hour("ts").alias("log_hour"))
+    return _run_totals(events, hourly_device_table(hourly_path, device_path), checkpoint, trigger, "hourly_active_devices")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            days = [r[0] for r in rows.select("log_date").distinct().collect()]
-            if days:
-                devices.write(rows)
-                recount = (devices.read(rows.sparkSession, where=F.col("log_date").isin(days))
-                           .groupBy("log_date", "log_hour").agg(F.count("*").alias("devices")))
-                hourly.write(recount, replace_partitions=days)
-            counts.record(batch_id, len(days))
-        finally:
-            rows.unpersist()
 
-    q = _start(first_launch_stream(launches, lateness), sink, checkpoint, trigger, "update",
-               "hourly_active_devices")
-    return run(q, trigger), counts
+def run_new_devices(launches: DataFrame, table_path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER):
+    """Running counts of devices by the day on which they were first seen.
+
+    A late launch of an earlier day moves its device there.
+    """
+    events = launches.where(F.col("mid").isNotNull()).select("mid", "ts", log_date("ts").alias("first_date"))
+    return _run_totals(events, new_device_table(table_path), checkpoint, trigger, "new_devices")
 
 
 # -- orders -------------------------------------------------------------------------
@@ -164,51 +160,18 @@ def run_order_facts(orders: DataFrame, table_path: str, checkpoint: str,
     return run(q, trigger), counts
 
 
-def order_version_stream(orders: DataFrame) -> DataFrame:
-    """The newest version of every order, with all days that its versions name.
-
-    The largest ``seq`` wins, then the latest arrival.  State is kept for
-    every order id and never expires, since a version may come at any time.
-    """
-    date, hour = create_parts("create_time")
-    return (orders.select("id", "seq", "arrival_ts", date.alias("create_date"), hour.alias("create_hour"),
-                          parse_amount("total_amount").alias("amount"))
-            .groupBy("id").agg(F.max_by(F.struct("create_date", "create_hour", "amount"),
-                                        F.struct("seq", "arrival_ts")).alias("newest"),
-                               F.collect_set("create_date").alias("days")))
-
-
 def run_order_amount_hourly(orders: DataFrame, table_path: str, checkpoint: str,
                             trigger: str = DEFAULT_TRIGGER):
     """Keep order counts and amounts per creation day and hour.
 
-    Each micro-batch stores its orders under every day they ever named, then
-    recounts those days.  So a newer version moves an order from its old hour
-    to the new one, and a repeated or replayed delivery changes nothing.
+    The version with the largest ``seq`` counts, then the latest arrival.  A
+    newer version moves its order from the old hour to the new one, and a
+    repeated or older one changes nothing, however late it comes.
     """
-    stored, hourly = order_day_table(table_path), hourly_order_table(table_path)
-    counts = BatchCounts()
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        named = batch.select("id", "newest.*", F.explode("days").alias("named"))
-        # the prefix keeps an empty day apart from a missing one in folder names
-        rows = named.withColumns({"current": F.col("named").eqNullSafe(F.col("create_date")),
-                                  "day": F.concat(F.lit("on "), F.col("named"))}).persist()
-        try:
-            days = [r[0] for r in rows.select("day").distinct().collect()]
-            if days:
-                stored.write(rows.repartition("day"))
-                recount = (stored.read(rows.sparkSession, where=F.col("day").isin(days)).where("current")
-                           .groupBy("day", "create_date", "create_hour")
-                           .agg(F.count("*").alias("orders"),
-                                F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("order_amount")))
-                hourly.write(recount, replace_partitions=days)
-            counts.record(batch_id, len(days))
-        finally:
-            rows.unpersist()
-
-    q = _start(order_version_stream(orders), sink, checkpoint, trigger, "update", "order_amount_hourly")
-    return run(q, trigger), counts
+    date, hour = create_parts("create_time")
+    events = orders.select("id", "seq", "arrival_ts", date.alias("create_date"), hour.alias("create_hour"),
+                           parse_amount("total_amount").alias("amount"))
+    return _run_totals(events, hourly_order_table(table_path), checkpoint, trigger, "order_amount_hourly")
 
 
 # -- users and sale detail ----------------------------------------------------------
@@ -337,35 +300,20 @@ def _dated(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("log_date", log_date("ts"))
 
 
-def block_pair_stream(actions: DataFrame, lateness: str = LOG_LATENESS) -> DataFrame:
-    """Pairs of consecutive 5-minute blocks per device with their actions so far.
-
-    A pair ``(B, B + 1)`` holds every action of the windows that start in
-    block ``B``.  In update mode each micro-batch emits exactly the pairs
-    that it added an action to, whole, so their windows can be judged at once
-    and again whenever a late action arrives.  A pair's state is dropped
-    ``lateness`` after its end.
-    """
-    ev = actions.where(F.col("mid").isNotNull()).withColumn("event_time", F.timestamp_millis("ts"))
-    pairs = (ev.withWatermark("event_time", lateness)
-             .groupBy("mid", F.window("event_time", "10 minutes", "5 minutes").alias("pair"))
-             .agg(F.collect_list(F.struct("ts", "seq", "evid", "uid", "itemid")).alias("acts")))
-    return pairs.select("mid", F.unix_millis(F.col("pair.start")).alias("pair_start"), "acts")
-
-
-def run_coupon_alerts(actions: DataFrame, index_path: str, checkpoint: str,
+def run_coupon_alerts(actions: DataFrame, stored: StoredActions, index_path: str, checkpoint: str,
                       trigger: str = DEFAULT_TRIGGER, lateness: str = LOG_LATENESS,
                       min_accounts: int = 3):
     """Alert on device windows breaking the coupon rule; upsert alerts by id.
 
     An alert is written in the micro-batch that completes it.  Late actions
     correct it or, as an item click does, withdraw it.  Actions later than
-    ``lateness`` are left to :func:`rebuild_coupon_alerts`.
+    ``lateness`` are left to :func:`rebuild_coupon_alerts`.  ``stored`` gives
+    the actions of a time range from where the stream reads them.
     """
     index = alert_index(index_path)
     counts = BatchCounts()
-    alerts = al.block_pair_alerts(block_pair_stream(actions, lateness), min_accounts)
-    q = _start(_dated(alerts).withColumnRenamed("withdrawn", REMOVED), _upsert_sink(index, counts), checkpoint,
+    q = _start(judged_windows(actions, lateness, min_accounts),
+               _upsert_sink(index, counts, lambda windows: alerts_of_windows(windows, stored)), checkpoint,
                trigger, "update", "coupon_alerts")
     return run(q, trigger), counts
 
@@ -377,11 +325,22 @@ def run_coupon_alerts_from_raw_logs(raw: DataFrame, out_dir: str, checkpoint_dir
     The collector publishes the actions to their topic, and the alert job
     reads them from there.
     """
-    start_topic_folder(raw.sparkSession, f"{out_dir}/topics")
+    spark, topics = raw.sparkSession, f"{out_dir}/topics"
+    start_topic_folder(spark, topics)
     run_collect_app_logs(raw, out_dir, f"{checkpoint_dir}/collector", trigger)
-    actions = decode_topic(read_topic_folder_stream(raw.sparkSession, f"{out_dir}/topics", ingest.ACTION_TOPIC),
-                           INPUTS["action_log"])
-    return run_coupon_alerts(actions, f"{out_dir}/alerts", f"{checkpoint_dir}/alerts", trigger)
+    actions = decode_topic(read_topic_folder_stream(spark, topics, ingest.ACTION_TOPIC), INPUTS["action_log"])
+    return run_coupon_alerts(actions, stored_topic_actions(spark, topics), f"{out_dir}/alerts",
+                             f"{checkpoint_dir}/alerts", trigger)
+
+
+def stored_topic_actions(spark: SparkSession, topics: str) -> StoredActions:
+    """The actions in a topic folder by time; other days are skipped by the dates that Parquet keeps."""
+    def of_range(start_ms: int, end_ms: int) -> DataFrame:
+        start, end = (log_date(F.lit(ms)) for ms in (start_ms, end_ms))
+        messages = read_topic_folder(spark, topics, ingest.ACTION_TOPIC).where(F.col("log_date").between(start, end))
+        return decode_topic(messages, INPUTS["action_log"]).where(F.col("ts").between(start_ms, end_ms))
+
+    return of_range
 
 
 def backfill_coupon_alerts(actions: DataFrame, index_path: str, min_accounts: int = 3) -> None:

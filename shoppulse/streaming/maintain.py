@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from ..operators.sales import sale_details
 from ..schemas import INPUTS
 from ..session import build_session
+from ..sources.keyed import WRITE_LIMIT_S
 from . import jobs, tables
 
 TABLES = {
@@ -22,7 +23,7 @@ TABLES = {
     "hourly-devices": tables.hourly_device_table,
     "orders": tables.order_fact_table,
     "hourly-orders": tables.hourly_order_table,
-    "order-days": tables.order_day_table,
+    "new-devices": tables.new_device_table,
     "users": tables.user_table,
     "sale-index": tables.sale_index,
     "alerts": tables.alert_index,
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     compact = commands.add_parser("compact")
     compact.add_argument("path")
     compact.add_argument("--table", required=True, choices=TABLES)
+    compact.add_argument("--settled", type=float, default=WRITE_LIMIT_S, help="seconds since a write that is merged")
     for name, feeds in (("rebuild-device-days", ["launches"]), ("rebuild-coupon-alerts", ["actions"]),
                         ("rebuild-sale-index", ["orders", "lines", "users"])):
         rebuild = commands.add_parser(name)
@@ -50,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
         return spark.read.schema(INPUTS[table]).parquet(path)
 
     if args.command == "compact":
-        print(f"merged {TABLES[args.table](args.path).compact(spark)} versions")
+        print(f"merged {TABLES[args.table](args.path).compact(spark, args.settled)} versions")
     elif args.command == "rebuild-device-days":
         jobs.rebuild_device_days(args.path, feed(args.launches, "launch_log"), args.days)
     elif args.command == "rebuild-coupon-alerts":

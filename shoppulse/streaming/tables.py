@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F, types as T
 
 from ..operators.orders import ORDER_FACT_FIELDS
-from ..schemas import (LAUNCH_LOG, MONEY, MONEY_SUM, SALE_DETAIL_FIELDS, USER_INFO, L, S)
+from ..schemas import LAUNCH_LOG, MONEY, SALE_DETAIL_FIELDS, USER_INFO, L, S
 from ..sources.keyed import KeyedTable
+from .totals import RunningTotals
 
 
 def _fields(schema: T.StructType, extra: list[tuple[str, T.DataType]]) -> T.StructType:
@@ -23,17 +24,6 @@ COUPON_ALERT = T.StructType([
     T.StructField("alert_id", S), T.StructField("mid", S),
     T.StructField("uids", T.ArrayType(S)), T.StructField("itemids", T.ArrayType(S)),
     T.StructField("events", T.ArrayType(S)), T.StructField("ts", L), T.StructField("log_date", S)])
-HOURLY_DEVICES = T.StructType([T.StructField("log_date", S), T.StructField("log_hour", S),
-                               T.StructField("devices", L)])
-HOURLY_ORDERS = T.StructType([T.StructField("create_date", S), T.StructField("create_hour", S),
-                              T.StructField("orders", L), T.StructField("order_amount", MONEY_SUM),
-                              T.StructField("day", S)])
-# An order on every day that one of its versions names; it counts where it is current.
-ORDER_DAY = T.StructType([T.StructField("id", S), T.StructField("create_date", S), T.StructField("create_hour", S),
-                          T.StructField("amount", MONEY), T.StructField("current", T.BooleanType()),
-                          T.StructField("day", S)])
-
-
 MIRROR = T.StructType([T.StructField("seq", L), T.StructField("row_pos", T.IntegerType()), T.StructField("db", S),
                        T.StructField("table_name", S), T.StructField("id", S),
                        T.StructField("fields", T.MapType(S, S)), T.StructField("own_key", S),
@@ -76,18 +66,28 @@ def alert_index(path: str) -> KeyedTable:
     return KeyedTable(path, COUPON_ALERT, ("alert_id",), "log_date")
 
 
-def hourly_device_table(path: str) -> KeyedTable:
-    return KeyedTable(path, HOURLY_DEVICES, ("log_date", "log_hour"), "log_date")
+def _strings(*names: str) -> tuple[T.StructField, ...]:
+    return tuple(T.StructField(n, S) for n in names)
+
+
+def hourly_device_table(path: str, devices_path: str | None = None) -> RunningTotals:
+    """Devices by day and hour of their first launch."""
+    first = (T.StructField("ts", L), T.StructField("seq", L))
+    return RunningTotals(path, devices_path or f"{path}/devices", _strings("day", "mid"), first,
+                         _strings("log_date", "log_hour"), "devices")
 
 
-def hourly_order_table(path: str) -> KeyedTable:
-    """Order totals by creation day and hour."""
-    return KeyedTable(f"{path}/hours", HOURLY_ORDERS, ("create_date", "create_hour"), "day")
+def new_device_table(path: str) -> RunningTotals:
+    """Devices by the day on which they were first seen."""
+    return RunningTotals(f"{path}/days", f"{path}/devices", _strings("mid"), (T.StructField("ts", L),),
+                         _strings("first_date"), "new_devices")
 
 
-def order_day_table(path: str) -> KeyedTable:
-    """The orders behind :func:`hourly_order_table`."""
-    return KeyedTable(f"{path}/orders", ORDER_DAY, ("day", "id"), "day")
+def hourly_order_table(path: str) -> RunningTotals:
+    """Order counts and amounts by creation day and hour."""
+    version = (T.StructField("seq", L), T.StructField("arrival_ts", T.TimestampType()))
+    return RunningTotals(f"{path}/hours", f"{path}/orders", _strings("id"), version,
+                         _strings("create_date", "create_hour"), "orders", "order_amount", newest=True)
 
 
 def mirror_table(path: str) -> KeyedTable:

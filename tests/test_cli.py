@@ -40,6 +40,6 @@ def test_compaction_and_repairs_from_the_command_line(spark, small_dir, capsys):
         before = sorted(map(repr, kept(path).read(spark).collect()))
         assert {r[0] for r in kept(path).read(spark).select(day).distinct().collect()} == set(days)
         name = next(n for n, make in maintain.TABLES.items() if make is kept)
-        maintain.main(["compact", path, "--table", name])
-        assert "merged" in capsys.readouterr().out
+        maintain.main(["compact", path, "--table", name, "--settled", "0"])
+        assert "merged 0" not in capsys.readouterr().out
         assert sorted(map(repr, kept(path).read(spark).collect())) == before

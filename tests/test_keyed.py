@@ -1,6 +1,7 @@
 import re
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F, types as T
 
 from shoppulse.sources import keyed
@@ -50,51 +51,54 @@ def test_replace_partitions_drops_older_rows(spark):
     assert _rows(t, spark) == [("a", 4, "d1"), ("b", 2, "d2"), ("x", 7, "d1")]
 
 
-def _paths(table, spark):
-    """Version folders that a read of the table opens."""
-    return {re.search(r"kv_version=\d+", f).group() for f in table.read(spark).inputFiles() if "kv_version=" in f}
+def _folders(table, spark, kind="kv_version"):
+    """Folders of a kind that a read of the table opens."""
+    return {m.group() for f in table.read(spark).inputFiles() if (m := re.search(rf"{kind}=\d+", f))}
 
 
 def test_compaction_keeps_the_rows_and_leaves_merged_folders_unread(spark):
     t = _table()
-    assert t.compact(spark) == 0
+    assert t.compact(spark, 0) == 0
     t.write(spark.createDataFrame([("a", 1, "d1"), ("b", 2, "d2"), ("n", 0, None)], SCHEMA))
     t.write(spark.createDataFrame([("a", 3, "d1")], SCHEMA))
     expected = _sorted([("a", 3, "d1"), ("b", 2, "d2"), ("n", 0, None)])
-    assert len(_paths(t, spark)) == 2 and _rows(t, spark) == expected
-    assert t.compact(spark) == 2 and t.compact(spark) == 0
-    assert _paths(t, spark) == set() and _rows(t, spark) == expected
+    assert len(_folders(t, spark)) == 2 and _rows(t, spark) == expected
+    assert t.compact(spark) == 0  # such new versions may have others beside them that still run
+    assert t.compact(spark, 0) == 2 and t.compact(spark, 0) == 0
+    assert _folders(t, spark) == set() and _rows(t, spark) == expected
     # writers go on; the next compaction merges only the partitions they wrote to
     t.write(spark.createDataFrame([("b", 9, "d2"), ("c, d", 1, "d2")], SCHEMA))
     expected = _sorted([("a", 3, "d1"), ("b", 9, "d2"), ("c, d", 1, "d2"), ("n", 0, None)])
-    assert len(_paths(t, spark)) == 1 and _rows(t, spark) == expected
-    assert t.compact(spark) == 1 and _rows(t, spark) == expected
-    assert len({re.search(r"kv_snapshot=\d+", f).group() for f in t.read(spark).inputFiles()}) == 2
+    assert len(_folders(t, spark)) == 1 and _rows(t, spark) == expected
+    assert t.compact(spark, 0) == 1 and _rows(t, spark) == expected
+    assert len(_folders(t, spark, "kv_merged")) == 2
     t.write(spark.createDataFrame([("z", 0, "d2")], SCHEMA), replace_partitions=["d2"])
     expected = _sorted([("a", 3, "d1"), ("n", 0, None), ("z", 0, "d2")])
     assert _rows(t, spark) == expected
-    assert t.compact(spark) == 1 and _rows(t, spark) == expected
+    assert t.compact(spark, 0) == 1 and _rows(t, spark) == expected
 
 
-def test_writes_that_finish_after_a_compaction_count_from_their_start(spark, monkeypatch):
+def test_a_failed_or_running_write_is_never_read(spark):
     t = _table()
-    t.write(spark.createDataFrame([("a", 1, "d1"), ("b", 1, "d1"), ("e", 1, "d2")], SCHEMA))
-    write, repair = keyed._next_version(), keyed._next_version()
-    t.write(spark.createDataFrame([("b", 2, "d1")], SCHEMA))
-    t.compact(spark)
-    with monkeypatch.context() as m:
-        m.setattr(keyed, "_next_version", lambda: repair)
-        t.write(spark.createDataFrame([("c", 5, "d1")], SCHEMA), replace_partitions=["d1"])
-    expected = [("b", 2, "d1"), ("c", 5, "d1"), ("e", 1, "d2")]
-    assert _rows(t, spark) == expected
-    t.compact(spark)
-    with monkeypatch.context() as m:
-        m.setattr(keyed, "_next_version", lambda: write)
-        t.write(spark.createDataFrame([("a", 7, "d1"), ("e", 7, "d2")], SCHEMA))
-    expected = [("b", 2, "d1"), ("c", 5, "d1"), ("e", 7, "d2")]
-    assert _rows(t, spark) == expected
-    t.compact(spark)
-    assert _rows(t, spark) == expected
+    t.write(spark.createDataFrame([("a", 1, "d1"), ("b", 1, "d1")], SCHEMA))
+    # the first of two tasks finishes, the second fails
+    half = spark.range(0, 2, 1, 2).select(F.lit("a").alias("k"), F.when(F.col("id") == 1, F.raise_error(F.lit("lost")).cast("long"))
+                                          .otherwise(9).alias("v"), F.lit("d1").alias("day"))
+    with pytest.raises(Exception, match="lost"):
+        t.write(half, replace_partitions=["d1"])
+    # a write that still runs has files, but no mark that it is finished
+    running = f"{t.path}/kv_version={keyed._next_version()}"
+    spark.createDataFrame([("a", 7, False)], "k string, v long, kv_removed boolean").write \
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{running}/day=d1")
+    for _ in range(2):
+        assert _rows(t, spark) == [("a", 1, "d1"), ("b", 1, "d1")]
+        t.compact(spark, 0)
+
+
+def test_a_write_that_takes_too_long_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "WRITE_LIMIT_S", 0)
+    with pytest.raises(TimeoutError):
+        _table().write(spark.createDataFrame([("a", 1, "d1")], SCHEMA))
 
 
 def test_a_read_of_some_keys_keeps_replacements(spark):
@@ -104,7 +108,7 @@ def test_a_read_of_some_keys_keeps_replacements(spark):
     for _ in range(2):
         found = t.read(spark, keys_where=F.col("k").isin("a", "b")).collect()
         assert [tuple(r) for r in found] == [("b", 2, "d2")]
-        t.compact(spark)
+        t.compact(spark, 0)
 
 
 def test_a_table_without_partitions_compacts(spark):
@@ -112,5 +116,5 @@ def test_a_table_without_partitions_compacts(spark):
     t.partition_by = None
     for v in (1, 2):
         t.write(spark.createDataFrame([("a", v, "d1"), (f"k{v}", v, None)], SCHEMA))
-        t.compact(spark)
-    assert _paths(t, spark) == set() and _rows(t, spark) == [("a", 2, "d1"), ("k1", 1, None), ("k2", 2, None)]
+        t.compact(spark, 0)
+    assert _folders(t, spark) == set() and _rows(t, spark) == [("a", 2, "d1"), ("k1", 1, None), ("k2", 2, None)]

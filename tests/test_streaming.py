@@ -1,6 +1,7 @@
 """Streaming jobs agree with their batch form, across batches, late rows and restarts."""
 
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from shoppulse.sources.topics import decode_topic, read_topic_folder_stream
 from shoppulse.streaming import jobs
 from shoppulse.streaming.runner import AVAILABLE_NOW, progress_report
 from shoppulse.streaming.tables import (alert_index, device_day_table, hourly_device_table,
-                                        hourly_order_table, mirror_table, order_fact_table, sale_index,
+                                        hourly_order_table, mirror_table, new_device_table, order_fact_table, sale_index,
                                         user_table)
 
 from .helpers import T0, action, launch, order
@@ -45,6 +46,10 @@ def _stream(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
+def _stored_actions(spark, folder):
+    return lambda start, end: spark.read.schema(ACTION_LOG).parquet(folder).where(F.col("ts").between(start, end))
+
+
 def _sorted(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
@@ -133,6 +138,42 @@ def test_a_newer_order_version_replaces_the_old_one_however_late(spark):
     assert got == {("2024-06-01", "10"): (1, "10.00"), ("2024-06-02", "11"): (1, "25.00"), ("", "10"): (1, "0.00")}
 
 
+def test_totals_stay_exact_when_a_batch_is_done_again(spark):
+    totals = hourly_order_table(_folder())
+    rows = lambda *orders: spark.createDataFrame(
+        [(i, seq, None, "d", hour, Decimal(amount)) for i, seq, hour, amount in orders],
+        "id string, seq long, arrival_ts timestamp, create_date string, create_hour string, amount decimal(18,2)")
+    batches = [rows(("a", 1, "08", 1), ("b", 1, "08", 2)), rows(("a", 2, "09", 3), ("c", 1, None, 5)), rows(("a", 3, None, 3))]
+    expected = [{"08": (2, 3)}, {"08": (1, 2), "09": (1, 3)}, {"08": (1, 2)}]
+    for number, (batch, total) in enumerate(zip(batches, expected)):
+        for _ in range(2):
+            totals.add(batch, number)
+            assert {r.create_hour: (r.orders, r.order_amount) for r in totals.read(spark).collect()} == total
+        totals.compact(spark, 0)
+        totals.add(batch, number)
+        assert {r.create_hour: (r.orders, r.order_amount) for r in totals.read(spark).collect()} == total
+
+
+def test_a_failed_batch_leaves_no_half_of_a_total(spark, monkeypatch):
+    totals = hourly_order_table(_folder())
+    batch = spark.createDataFrame([("a", 1, None, "d", "08", None)], "id string, seq long, arrival_ts timestamp, "
+                                  "create_date string, create_hour string, amount decimal(18,2)")
+    with monkeypatch.context() as m:
+        m.setattr(totals.things, "write", lambda rows: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            totals.add(batch, 0)
+    totals.add(batch, 0)
+    assert [(r.orders, r.order_amount) for r in totals.read(spark).collect()] == [(1, 0)]
+
+
+def test_a_late_earlier_launch_moves_the_first_day_of_a_device(spark):
+    src, out, day = _folder(), _folder(), 86_400_000
+    for seq, (mid, ts) in enumerate([("m1", H9 + day), ("m2", H9 + day), ("m1", H9 + 2 * day), ("m1", H9), (None, H9)]):
+        spark.createDataFrame([launch(seq, mid, ts)], LAUNCH_LOG).coalesce(1).write.mode("append").parquet(src)
+    jobs.run_new_devices(_stream(spark, src, LAUNCH_LOG), out + "/t", out + "/cp", AVAILABLE_NOW)
+    assert sorted(map(tuple, new_device_table(out + "/t").read(spark).collect())) == [("2024-06-01", 1), ("2024-06-02", 1)]
+
+
 def test_a_late_click_cancels_an_alert_after_a_rebuild(spark):
     out = _folder()
     coupons = [action(k, "m1", T0 + k * 1000, uid=str(k)) for k in range(1, 5)]
@@ -193,7 +234,7 @@ def test_alert_stream_equals_batch(spark):
     df = spark.createDataFrame(rows, ACTION_LOG)
     src, out = _folder(), _folder()
     _append_files(df, src, "seq", 3)
-    jobs.run_coupon_alerts(_stream(spark, src, ACTION_LOG), out + "/idx", out + "/cp", AVAILABLE_NOW)
+    jobs.run_coupon_alerts(_stream(spark, src, ACTION_LOG), _stored_actions(spark, src), out + "/idx", out + "/cp", AVAILABLE_NOW)
     expected = al.coupon_alerts(df)
     assert expected.count() > 0
     assert _sorted(alert_index(out + "/idx").read(spark).select(*expected.columns)) == _sorted(expected)
@@ -205,7 +246,7 @@ def test_alerts_are_prompt_and_late_actions_correct_or_withdraw_them(spark):
     def arrive(*rows):
         """The alerts' minutes and accounts after one more micro-batch."""
         spark.createDataFrame(rows, ACTION_LOG).coalesce(1).write.mode("append").parquet(src)
-        jobs.run_coupon_alerts(_stream(spark, src, ACTION_LOG), out + "/idx", out + "/cp", AVAILABLE_NOW)
+        jobs.run_coupon_alerts(_stream(spark, src, ACTION_LOG), _stored_actions(spark, src), out + "/idx", out + "/cp", AVAILABLE_NOW)
         stored = spark.read.schema(ACTION_LOG).parquet(src)
         expected = al.coupon_alerts(stored)
         found = alert_index(out + "/idx").read(spark)
@@ -238,9 +279,9 @@ def test_the_mirror_follows_changes_in_feed_order(spark):
     held = {(r.seq, r.row_pos): (r.table_name, r.id, r.fields) for r in mirror_table(out + "/t").read(spark).collect()}
     assert held == {(6, 0): ("cart_info", None, {"n": "7"}), (8, 0): (None, "a", {"id": "a"}),
                     (10, 0): ("cart_info", "b", {"id": "b"}), (11, 1): ("cart_info", "c", {"id": "c", "n": "9"})}
-    # a snapshot remembers removals, so an older change cannot bring a row back
+    # merged rows remember removals, so an older change cannot bring a row back
     table = mirror_table(out + "/t")
-    table.compact(spark)
+    assert table.compact(spark, 0) > 0
     older = [("cart_info", "a", 4), ("cart_info", "new", 4)]
     table.write(spark.createDataFrame([(seq, 0, "shop", name, key, {}, None, f"shop.{name}") for name, key, seq in older],
                                       table.schema))
