@@ -9,10 +9,13 @@ matching is one JVM-side predicate over the day's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+import math
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions import has_all_tokens, search_tokens, share_pct
 from ..schemas import MONEY_SUM, SALE_DETAIL_FIELDS
+from ..session import work_dir
 
 # Age bands of the dashboard's pie chart: below 20, 20 to 29, 30 or more.
 AGE_BANDS = [("20岁以下", None, 20), ("20-30岁", 20, 30), ("30岁以上", 30, None)]
@@ -102,30 +105,46 @@ def page_hits(hits: DataFrame, page: int, size: int) -> DataFrame:
     return hits.orderBy("order_detail_id").offset((page - 1) * size).limit(size)
 
 
+def facet_rates(hits: DataFrame) -> DataFrame:
+    """One row for all hits: ``total`` and ``rateList``, the shares of two genders and of the age bands.
+
+    Hits are counted by gender, by age and in all in one pass; what follows
+    works on those few counts.
+    """
+    counts = (hits.groupingSets([["user_gender"], ["user_age"], []], "user_gender", "user_age")
+              .agg(F.count("*").alias("n"), F.grouping_id().alias("left_out")))
+    gender = (F.col("left_out") == 1) & F.col("user_gender").isNotNull()
+
+    def band(lo: int | None, hi: int | None) -> Column:
+        inside = (F.col("left_out") == 2) & (F.col("user_age") >= (lo or -(1 << 31)))
+        return F.coalesce(F.sum(F.when(inside & (F.col("user_age") < hi) if hi else inside, F.col("n"))), F.lit(0))
+
+    one = counts.agg(
+        F.coalesce(F.max(F.when(F.col("left_out") == 3, F.col("n"))), F.lit(0)).alias("total"),
+        F.slice(F.array_sort(F.collect_list(F.when(gender, F.struct((-F.col("n")).alias("n"), "user_gender")))), 1, 2).alias("top"),
+        *[band(lo, hi).alias(f"band{k}") for k, (_, lo, hi) in enumerate(AGE_BANDS)])
+    total = F.col("total")
+    label = lambda g: F.when(g == "M", GENDER_LABELS["M"]).otherwise(GENDER_LABELS["other"])
+    genders = F.transform("top", lambda g: F.struct(label(g["user_gender"]).alias("name"), share_pct(-g["n"], total).alias("value")))
+    bands = [F.struct(F.lit(name).alias("name"), share_pct(F.col(f"band{k}"), total).alias("value"))
+             for k, (name, _, _) in enumerate(AGE_BANDS)]
+    return one.select("total", F.concat(F.array_sort(genders), F.array(*bands)).alias("rateList"))
+
+
 def search_sales(sales: DataFrame, day: str, keyword: str, page: int = 1,
                  size: int = 20) -> DataFrame:
     """One result row: ``total``, ``rateList`` (gender shares, then age bands), ``saleList``.
 
-    The hits are computed once and cached for the three facets; the page is
-    a bounded top-k, so no facet collects the hits anywhere.
+    The day's hits are found once and kept in the shared working folder; shares
+    and page are taken from there.  The page is a bounded top-k.
     """
-    hits = keyword_matches(sales, day, keyword)
-    total = hits.select(F.count("*").alias("total"))
-    genders = gender_share(hits).select(F.lit(0).alias("grp"), F.lit(0).alias("pos"), "name", "rate")
-    bands = age_band_share(hits).select(F.lit(1).alias("grp"), "pos", F.col("band").alias("name"),
-                                        "rate")
-    rates = genders.unionByName(bands).agg(
-        F.array_sort(F.collect_list(F.struct("grp", "pos", "name", "rate"))).alias("r"))
-    rate_list = rates.select(F.transform("r", lambda x: F.struct(
-        x["name"].alias("name"), x["rate"].alias("value"))).alias("rateList"))
+    work_dir(sales.sparkSession)
+    hits = keyword_matches(sales, day, keyword).checkpoint()
     page_rows = page_hits(hits, page, size).agg(
         F.array_sort(F.collect_list(F.struct(*SALE_DETAIL_FIELDS))).alias("saleList"))
-    # each part is a global aggregate of exactly one row; a constant key lines them up
+    # each part has exactly one row; a constant key lines them up
     one = F.lit(1).alias("k")
-    return (total.select(one, "total")
-            .join(rate_list.select(one, "rateList"), "k")
-            .join(page_rows.select(one, "saleList"), "k")
-            .drop("k"))
+    return facet_rates(hits).withColumn("k", one).join(page_rows.withColumn("k", one), "k").drop("k")
 
 
 def relevance_search(sales: DataFrame, day: str, keyword: str, page: int = 1, size: int = 20,
@@ -133,29 +152,22 @@ def relevance_search(sales: DataFrame, day: str, keyword: str, page: int = 1, si
     """Keyword hits of ``day`` ranked by BM25 relevance of the product name, one page.
 
     Term statistics (document frequency, average name length) come from all
-    sale rows, as a search index over the whole table would hold them.  A
-    hit must still contain every keyword token.  Ties are broken by line id.
+    sale rows, as a search index over the whole table would hold them; they
+    are one small row.  A hit must still contain every keyword token.  Ties
+    are broken by line id.
     """
-    spark = sales.sparkSession
-    docs = sales.where(F.col("sku_name").isNotNull()).select(
-        "order_detail_id", search_tokens("sku_name").alias("toks"))
-    n_docs = docs.select(F.count("*")).scalar()
-    avg_len = docs.select(F.avg(F.size("toks"))).scalar()
-    q = spark.range(1).select(F.explode(F.array_distinct(search_tokens(F.lit(keyword)))).alias("token"))
-    doc_freq = (docs.select(F.explode(F.array_distinct("toks")).alias("token"))
-                .join(q, "token", "left_semi").groupBy("token").agg(F.count("*").alias("df")))
-    idf = doc_freq.select("token", F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"))
-    hits = keyword_matches(sales, day, keyword)
-    terms = hits.select("order_detail_id", search_tokens("sku_name").alias("toks"))
-    tf = (terms.select("order_detail_id", F.size("toks").alias("dl"), F.explode("toks").alias("token"))
-          .join(q, "token", "left_semi")
-          .groupBy("order_detail_id", "dl", "token").agg(F.count("*").alias("tf")))
-    score = (tf.join(idf, "token")
-             .select("order_detail_id", (F.col("idf") * F.col("tf") * (k1 + 1)
-                     / (F.col("tf") + k1 * (1 - b + b * F.col("dl") / avg_len))).alias("s"))
-             .groupBy("order_detail_id").agg(F.sum("s").alias("score")))
-    ranked = hits.join(score, "order_detail_id")
-    top = ranked.orderBy(F.desc("score"), "order_detail_id").offset((page - 1) * size).limit(size)
+    terms = sales.sparkSession.range(1).select(F.array_distinct(search_tokens(F.lit(keyword)))).first()[0]
+    names = sales.where(F.col("sku_name").isNotNull()).select(search_tokens("sku_name").alias("toks"))
+    n, avg_len, *found = names.agg(F.count("*"), F.avg(F.size("toks")), *[
+        F.count_if(F.array_contains("toks", t)) for t in terms]).first()
+    length = F.size("toks")
+    score = F.lit(0.0)
+    for term, df in zip(terms, found):
+        tf = F.size(F.filter("toks", lambda t: t == F.lit(term)))
+        weight = math.log(1 + (n - df + 0.5) / (df + 0.5))
+        score = score + F.lit(weight) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length / F.lit(avg_len)))
+    hits = keyword_matches(sales, day, keyword).withColumn("toks", search_tokens("sku_name")).withColumn("score", score)
+    top = hits.orderBy(F.desc("score"), "order_detail_id").offset((page - 1) * size).limit(size)
     rank = F.row_number().over(Window.orderBy(F.desc("score"), "order_detail_id"))
     return top.withColumn("rank", (rank + (page - 1) * size).cast("int")).select(
         "rank", F.round("score", 6).alias("score"), *SALE_DETAIL_FIELDS)

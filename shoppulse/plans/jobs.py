@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..schemas import INPUTS, LAUNCH_FIELDS, SALE_DETAIL_FIELDS
+from ..functions import parse_day
+from ..schemas import INPUTS, LAUNCH_FIELDS, MONEY_SUM, SALE_DETAIL_FIELDS
 from ..session import new_run_dir
 from ..sources import read_table, read_table_stream
 from ..sources.keyed import scan_day
@@ -18,7 +19,8 @@ from ..sources.topics import decode_topic, read_topic_folder_stream
 from ..streaming import jobs
 from ..streaming.runner import AVAILABLE_NOW
 from ..streaming.tables import (alert_index, device_day_table, hourly_device_table,
-                                hourly_order_table, order_fact_table, sale_index, user_table)
+                                hourly_order_table, new_device_table, order_fact_table, sale_index, user_table)
+from ..streaming.totals import RunningTotals
 from ..operators.orders import ORDER_FACT_FIELDS
 from ..operators.search import search_sales
 from . import DEFAULT_DAY, DEFAULT_KEYWORD, DEFAULT_PAGE, DEFAULT_PAGE_SIZE
@@ -69,6 +71,32 @@ def stream_order_amount_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_order_table(f"{run_dir}/table").read(spark)
 
 
+def dashboard_totals(spark: SparkSession, devices: RunningTotals, new_devices: RunningTotals, orders: RunningTotals,
+                     day: str) -> DataFrame:
+    """Three labelled rows for ``day`` from the totals that the live jobs keep: devices, new devices, order amount."""
+    # labels shown on the dashboard: daily active, new devices, new sales
+    rows = [("dau", "新增日活", devices.read(spark, F.col("log_date") == day), "devices"),
+            ("new_add", "新增设备数", new_devices.read(spark, F.col("first_date") == day), "new_devices"),
+            ("order_amount", "新增交易额", orders.read(spark, F.col("create_date") == day), "order_amount")]
+    parts = [of_day.agg(F.coalesce(F.sum(value), F.lit(0)).cast(MONEY_SUM).alias("value"))
+             .select(F.lit(key).alias("id"), F.lit(label).alias("name"), "value") for key, label, of_day, value in rows]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def realtime_totals(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The dashboard's totals for ``day``, read from the small tables that three live jobs keep."""
+    parse_day(day)
+    run_dir = new_run_dir(spark, "realtime_totals")
+    launches = read_table_stream(spark, base_dir, "launch_log")
+    jobs.run_hourly_active_devices(launches, f"{run_dir}/devices", f"{run_dir}/hourly", f"{run_dir}/checkpoint-hourly",
+                                   AVAILABLE_NOW)
+    jobs.run_new_devices(launches, f"{run_dir}/new", f"{run_dir}/checkpoint-new", AVAILABLE_NOW)
+    jobs.run_order_amount_hourly(read_table_stream(spark, base_dir, "order_info"), f"{run_dir}/orders",
+                                 f"{run_dir}/checkpoint-orders", AVAILABLE_NOW)
+    return dashboard_totals(spark, hourly_device_table(f"{run_dir}/hourly", f"{run_dir}/devices"),
+                            new_device_table(f"{run_dir}/new"), hourly_order_table(f"{run_dir}/orders"), day)
+
+
 def maintain_user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current user table kept by the user-dimension job."""
     run_dir = new_run_dir(spark, "user_dimension")

@@ -12,24 +12,42 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import functions as F
+
 from ..schemas import INPUTS
 from ..session import build_session
-from ..sources.topics import decode_topic, read_topic, read_topic_folder_stream
+from ..sources.topics import decode_topic, read_topic, read_topic_folder_stream, read_topic_since
 from . import jobs
 from .runner import AVAILABLE_NOW, DEFAULT_TRIGGER, ProgressPrinter, progress_report
 
 
 def _source(spark, args, table: str, path: str):
-    if args.kafka:
-        return decode_topic(read_topic(spark, path, args.kafka), INPUTS[table])
-    if args.topics:
-        return decode_topic(read_topic_folder_stream(spark, args.topics, path), INPUTS[table])
+    if args.kafka or args.topics:
+        read = lambda: read_topic(spark, path, args.kafka) if args.kafka else read_topic_folder_stream(spark, args.topics, path)
+        if args.rejects:
+            jobs.run_rejected_messages(read(), table, f"{args.rejects}/{path}", f"{args.checkpoint}-rejects-{path}", args.trigger)
+        return decode_topic(read(), INPUTS[table])
     reader = spark.readStream.schema(INPUTS[table])
     if args.max_files:
         reader = reader.option("maxFilesPerTrigger", args.max_files)
     return reader.parquet(path)
 
 
+def _stored_actions(spark, args):
+    """The actions of a time range, from where the job reads them."""
+    if args.topics:
+        return jobs.stored_topic_actions(spark, args.topics)
+
+    def of_range(start_ms: int, end_ms: int):
+        if args.kafka:
+            actions = decode_topic(read_topic_since(spark, args.input, args.kafka, start_ms), INPUTS["action_log"])
+        else:
+            actions = spark.read.schema(INPUTS["action_log"]).parquet(args.input)
+        return actions.where(F.col("ts").between(start_ms, end_ms))
+
+    return of_range
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="python -m shoppulse.streaming")
     p.add_argument("job", choices=["daily-active-devices", "hourly-active-devices", "new-devices", "order-facts",
@@ -46,6 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--trigger", default=DEFAULT_TRIGGER)
     p.add_argument("--kafka", help="Kafka bootstrap servers")
     p.add_argument("--topics", help="topic folder written by collect-app-logs or route-change-feed")
+    p.add_argument("--rejects", help="folder that notes the messages of a topic that hold no record")
     p.add_argument("--max-files", type=int, default=None)
     args = p.parse_args(argv)
 
@@ -72,7 +91,8 @@ def main(argv: list[str] | None = None) -> None:
                                      _source(spark, args, "order_detail", args.lines),
                                      args.users, out, cp, trig)
     elif args.job == "coupon-alerts":
-        q, counts = jobs.run_coupon_alerts(_source(spark, args, "action_log", args.input), out, cp, trig)
+        q, counts = jobs.run_coupon_alerts(_source(spark, args, "action_log", args.input), _stored_actions(spark, args),
+                                           out, cp, trig)
     elif args.job == "mirror-tables":
         q, counts = jobs.run_mirror_tables(_source(spark, args, "change_entry", args.input), out, cp, trig)
     elif args.job == "coupon-alerts-from-logs":

@@ -27,7 +27,8 @@ from ..operators.sales import (DEFAULT_TOLERANCE_S, enrich_users, latest_users,
                                order_side, within)
 from ..schemas import INPUTS, LAUNCH_FIELDS, SALE_DETAIL_FIELDS
 from ..sources.keyed import REMOVED, KeyedTable
-from ..sources.topics import decode_topic, read_topic_folder, read_topic_folder_stream, start_topic_folder
+from ..sources.topics import (decode_topic, read_topic_folder, read_topic_folder_stream, rejected_messages, sent,
+                              start_topic_folder)
 from .alerts import StoredActions, alerts_of_windows, judged_windows
 from .runner import DEFAULT_TRIGGER, BatchCounts, counts_after_restart, run, with_trigger
 from .tables import (alert_index, device_day_table, hourly_device_table, hourly_order_table,
@@ -258,6 +259,9 @@ def run_sale_index_from_changes(entries: DataFrame, out_dir: str, checkpoint_dir
     spark, topics = entries.sparkSession, f"{out_dir}/topics"
     start_topic_folder(spark, topics)
     run_route_change_feed(entries, out_dir, f"{checkpoint_dir}/router", trigger)
+    for table in ("order_info", "order_detail", "user_info"):
+        run_rejected_messages(read_topic_folder_stream(spark, topics, table), table, f"{out_dir}/rejects/{table}",
+                              f"{checkpoint_dir}/rejects-{table}", trigger)
 
     def feed(table: str) -> DataFrame:
         return decode_topic(read_topic_folder_stream(spark, topics, table), INPUTS[table])
@@ -390,10 +394,10 @@ def run_collect_app_logs(raw: DataFrame, out_dir: str, checkpoint_dir: str,
                .format("text").partitionBy("log_date").option("path", f"{out_dir}/archive")
                .option("checkpointLocation", f"{checkpoint_dir}/archive").queryName("log_archive"))
     queries.append(with_trigger(archive, trigger).start())
-    messages = stamped.select(F.col("route").alias("topic"), F.col("log").alias("value"), "seq",
-                              "log_date", F.current_timestamp().alias("arrival_ts"))
+    messages = stamped.select(F.col("route").alias("topic"), F.get_json_object("log", "$.mid").alias("key"),
+                              F.col("log").alias("value"), "seq", "log_date", F.current_timestamp().alias("arrival_ts"))
     if bootstrap_servers:
-        topics = (messages.select("topic", "value").writeStream.format("kafka")
+        topics = (sent(messages).writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers))
     else:
         topics = (messages.writeStream.format("parquet").partitionBy("topic")
@@ -407,6 +411,17 @@ def run_collect_app_logs(raw: DataFrame, out_dir: str, checkpoint_dir: str,
     return [run(q, trigger) for q in queries]
 
 
+def run_rejected_messages(messages: DataFrame, table: str, out_dir: str, checkpoint: str,
+                          trigger: str = DEFAULT_TRIGGER):
+    """Note each message of a topic that holds no record of ``table``, by its position and with the reason.
+
+    The jobs that read the topic leave these messages out.
+    """
+    writer = (rejected_messages(messages, INPUTS[table]).writeStream.format("parquet").option("path", out_dir)
+              .option("checkpointLocation", checkpoint).queryName(f"rejected_{table}"))
+    return run(with_trigger(writer, trigger).start(), trigger)
+
+
 def run_route_change_feed(entries: DataFrame, out_dir: str, checkpoint: str,
                           trigger: str = DEFAULT_TRIGGER, db: str = "shop",
                           bootstrap_servers: str | None = None):
@@ -416,10 +431,10 @@ def run_route_change_feed(entries: DataFrame, out_dir: str, checkpoint: str,
     """
     flat = ingest.flatten_changes(ingest.route_changes(entries, db), "arrival_ts")
     arrival = F.col("arrival_ts") if "arrival_ts" in flat.columns else F.current_timestamp()
-    messages = flat.select("topic", F.to_json("fields").alias("value"), "seq", "row_pos",
-                           "event_type", "fields", arrival.alias("arrival_ts"))
+    messages = flat.select("topic", F.try_element_at("fields", F.lit("id")).alias("key"), F.to_json("fields").alias("value"),
+                           "seq", "row_pos", "event_type", "fields", arrival.alias("arrival_ts"))
     if bootstrap_servers:
-        writer = (messages.select("topic", "value").writeStream.format("kafka")
+        writer = (sent(messages).writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers))
     else:
         writer = messages.writeStream.format("parquet").partitionBy("topic").option("path", f"{out_dir}/topics")

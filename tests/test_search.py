@@ -62,6 +62,17 @@ def test_search_totals_shares_and_pages_of_known_sales(spark):
     assert [tuple(x) for x in r.rateList] == [("女", 50.0), ("男", 33.3), ("20岁以下", 16.7), ("20-30岁", 33.3), ("30岁以上", 33.3)]
 
 
+def test_a_search_without_hits(spark):
+    r = search.search_sales(_hits(spark), "2024-06-01", "手机").first()
+    assert (r.total, r.saleList) == (0, []) and [x.value for x in r.rateList] == [0.0, 0.0, 0.0]
+
+
+def test_a_search_joins_sales_once(spark, small_dir):
+    found = sale_plans.search_sales(spark, small_dir, "2024-06-05", "red", 1, 5)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "parquet" not in plan.lower()  # only the two parts of the result are joined
+
+
 def test_the_stored_index_gives_the_same_search_result(spark, small_dir):
     args = (spark, small_dir, "2024-06-05", "red", 1, 5)
     assert job_plans.search_sale_index(*args).collect() == sale_plans.search_sales(*args).collect()
