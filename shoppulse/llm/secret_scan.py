@@ -30,8 +30,6 @@ ENCODINGS = [
 FALSE_DISCOVERY_RATE = 0.05
 # Strings that random bytes match or exceed in unevenness with less than this chance are not random.
 UNEVEN = 1e-4
-# Letters at the start of each text from which letter pairs are counted.
-COUNTED_CHARS = 1000
 # Words that are counted beside those of the texts, which may be few.
 COMMON_WORDS = """
 the of and to in for is on that with are this from be or by not have all can will one new has more page time their other use
@@ -105,7 +103,7 @@ def learn_writing(docs: DataFrame, text: str = "text") -> Column:
     Pairs of letters are counted in words of the texts.  A string can also
     start a new word anywhere, as joined words and names in camel case do.
     """
-    plain = F.translate(F.lower(F.substring(F.col(text), 1, COUNTED_CHARS)), "123456789", "0" * 9)
+    plain = F.translate(F.lower(F.col(text)), "123456789", "0" * 9)
     words = (docs.select(F.explode(F.regexp_extract_all(plain, F.lit("[a-z0]+"), F.lit(0))).alias("word"))
              .where(F.rlike("word", F.lit(f"^([a-z]{{1,{SHORTEST - 1}}}|0+)$"))).groupBy("word").count())
     pairs = F.transform(F.sequence(F.lit(1), F.length("word") + 1),
@@ -183,8 +181,8 @@ def _marks(text: Column, writing: Column) -> Column:
     known = F.concat(*[_spans(text, pattern, rank, group, least)
                        for rank, (_, pattern, group, least) in enumerate(FORMS)])
 
-    def tested(span: Column) -> Column:
-        token = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+    def tested(part: Column) -> Column:
+        span, token = part["span"], part["token"]
         mixed = F.rlike(token, F.lit("[0-9]")) & F.rlike(token, F.lit("[A-Za-z]"))
         range_ = F.floor(F.log2((span["end"] - span["start"]) / SHORTEST)).cast("int")
         # steps count down from p = 1, rounded up
@@ -192,12 +190,19 @@ def _marks(text: Column, writing: Column) -> Column:
         return F.struct(span.alias("span"), range_.alias("range"), F.when(mixed, step).alias("step"))
 
     def marked(found: Column) -> Column:
-        rest = F.flatten(F.transform(found["tokens"], lambda t: _without(t, found["known"])))
-        tokens = F.transform(F.filter(rest, lambda t: t["end"] - t["start"] >= SHORTEST), tested)
+        # strings come from the matches, as cutting each out of the whole text would take text length times strings
+        def parts(token: Column) -> Column:
+            left = F.filter(_without(token["span"], found["known"]), lambda s: s["end"] - s["start"] >= SHORTEST)
+            return F.transform(left, lambda s: F.struct(s.alias("span"), F.substring(
+                token["string"], s["start"] - token["span"]["start"] + 1, s["end"] - s["start"]).alias("token")))
+
+        tokens = F.transform(F.flatten(F.transform(found["tokens"], parts)), tested)
         return F.struct(found["known"].alias("known"), F.filter(tokens, lambda t: t["step"].isNotNull()).alias("tokens"))
 
     # an array of one, so that the places are found once
-    found = F.struct(F.array_sort(known).alias("known"), _spans(text, TOKEN, len(FORMS), 0, SHORTEST).alias("tokens"))
+    strings = F.zip_with(_spans(text, TOKEN, len(FORMS), 0, SHORTEST), F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)),
+                         lambda span, string: F.struct(span.alias("span"), string.alias("string")))
+    found = F.struct(F.array_sort(known).alias("known"), strings.alias("tokens"))
     return F.element_at(F.transform(F.array(found), marked), 1)
 
 
