@@ -16,6 +16,8 @@ SAMPLE_DOC_CHARS = 20_000
 FEATURES = 4000
 MIN_DOCS = 5
 ROUNDS = 400
+# Texts with many more sentences need more proof of each, or else the small doubts in a long text would add up.
+USUAL_SENTENCES = 100
 
 # Words, or the end of a sentence.
 TOKEN = re.compile(r"[^\W\d_]+|[.!?\n]+")
@@ -54,9 +56,9 @@ class ToxicityModel:
         return self.bias + (np.add.reduceat(weights, starts) if tokens else np.zeros(0)), starts
 
     def score(self, text: str | None) -> float:
-        """Chance that at least one sentence is toxic."""
+        """Chance that at least one sentence is toxic, which long texts are not more likely to have from the outset."""
         odds, _ = self.sentences(text)
-        return float(-np.expm1(-np.logaddexp(0, odds).sum()))
+        return float(-np.expm1(-np.logaddexp(0, odds - np.log1p(len(odds) / USUAL_SENTENCES)).sum()))
 
     def offending(self, text: str | None, least: float = 0.5) -> list[dict[str, float]]:
         """Sentences with a score of at least ``least``: start, end (code points) and score."""
@@ -105,10 +107,11 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> ToxicityMode
             feature += hits
             owner.append(d)
     sentence, feature, owner = np.array(sentence, int), np.array(feature, int), np.array(owner, int)
+    length = np.log1p(np.bincount(owner, minlength=len(docs)) / USUAL_SENTENCES)[owner]
     theta = np.append(np.zeros(len(names)), -5.0)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, ROUNDS + 1):
-        odds = theta[-1] + np.bincount(sentence, theta[feature], len(owner))
+        odds = theta[-1] - length + np.bincount(sentence, theta[feature], len(owner))
         total = np.bincount(owner, np.logaddexp(0, odds), len(docs))  # -log(1 - score)
         slope = weight * np.where(toxic == 1, -1 / np.expm1(np.maximum(total, 1e-9)), 1.0)
         pull = slope[owner] / (1 + np.exp(-odds))
@@ -140,7 +143,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     rows = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
             .where(F.length("text") <= sample_doc_chars)
             .join(F.broadcast(taken), "id")  # 2 * sample_docs rows
-            .orderBy("id", "text").limit(2 * sample_docs).collect())
+            .groupBy("id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).orderBy("id").collect())
     label = np.array([r["toxic"] for r in rows], int)
     number = np.bincount(label, minlength=2)
     if not number.all():

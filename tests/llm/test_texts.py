@@ -177,3 +177,17 @@ def test_columns_of_pieces(spark, model_file):
     back = coded.select("*", decoded_column(model, "ids").alias("text")).orderBy("doc_id").collect()
     assert [r["text"] for r in back] == ["A lamp.\n  Two", "", "", " "] and all(r["restored"] for r in back)
     assert coded.where(F.size("ids") == 0).count() == 2
+
+
+def test_a_long_clean_text_stays_clean_and_its_toxic_sentence_is_found():
+    # made-up sentences, some with an insult
+    rows = list(toxic_texts(random.Random(6), 600))
+    toxic = np.array([y for _, y in rows])
+    model = fit([t for t, _ in rows], toxic, np.ones(len(rows)))
+    clean = " ".join(t for t, y in rows if not y)
+    book = " ".join([clean] * (1 + 1_000_000 // len(clean)))
+    assert len(book) >= 1_000_000 and model.score(book) < 0.5
+    insult = max((t for t, y in rows if y), key=model.score)
+    found = model.offending(f"{book} {insult} {book}")
+    assert model.score(f"{book} {insult} {book}") > model.score(f"{book} {book}")
+    assert any(len(book) < s["start"] <= len(book) + len(insult) for s in found)
