@@ -11,11 +11,10 @@ from ..session import work_dir
 from .runs import lookup
 
 MIN_WORDS = 10
-# Largest share of words in repeated five-word windows, of symbols and of shouted (!!) words, in percent.
+# Words in repeated five-word windows, and symbols or shouts (!!), for each hundred words, at most.
 MAX_REPEATED = 20
-MAX_SYMBOLS = 10
-MAX_SHOUTED = 10
-# A host is rejected if more than this share of its documents is expected to fail.
+MAX_FLAWS = 10
+# A host loses all its documents if more than this share of them is expected to fail.
 MAX_HOST_FAILURES = 0.5
 
 WINDOW = 5
@@ -68,13 +67,29 @@ def _base_failed(c: Column) -> Column:
     return (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEATED * c["n_words"])
 
 
+def _flaws(c: Column) -> Column:
+    """Symbols or shouts, whichever are more, times a hundred."""
+    return 100 * F.greatest(c["n_symbols"], c["n_shouted"])
+
+
 def _failed(c: Column) -> Column:
-    return (_base_failed(c) | (100 * c["n_symbols"] > MAX_SYMBOLS * c["n_words"])
-            | (100 * c["n_shouted"] > MAX_SHOUTED * c["n_words"]))
+    """Whether a document counts as a failure of its host."""
+    return _base_failed(c) | (_flaws(c) > MAX_FLAWS * c["n_words"])
+
+
+def _kept(c: Column, host_failures: Column) -> Column:
+    """The verdict: the more a host's documents fail, the fewer flaws any of them may have.
+
+    The full ``MAX_FLAWS`` are allowed where none is expected to fail, none at
+    ``MAX_HOST_FAILURES``, and beyond that no document stays.  A document
+    without a host is judged by itself.
+    """
+    allowed = MAX_FLAWS * (1 - F.coalesce(host_failures, F.lit(0.0)) / MAX_HOST_FAILURES)
+    return ~_base_failed(c) & (_flaws(c) <= allowed * c["n_words"])
 
 
-def rejected_hosts(rows: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
-    """Hosts whose documents mostly fail.
+def host_failure_rates(rows: DataFrame) -> DataFrame:
+    """The share of each host's documents that is expected to fail: ``host`` and ``host_failures``.
 
     ``rows`` has ``host`` and ``failed``.  Each host's rate of failures is
     shrunk towards that of all hosts by a beta prior, fitted to the hosts'
@@ -92,31 +107,31 @@ def rejected_hosts(rows: DataFrame, max_failures: float = MAX_HOST_FAILURES) ->
         # what hosts differ by beyond the chance of drawing their documents
         between = min(max(variance - spread * noise, spread * 1e-3), spread * 0.5)
         alpha, beta = mean * (spread / between - 1), (1 - mean) * (spread / between - 1)
-    expected = (F.col("bad") + alpha) / (F.col("n") + alpha + beta)
-    return hosts.where(expected > max_failures).select("host", F.lit(True).alias("host_rejected"))
+    return hosts.select("host", ((F.col("bad") + alpha) / (F.col("n") + alpha + beta)).alias("host_failures"))
 
 
 def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """Counts and verdict for every document.
 
     Returns ``doc_id``, the counts, ``base_failed`` (too short or too
-    repetitive) and ``kept``.  A document is kept if it passes all rules and
-    its host is not rejected.  A null text has no words, so it fails.
+    repetitive), ``host_failures`` (the share of its host's documents that is
+    expected to fail; null without a host) and ``kept``, which follows from
+    both.  A null text has no words, so it fails.
     """
     work_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), measured(text).alias("c")).checkpoint()
-    rows = rows.withColumn("failed", _failed(F.col("c")))
-    judged = lookup(rows, rejected_hosts(rows), "host")
-    return judged.select("doc_id", "c.*", _base_failed(F.col("c")).alias("base_failed"),
-                         (~F.col("failed") & F.col("host_rejected").isNull()).alias("kept"))
+    hosts = host_failure_rates(rows.select("host", _failed(F.col("c")).alias("failed")))
+    return lookup(rows, hosts, "host").select(
+        "doc_id", "c.*", _base_failed(F.col("c")).alias("base_failed"), "host_failures",
+        _kept(F.col("c"), F.col("host_failures")).alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """``docs`` without the documents that fail a rule or come from a rejected host.
+    """The rows of ``docs`` that ``judge_documents`` keeps.
 
     Texts are measured twice, for the hosts and for the result.
     """
     work_dir(docs.sparkSession)
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(host).alias("host"), _failed(measured(text)).alias("failed"))
-    hosts = rejected_hosts(rows.select("host", "failed"))
-    return lookup(rows.where("not failed"), hosts, "host").where("host_rejected is null").select("doc.*")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(host).alias("host"), measured(text).alias("c"))
+    hosts = host_failure_rates(rows.select("host", _failed(F.col("c")).alias("failed")))
+    return lookup(rows, hosts, "host").where(_kept(F.col("c"), F.col("host_failures"))).select("doc.*")

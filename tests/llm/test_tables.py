@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm import queries
 from shoppulse.llm.mixture import mix_sources, source_exponent
-from shoppulse.llm.quality import judge_documents, keep_good_documents, measure, rejected_hosts
+from shoppulse.llm.quality import host_failure_rates, judge_documents, keep_good_documents, measure
 from shoppulse.llm.shards import byte_shards
 
 from .helpers import documents
@@ -100,9 +100,41 @@ def test_verdicts_of_documents_and_hosts(spark):
     assert judge_documents(docs.limit(0)).count() == 0 and keep_good_documents(docs.limit(0)).count() == 0
 
 
-def test_a_host_with_one_failure_is_not_rejected(spark):
+def test_a_host_with_one_failure_is_not_judged_by_it(spark):
     rows = [(f"h{k}", j < 2) for k in range(30) for j in range(20)] + [("one", True)]
-    assert rejected_hosts(spark.createDataFrame(rows, "host string, failed boolean")).count() == 0
+    rates = dict(host_failure_rates(spark.createDataFrame(rows, "host string, failed boolean")).collect())
+    assert rates["h0"] == pytest.approx(0.1, abs=0.02) and rates["h0"] < rates["one"] < 0.5
+
+
+def plain_verdicts(texts, hosts):
+    """Counts, shrunk host rates and verdicts, document by document."""
+    found = [(*plain_measure(t), (t or "").count("!!")) for t in texts]
+    base = [n < 10 or 100 * again > 20 * n for n, _, _, _, again, _ in found]
+    flaws = [max(symbols, shouts) / n if n else 0 for n, _, symbols, _, _, shouts in found]
+    size, bad = Counter(h for h in hosts if h), Counter()
+    for h, b, f in zip(hosts, base, flaws):
+        bad[h] += h is not None and (b or f > 0.1)
+    mean = sum(bad[h] for h in size) / sum(size.values())
+    rates = [bad[h] / n for h, n in size.items()]
+    center, noise = sum(rates) / len(rates), sum(1 / n for n in size.values()) / len(size)
+    variance = sum((r - center) ** 2 for r in rates) / len(rates)
+    spread = mean * (1 - mean)
+    weight = spread / min(max(variance - spread * noise, spread / 1000), spread / 2) - 1
+    expected = {h: (bad[h] + mean * weight) / (n + weight) for h, n in size.items()}
+    return [not b and f <= 0.1 * (1 - expected.get(h, 0) / 0.5) for h, b, f in zip(hosts, base, flaws)]
+
+
+def test_hosts_decide_how_many_flaws_a_document_may_have(spark):
+    rng = random.Random(8)
+    share = {"good": 0.0, "fair": 0.2, "poor": 0.4, "worst": 0.9, None: 0.5}
+    hosts = [rng.choice(list(share)) for _ in range(1500)]
+    # unlike words, so that no window repeats, with up to 9 symbols for each hundred of them
+    texts = ["short" if rng.random() < share[h] else " ".join([*(f"w{k}" for k in range(100)), "#" * rng.randrange(10)]) for h in hosts]
+    kept = [r["kept"] for r in judge_documents(documents(spark, texts, sources=hosts, extra=True)).orderBy("doc_id").collect()]
+    assert kept == plain_verdicts(texts, hosts)
+    flawed = [h for h, t, k in zip(hosts, texts, kept) if k and t.count("#") > 6]
+    assert {"good", None} == set(flawed) and "worst" not in {h for h, k in zip(hosts, kept) if k}
+    assert {"fair", "poor"} <= {h for h, k in zip(hosts, kept) if k}
 
 
 @pytest.mark.parametrize("name", ["page_main_text", "vector_groups", "document_languages", "document_shards", "document_groups",
