@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import re
+from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -23,11 +25,22 @@ footer sidebar aside widget related recommended share sharing social comment com
 login search pagination pager copyright legal
 """.split())
 COMMENT_WORDS = frozenset("comment comments reply replies respond disqus".split())
+# Words that are joined to those above: commentlist, relatedposts, userComments.
+OWNERS = "user reader post page site article top more".split()
+HOLDERS = """
+list box area wrap wrapper section form block bar post posts article articles story stories link links item items
+container content thread panel
+""".split()
+JOINED = re.compile(f"(?:{'|'.join(OWNERS)})?({'|'.join(sorted(ASIDE_WORDS))})(?:{'|'.join(HOLDERS)})?")
+# What a section of an article may be about, so its id does not set it aside.
+TOPIC_WORDS = frozenset("""
+alert banner consent cookie cookies copyright header legal login menu navigation notice search social
+""".split())
 # A class with one of these words tells what an element has or is about, not what it is.
 ABOUT_WORDS = frozenset("has with no without category tag topic".split())
-# A heading is never beside the text by its class, and an id of these is a place to link to.
+# A heading is never beside the text by its class, and its id or a paragraph's is a place to link to.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-ANCHORS = HEADINGS | {"section", "p"}
+ANCHORS = HEADINGS | {"p"}
 # Share of the page's text from which a hinted element is not beside the text.  Comments can be longer than their article.
 MOST, MOST_COMMENTS = 0.5, 0.9
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu".split())
@@ -48,6 +61,8 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"o
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(" + RAW + r")\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*+)>|<[!?][^>]*+>", re.I | re.S)
+UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 
@@ -63,15 +78,25 @@ class Node:
         self.density = self.total = 0.0
 
 
+@functools.lru_cache(maxsize=10_000)
+def _words(name: str) -> frozenset[str]:
+    """The words of a class or id in lower case; of joined words, the one that hints at an element beside the text."""
+    words = (w.lower() for w in WORD.findall(name))
+    return frozenset(m[1] if (m := JOINED.fullmatch(w)) else w for w in words)
+
+
 def _hint(tag: str, attributes: str) -> float:
     """The share of the page's text up to which an element counts as beside it; 0 without a hint."""
     found = MOST if tag in AROUND else 0.0
     for name, *values in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values).lower()
-        if name == "hidden" or name == "role" and value in ASIDE_ROLES:
+        name, value = name.lower(), "".join(values)
+        if (name == "hidden" or name == "role" and value.lower() in ASIDE_ROLES
+                or name == "style" and UNSEEN.search(value.lower())):
             found = max(found, MOST)
         elif name == "class" and tag not in HEADINGS or name == "id" and tag not in ANCHORS:
-            for words in (set(re.split(r"[^a-z]+", part)) for part in value.split()):
+            for words in map(_words, value.split()):
+                if name == "id" and tag == "section" and not words - set(HOLDERS) <= ASIDE_WORDS - TOPIC_WORDS:
+                    continue
                 if words & ASIDE_WORDS and not words & ABOUT_WORDS:
                     found = max(found, MOST_COMMENTS if words & COMMENT_WORDS else MOST)
     return found
@@ -167,7 +192,7 @@ def _measure(root: Node) -> list[Node]:
     return nodes
 
 
-def _text(node: Node, thin: frozenset[int] = frozenset()) -> str:
+def _text(node: Node, thin: set[int] | frozenset[int] = frozenset()) -> str:
     """Text of a subtree without ``thin`` elements: white space in a block is one space, and so is a block's end."""
     parts, stack = [], [node]
     while stack:
@@ -190,7 +215,8 @@ def main_text(html: str | None) -> str:
     densities is the core of the main text; an element that the page marks as
     its article has its own density added to the largest sum inside it.  The
     smallest density on the path from the body to the core is the threshold
-    that elements beside this path must reach to belong to the text.
+    that elements beside this path must reach to belong to the text.  The
+    page's headline belongs to it wherever it stands before the core.
     """
     root = parse(html or "")
     path = [_core(_measure(root))]
@@ -199,8 +225,28 @@ def main_text(html: str | None) -> str:
         path.append(path[-1].parent)
     threshold, on_path = min(n.density for n in path), set(path)
     beside = [c for n in path[1:] for c in n.children if isinstance(c, Node) and c not in on_path]
-    return _text(root, frozenset(id(c) for c in beside
-                                 if c.density * (PART_WEIGHT if marked and _holds_part(c) else 1) < threshold))
+    thin = {id(c) for c in beside if c.density * (PART_WEIGHT if marked and _holds_part(c) else 1) < threshold}
+    node = _headline(path)
+    while node and node not in on_path:
+        if node.parent in on_path:
+            thin.discard(id(node))
+        else:
+            thin |= {id(c) for c in node.parent.children if isinstance(c, Node) and c is not node}
+        node = node.parent
+    return _text(root, thin)
+
+
+def _headline(path: list[Node]) -> Node | None:
+    """The last heading of the first level before the core, if the core has none; a linked one names the site."""
+    if any(n.tag == "h1" for n in _inside(path[0])):
+        return None
+    for node, parent in zip(path, path[1:]):
+        before = parent.children[:parent.children.index(node)]
+        found = [n for c in before if isinstance(c, Node) and not c.aside for n in _inside(c)
+                 if n.tag == "h1" and n.chars > n.link_chars]
+        if found:
+            return found[-1]
+    return None
 
 
 def _core(nodes: list[Node]) -> Node:
@@ -217,15 +263,18 @@ def _core(nodes: list[Node]) -> Node:
     return max(nodes, key=sums.get)
 
 
-def _holds_part(node: Node) -> bool:
-    """Whether the element is or holds one that the page marks as its text."""
+def _inside(node: Node) -> Iterator[Node]:
+    """The element and those in it, in their order, without what is beside the text."""
     stack = [node]
     while stack:
         item = stack.pop()
-        if item.tag in MAIN:
-            return True
-        stack += [c for c in item.children if isinstance(c, Node) and not c.aside]
-    return False
+        yield item
+        stack += [c for c in reversed(item.children) if isinstance(c, Node) and not c.aside]
+
+
+def _holds_part(node: Node) -> bool:
+    """Whether the element is or holds one that the page marks as its text."""
+    return any(n.tag in MAIN for n in _inside(node))
 
 
 def main_text_column(html: str) -> Column:

@@ -68,6 +68,42 @@ def test_all_parts_of_a_text_in_several_articles_stay():
     assert main_text("".join(f"<div>{p}</div>" for p in parts) + more) == whole
 
 
+@pytest.mark.parametrize("beside", [
+    "<section id=comments><h2>2 comments</h2><p>I have such a lamp.</p><p>So do I, and it works.</p></section>",
+    "<section id=related><p>Another story about lamps.</p></section>", "<section id='newsletter'><p>Write to us.</p></section>",
+    "<ol class=commentlist><li><p>I have such a lamp.</p></li></ol>", "<div id=relatedPosts><p>Another story.</p></div>",
+    "<div class='userComments'><p>First!</p></div>", "<div style='color:red; display: none'><p>Not to be seen.</p></div>"])
+def test_comments_and_related_stories_inside_an_article_go(beside):
+    for page in (f"<article>{STORY}{beside}</article>", f"<article><h1>Lamps</h1>{beside}{STORY}</article>"):
+        assert main_text(page) == ("Lamps " if "<h1>" in page else "") + main_text(STORY)
+
+
+def test_the_headline_before_the_text_stays():
+    site = "<div id=top><h1><a href=/>The Lamp Paper</a></h1></div>"
+    for start in ("<h1>Lamps</h1>", "<div><h1>Lamps</h1><div><a href=/a>More by this author</a></div></div>"):
+        assert main_text(f"{site}{start}<div id=content>{STORY}</div><p><a href=/2>Next</a></p>") == "Lamps " + main_text(STORY)
+    assert main_text(f"<h1>The Lamp Paper</h1><div><h1>Lamps</h1>{STORY}</div>").startswith("Lamps")
+
+
+def test_texts_of_made_up_pages_come_back_whole():
+    rng = random.Random(9)
+    around = ["<nav><ul><li><a href=/>Home</a><li><a href=/s>Shop</a></ul></nav>", "<div class=ad>Buy <b>two</b> lamps!</div>",
+              "<script>if (a < b) { x('<p>no</p>') }</script>", "<!-- <p>no</p> -->", "<aside><p>See our shop.</p></aside>",
+              "<form><label>Name</label><input></form>", "<style>p > b {}</style>", "<footer><p>All rights reserved.</p></footer>"]
+    written = {"&": "&amp;", "<": "&lt;", "é": "&eacute;", "鍋": "&#37707;"}
+    for _ in range(200):
+        blocks = [[rng.choice([*WORDS["en"], "a&b", "1<2", "café", "鍋"]) for _ in range(rng.randint(3, 60))] for _ in range(rng.randint(2, 12))]
+        html = []
+        for words in blocks:
+            marked = ["".join(written.get(c, c) for c in w) for w in words]
+            marked = [f"<{t}>{w}</{t}>" if (t := rng.choice(["", "", "", "b", "em"])) else w for w in marked]
+            tag = rng.choice(["p", "p", "h2", "blockquote", "div"])
+            html.append(f"<{tag}>" + "".join(w + rng.choice([" ", "\n", " \t "]) for w in marked) + f"</{tag}>")
+            html += rng.sample(around, rng.choice([0, 0, 1]))
+        page = "".join([*rng.sample(around, 3), "<article>", *html, "</article>", *rng.sample(around, 3)])
+        assert main_text(page) == " ".join(w for words in blocks for w in words)
+
+
 def test_main_text_of_a_column(spark):
     pages = spark.createDataFrame([(1, None), (2, "<main><p>a</p></main>")], "page_id long, html string")
     assert [r[0] for r in pages.orderBy("page_id").select(main_text_column("html")).collect()] == ["", "a"]
