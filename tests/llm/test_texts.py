@@ -1,5 +1,6 @@
 """Main text of pages, languages, toxicity and piece ids."""
 
+import math
 import os
 import random
 
@@ -8,8 +9,9 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from shoppulse.llm import language
 from shoppulse.llm.html_text import main_text, main_text_column
-from shoppulse.llm.language import SPACE, LanguageModel, language_column, learn_languages, suffix_automaton
+from shoppulse.llm.language import LanguageModel, _equal_parts, language_column, learn_languages, suffix_automaton
 from shoppulse.llm.pieces import decoded_column, encoded_column, read_transducer
 from shoppulse.llm.toxicity import fit, learn_toxicity, toxicity_column
 
@@ -112,26 +114,57 @@ def test_main_text_of_a_column(spark):
 def test_suffix_automaton_accepts_exactly_the_substrings():
     rng = random.Random(1)
     word = [rng.randint(1, 3) for _ in range(60)]
-    moves = suffix_automaton(np.array(word))
+    moves, times = suffix_automaton(np.array(word))
     inside = {tuple(word[a:b]) for a in range(60) for b in range(a, 61)}
     for _ in range(3000):
         sought, state = tuple(rng.randint(1, 3) for _ in range(rng.randint(0, 7))), 0
         for c in sought:
             state = None if state is None else moves[state].get(c)
         assert (state is not None) == (sought in inside)
+        if sought and state is not None:
+            assert times[state] == sum(tuple(word[k:k + len(sought)]) == sought for k in range(60))
 
 
-def test_phrases_are_longest_matches(spark):
-    rng = random.Random(2)
-    text = " ".join(rng.choices(WORDS["en"], k=200))
-    model = learn_languages(documents(spark, [text]))
-    codes = model.alphabet.encode(" ".join(rng.choices(WORDS["en"], k=40)))[:200]
-    sample, phrase, ended = bytes(model.alphabet.encode(text)), b"", 0
-    for c in codes.tolist():
+def plain_cost(sample, text):
+    """Phrases of a text by definition, the last one by how many places it has in the sample; times the bits of a place."""
+    bits, phrase, ended = math.log2(len(sample) + 1), b"", 0
+    for c in text:
         if phrase + bytes([c]) not in sample:
             phrase, ended = b"", ended + 1
         phrase += bytes([c])
-    assert model.parsers[0].phrases(codes[:, None])[0] == ended and SPACE in codes
+    places = sum(sample.startswith(phrase, k) for k in range(len(sample)))
+    return (ended + 1) * bits - math.log2(max(places, 1))
+
+
+def test_texts_of_any_length_are_parsed_whole(monkeypatch):
+    monkeypatch.setattr(language, "PIECES_AT_ONCE", 7)
+    rng = random.Random(2)
+    samples = {lang: " ".join(rng.choices(words, k=500)) for lang, words in WORDS.items()}
+    model = LanguageModel({lang: [t] for lang, t in samples.items()})
+    # parts of a sample make phrases longer than a piece
+    parts = [*WORDS["en"], *WORDS["de"], "xyz", "lam"] * 9 + [samples["en"][300:1300]]
+    texts = [" ".join(rng.choices(parts, k=k))
+             for k in [*range(1, 30), 300, 900]] + [samples["de"]]
+    names, scores = model.predict([None, *texts, "", "é"])
+    whole = {lang: bytes(model.alphabet.encode(t)) for lang, t in samples.items()}
+    for text, name, score in zip(texts, names[1:], scores[1:]):
+        cost = {lang: plain_cost(sample, bytes(model.alphabet.encode(text))) for lang, sample in whole.items()}
+        assert score == pytest.approx(1 / sum(2 ** max(min(cost.values()) - c, -1000) for c in cost.values()))
+        assert cost[name] == pytest.approx(min(cost.values()))
+    assert names[0] == names[-2] == "und"
+
+
+def test_single_words_do_not_lean_to_the_first_language():
+    rng = random.Random(7)
+    model = LanguageModel({lang: [" ".join(rng.choices(words, k=2000))] for lang, words in WORDS.items()})
+    for lang, words in WORDS.items():
+        assert set(model.predict(sorted(set(words) - {"in"}))[0]) == {lang}
+
+
+def test_every_sampled_text_has_its_part():
+    texts = [np.full(n, k) for k, n in enumerate([5, 400, 100, 30])]
+    assert np.bincount(_equal_parts(texts, 200)).tolist() == [5, 82, 82, 30]
+    assert len(_equal_parts(texts, 535)) == 535
 
 
 def test_languages_with_many_letters_are_told_apart():
