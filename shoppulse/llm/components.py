@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, functions as F
 from ..session import work_dir
 
 
-def _to_smallest(edges: DataFrame, with_node: bool) -> DataFrame:
-    """Per node ``u`` of edges (u, v): link its neighbours to the smallest of them and itself."""
-    low = edges.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+def link_to_smallest(edges: DataFrame) -> DataFrame:
+    """Per node ``u`` of edges (u, v): link its neighbours to the smallest of them and itself.
+
+    The smallest ones are stored before the join: Spark splits a hub's edges
+    only if neither side comes straight from an aggregation by the join's key.
+    """
+    low = edges.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m")).checkpoint()
     linked = edges.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return linked.union(low.select("u", F.col("m").alias("v"))) if with_node else linked
+    return linked.union(low.select("u", F.col("m").alias("v")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,8 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     reach.  Alternates two steps until nothing changes: every node links its
     larger neighbours to its smallest one, then its smaller neighbours.  Each
     step is an aggregation and a join, so a hub's edges are combined within
-    tasks and its join partition can be split.  Edges are checkpointed in the
-    shared folder after every round.
+    tasks and its join partition can be split.  Both are checkpointed in the
+    shared folder in every step.
     """
     work_dir(edges.sparkSession)
     a, b = edges.columns
@@ -33,8 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        larger = _to_smallest(both, with_node=True).where("u > v").distinct()
-        edges = _to_smallest(larger, with_node=True).where("u > v").distinct().checkpoint()
+        larger = link_to_smallest(both).where("u > v").distinct().checkpoint()
+        edges = link_to_smallest(larger).where("u > v").distinct().checkpoint()
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 31))).first()
         if state == before:
             break

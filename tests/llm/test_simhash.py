@@ -6,8 +6,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shoppulse.llm.components import connected_components
+from shoppulse.llm.components import connected_components, link_to_smallest
 from shoppulse.llm.simhash import Ring, drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
+from shoppulse.session import work_dir
 
 from .helpers import documents, smallest_reachable
 
@@ -61,6 +62,23 @@ def test_ring_finds_every_pair_within_the_distance():
         assert found
 
 
+def test_the_edges_of_a_hub_are_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    work_dir(spark)
+    edges = spark.range(1, 60_000, numPartitions=8).selectExpr("if(id % 20 = 0, id, 0) u", "id * 7919 v")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        linked = link_to_smallest(edges)
+        assert len(linked.collect()) == 59_999 + 3000
+        assert "skew=true" in linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     edges = [(k, k + 1) for k in range(0, 40)] + [(100, k) for k in range(101, 140)] + [(7000, 7000), (5, None)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
