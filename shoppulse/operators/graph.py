@@ -30,14 +30,16 @@ def device_account_components(action_log: DataFrame) -> DataFrame:
     device ids of the same component, so chains shorten geometrically).  A
     round repeats until no device label changes.  Every step is a join plus a
     map-side-combined aggregation, so a device with very many accounts is
-    combined within each task; labels are checkpointed to the shared
-    checkpoint folder each round to keep the plan short.
+    combined within each task; all labels are checkpointed to the shared
+    checkpoint folder, which keeps the plan short and lets Spark split the
+    joins of frequent devices and accounts.
     """
     work_dir(action_log.sparkSession)  # checkpoints go to the shared checkpoint folder
     edges = coupon_edges(action_log).persist()
     labels = edges.select("mid").distinct().withColumn("label", F.col("mid"))
     while True:
-        acct = edges.join(labels, "mid").groupBy("uid").agg(F.min("label").alias("label"))
+        # stored, so that the next join can split an account with very many devices
+        acct = edges.join(labels, "mid").groupBy("uid").agg(F.min("label").alias("label")).checkpoint()
         new = _jump(edges.join(acct, "uid").groupBy("mid").agg(F.min("label").alias("label")))
         # one job per round: the new labels and whether each changed, cut from the lineage
         step = (new.join(labels.withColumnRenamed("label", "old"), "mid")
