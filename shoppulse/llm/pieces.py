@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 import re
 
 import numpy as np
@@ -44,17 +45,42 @@ def _fields(message: bytes) -> dict[int, list[int | bytes]]:
     return found
 
 
+def _rules(charsmap: bytes) -> dict[str, str]:
+    """What a normaliser writes for which letters.
+
+    The stored map is a double-array trie of UTF-8 bytes, whose leaves point
+    to the replacements behind it.  It is walked level by level.
+    """
+    size = int.from_bytes(charsmap[:4], "little")
+    units, texts = np.frombuffer(charsmap[4:4 + size], "<u4"), charsmap[4 + size:]
+    base = (units >> 10) << ((units & 512) >> 6)
+    rules, keys, nodes, labels = {}, [b""], np.zeros(1, np.uint32), np.arange(1, 256, dtype=np.uint32)
+    while len(nodes):
+        below = base[nodes][:, None] ^ nodes[:, None] ^ labels
+        found = (below < len(units)) & ((units[np.minimum(below, len(units) - 1)] & 0x800000FF) == labels)
+        keys = [keys[k] + bytes([b + 1]) for k, b in np.argwhere(found).tolist()]
+        nodes = below[found]
+        for key, node in zip(keys, nodes.tolist()):
+            if units[node] >> 8 & 1:
+                at = int(units[node ^ int(base[node])]) & 0x7FFFFFFF
+                rules[key.decode()] = texts[at:texts.index(b"\0", at)].decode()
+    return rules
+
+
 class PieceTransducer:
     """Maps text to piece ids and back, as the model's own library does.
 
-    Three transducers are composed.  The normaliser puts the mark of a space
-    before the text and for every space.  The lexicon maps a piece's letters
-    to its id, and a letter that no piece has to its UTF-8 bytes' ids.  The
-    grammar of a merging (BPE) model says which piece may follow which: two
-    pieces may be neighbours if merging their joined letters leaves them
-    apart.  An arc costs nothing if it is allowed and infinity if not, so the
-    shortest path in the tropical semiring is the one path that the model's
-    merges lead to.
+    Three transducers are composed.  The normaliser replaces letters by the
+    model's rules and puts the mark of a space before the text and for every
+    space.  The lexicon has an arc for each piece, from its letters to its id,
+    and one for each letter that no piece has, to its UTF-8 bytes' ids.  The
+    path of least total cost through the arcs that a text allows (the shortest
+    one in the tropical semiring) gives its ids.
+
+    In a scoring (unigram) model an arc costs the piece's negative score.  In
+    a merging (BPE) model arcs are free, but a grammar is composed too: two
+    pieces may be neighbours only if merging their joined letters leaves them
+    apart.  One path is left, which the model's merges lead to.
     """
 
     def __init__(self, model: bytes):
@@ -62,10 +88,14 @@ class PieceTransducer:
         model = sentencepiece.SentencePieceProcessor(model_proto=model)
         parts = _fields(model.serialized_model_proto())
         trainer, normaliser = _fields(parts[2][0]), _fields(parts[3][0])
-        if trainer.get(3) != [2] or trainer.get(35) != [1]:
-            raise ValueError("only merging (BPE) models with byte fallback are supported")
-        if any(normaliser.get(2, [b""])) or normaliser.get(4, [1]) != [0]:
-            raise ValueError("only the identity normaliser is supported")
+        self.merging = trainer.get(3) == [2]
+        if trainer.get(3, [1]) not in ([1], [2]) or trainer.get(35) != [1]:
+            raise ValueError("only scoring (unigram) and merging (BPE) models with byte fallback are supported")
+        charsmap = normaliser.get(2, [b""])[0]
+        self.rules = _rules(charsmap) if charsmap else {}
+        self.ruled = re.compile(f"[{re.escape(''.join({k[0] for k in self.rules}))}]") if self.rules else None
+        self.longest_rule = max(map(len, self.rules), default=0)
+        self.one_space = normaliser.get(4, [1]) == [1]
         self.mark_first = normaliser.get(3, [1]) == [1]
         names = [model.id_to_piece(k) for k in range(model.get_piece_size())]
         special = [model.is_byte(k) or model.is_control(k) or model.is_unknown(k) for k in range(len(names))]
@@ -73,6 +103,9 @@ class PieceTransducer:
         self.codes = {p: k.to_bytes(4, "little") for p, k in self.ids.items()}
         self.names = [None if s else p for p, s in zip(names, special)]  # none: a byte of an unknown letter
         self.rank = {p: -model.get_score(k) for p, k in self.ids.items()}
+        self.cost = dict.fromkeys(self.ids, 0.0) if self.merging else self.rank
+        # a letter's bytes cost more than any piece, by as much as the library asks for
+        self.bytes_cost = 0.0 if self.merging else max(self.rank.values()) + 10
         self.longest = max(map(len, self.ids))
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.output = [b"" if s else p.replace(SPACE, " ").encode() for p, s in zip(names, special)]
@@ -108,8 +141,8 @@ class PieceTransducer:
         """Output of the lexicon: the piece's id, or those of a letter's bytes."""
         return self.codes.get(piece) or b"".join([self.bytes[b].to_bytes(4, "little") for b in piece.encode()])
 
-    def _shortest_path(self, word: str) -> bytes:
-        """Ids of the word's pieces.
+    def _only_path(self, word: str) -> bytes:
+        """Ids of a word's pieces in a merging model.
 
         The path to a place ends in one piece, and up to there it is the path
         to that piece's start.  So paths are found by their last piece, and
@@ -127,14 +160,20 @@ class PieceTransducer:
                 return before + self._ids(piece)
         raise ValueError("no path: the model's pieces cannot be made by merging")
 
-    def _long_word(self, word: str) -> bytes:
-        """The same for any length, place by place: ``last[k]`` is the last piece on the path to place k."""
-        last = [""]
+    def _cheapest_path(self, word: str) -> bytes:
+        """Ids of a word's pieces, place by place: ``last[k]`` is the last piece on the cheapest path to place k."""
+        costs, last = [0.0], [""]
         for end in range(1, len(word) + 1):
-            last.append(next(
-                piece for start in range(max(0, end - self.longest), end)
-                if ((piece := word[start:end]) in self.ids or end == start + 1)
-                and (not start or self._may_follow(last[start], piece))))
+            least, best = math.inf, ""
+            for start in range(max(0, end - self.longest), end):
+                piece = word[start:end]
+                cost = costs[start] + self.cost.get(piece, self.bytes_cost if end == start + 1 else math.inf)
+                if cost < least and (not self.merging or not start or self._may_follow(last[start], piece)):
+                    least, best = cost, piece
+                    if self.merging:
+                        break  # the only path
+            costs.append(least)
+            last.append(best)
         path, end = [], len(word)
         while end:
             path.append(self._ids(last[end]))
@@ -143,17 +182,30 @@ class PieceTransducer:
 
     def _word(self, word: str) -> bytes:
         if len(word) > LONGEST_KNOWN:
-            return self._long_word(word)
+            return self._cheapest_path(word)
         found = self.known.get(word)
         if found is None:
-            found = self._shortest_path(word)
+            found = self._only_path(word) if self.merging else self._cheapest_path(word)
             if len(self.known) >= KNOWN_WORDS:
                 self.known.clear()
             self.known[word] = found
         return found
 
+    def normalise(self, text: str) -> str:
+        """The text after the model's rules, the longest that fits first, and without the spaces that it drops."""
+        if self.ruled:
+            parts, at = [], 0
+            while found := self.ruled.search(text, at):
+                start = found.start()
+                size = next((n for n in range(self.longest_rule, 0, -1) if text[start:start + n] in self.rules), 0)
+                parts += [text[at:start], self.rules[text[start:start + size]] if size else text[start]]
+                at = start + (size or 1)
+            text = "".join(parts) + text[at:]
+        return re.sub("  +", " ", text).lstrip(" ").rstrip(" " + SPACE) if self.one_space else text
+
     def encode(self, text: str | None) -> np.ndarray:
         """Piece ids of a text; none for a null or empty text."""
+        text = self.normalise(text or "")
         if not text:
             return np.zeros(0, np.int32)
         marked = (SPACE if self.mark_first else "") + text.replace(" ", SPACE)
@@ -183,7 +235,7 @@ def encoded_column(model: PieceTransducer, text: str) -> Column:
     """Piece ids of a text column, and whether they decode to the text again.
 
     ``ids`` is empty for null and empty texts; ``restored`` says whether
-    decoding gives the text back (marks of a space count as spaces).
+    decoding gives the normalised text back (marks of a space count as spaces).
     """
     @F.arrow_udf("ids array<int>, restored boolean")
     def of(texts: pa.Array) -> pa.Array:
@@ -191,7 +243,7 @@ def encoded_column(model: PieceTransducer, text: str) -> Column:
         for value in texts:
             text = value.as_py() or ""
             ids.append(model.encode(text))
-            restored.append(model.decode(ids[-1]) == text.replace(SPACE, " "))
+            restored.append(model.decode(ids[-1]) == model.normalise(text).replace(SPACE, " "))
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pa.array(flat, pa.int32())),

@@ -3,6 +3,8 @@
 import math
 import os
 import random
+import struct
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from shoppulse.llm import language
 from shoppulse.llm.html_text import main_text, main_text_column
 from shoppulse.llm.language import LanguageModel, _equal_parts, language_column, learn_languages, suffix_automaton
-from shoppulse.llm.pieces import decoded_column, encoded_column, read_transducer
+from shoppulse.llm.pieces import PieceTransducer, decoded_column, encoded_column, read_transducer
 from shoppulse.llm.toxicity import fit, learn_toxicity, toxicity_column
 
 from .helpers import documents
@@ -239,6 +241,39 @@ def test_pieces_as_the_models_own_library(model_file):
         assert own.decode(own.encode(text)) == text.replace("▁", " ")
 
 
+def scored_model(rng):
+    """A made-up scoring model in the library's file format: its pieces are parts of words, their scores random."""
+    def field(number, value):
+        return bytes([number << 3 | 2, *([len(value)] if len(value) < 128 else [len(value) & 127 | 128, len(value) >> 7])]) + value
+
+    words = [f"▁{w}" for lang in WORDS.values() for w in lang]
+    parts = sorted({w[a:b] for w in words for a in range(len(w)) for b in range(a + 1, len(w) + 1)})
+    pieces = [("<unk>", 0.0, 2), *((f"<0x{b:02X}>", 0.0, 6) for b in range(256)),
+              *((p, -rng.uniform(2, 12), 1) for p in [*parts, "▁▁", "▁▁▁▁"] if p != "k")]
+    rows = [field(1, field(1, p.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])) for p, score, kind in pieces]
+    # scored pieces with bytes for unknown letters; text as it is
+    return b"".join(rows) + field(2, b"\x18\x01\x98\x02\x01") + field(3, b"\x20\x00")
+
+
+def test_scored_pieces_and_normalisers_as_the_library(model_file):
+    with open(model_file, "rb") as file:
+        merging = file.read()
+    rng = random.Random(8)
+    scoring = scored_model(rng)
+    # settings behind a model replace its own
+    one_space = b"\x1a\x02\x20\x01"
+    folding = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    parts = [*WORDS["en"], *WORDS["de"], *["a", " ", "  ", "\n", "ing", " re", "É", "🙂", "\t", "▁", "ﬁ", "ｶﾞ", "①", "e\u0301",
+                                           "\u3000", "The ", "lamp" * 20, "鍋", "\u200b"] * 2]
+    for changed in (scoring, scoring + one_space, merging + one_space, merging + folding, scoring + folding):
+        own, library = PieceTransducer(changed), sentencepiece.SentencePieceProcessor(model_proto=changed)
+        for text in ["", " ", *("".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(600))]:
+            found, expected = own.encode(text).tolist(), library.encode(text)
+            if found != expected:
+                # the same pieces in another order cost the same; the library then goes by rounding
+                assert not own.merging and Counter(found) == Counter(expected), text
+
+
 def test_columns_of_pieces(spark, model_file):
     docs = documents(spark, ["A lamp.\n  Two", None, "", " "], extra=True)
     model = read_transducer(model_file)
