@@ -15,7 +15,7 @@ from shoppulse.llm import language
 from shoppulse.llm.html_text import main_text, main_text_column
 from shoppulse.llm.language import LanguageModel, _equal_parts, language_column, learn_languages, suffix_automaton
 from shoppulse.llm.pieces import PieceTransducer, decoded_column, encoded_column, read_transducer
-from shoppulse.llm.toxicity import fit, learn_toxicity, toxicity_column
+from shoppulse.llm.toxicity import USUAL_SENTENCES, fit, learn_toxicity, toxicity_column
 
 from .helpers import documents
 
@@ -224,7 +224,9 @@ def test_toxicity_is_learned_from_documents_and_found_in_sentences(spark):
 def test_noisy_or_of_sentences():
     model = fit(["good lamp. bad lamp"] * 20 + ["good lamp. good lamp"] * 20, np.repeat([1, 0], 20), np.ones(40))
     odds, _ = model.sentences("bad one. Bad two! good")
-    assert model.score("bad one. Bad two! good") == pytest.approx(1 - np.prod(1 - 1 / (1 + np.exp(-odds))))
+    # the more sentences a text has, the less likely each is toxic from the outset
+    chances = 1 / (1 + np.exp(-odds) * (1 + len(odds) / USUAL_SENTENCES))
+    assert len(odds) == 3 and model.score("bad one. Bad two! good") == pytest.approx(1 - np.prod(1 - chances))
 
 
 @pytest.fixture(scope="module")
