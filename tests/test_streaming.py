@@ -14,6 +14,7 @@ from shoppulse.schemas import ACTION_LOG, INPUTS, LAUNCH_LOG, ORDER_DETAIL, ORDE
 from shoppulse.sources import read_table
 from shoppulse.sources.topics import decode_topic, read_topic_folder_stream
 from shoppulse.streaming import jobs
+from shoppulse.streaming.alerts import coupon_takers
 from shoppulse.streaming.runner import AVAILABLE_NOW, progress_report
 from shoppulse.streaming.tables import (alert_index, device_day_table, hourly_device_table,
                                         hourly_order_table, mirror_table, new_device_table, order_fact_table, sale_index,
@@ -260,6 +261,26 @@ def test_alerts_are_prompt_and_late_actions_correct_or_withdraw_them(spark):
     assert arrive(action(6, "m1", T0 + 2600, evid="clickItem", uid="4")) == set()
 
 
+def test_alert_state_keeps_takers_by_pane_and_only_changed_devices_are_judged(spark):
+    src, out, found = _folder(), _folder(), []
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, ACTION_LOG).coalesce(1).write.mode("append").parquet(src)
+        (coupon_takers(_stream(spark, src, ACTION_LOG), "26 hours").writeStream.outputMode("update")
+         .foreachBatch(lambda batch, _: found.extend(batch.collect())).option("checkpointLocation", out)
+         .trigger(availableNow=True).start().awaitTermination())
+        new = {(r.mid, r.h - T0 // al.WINDOW_MS): sorted((t.evid, t.uid) for t in r.takers) for r in found}
+        found.clear()
+        return new
+
+    twice = [action(k, "m1", T0 + k, uid="1") for k in (1, 2)]
+    own = [("coupon", "1")]
+    assert arrive(*twice, action(3, "m2", T0, evid="addCart", uid="2")) == {
+        ("m1", 0): own, ("m1", -1): own, ("m2", 0): [], ("m2", -1): []}
+    assert arrive(action(4, "m1", T0 + al.WINDOW_MS, evid="clickItem", uid="3")) == {
+        ("m1", 0): [("clickItem", None), *own], ("m1", 1): [("clickItem", None)]}
+
+
 def test_the_mirror_follows_changes_in_feed_order(spark):
     src, out = _folder(), _folder()
 
