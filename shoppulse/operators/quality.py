@@ -25,9 +25,15 @@ SEQ_BLOCK = 1 << 20
 
 
 def duplicate_counts(source: str, df: DataFrame) -> DataFrame:
-    """One row ``(source, rows, distinct_rows, repeats)`` for one input."""
+    """One row ``(source, rows, distinct_rows, repeats)`` for one input.
+
+    Rows are dealt out by content before they are counted.  Counting first, in
+    the tasks that read the files, would hold nearly every row of a large file
+    in memory, as few are repeated.
+    """
     content = [c for c in df.columns if c not in DELIVERY_COLUMNS.get(source, [])]
-    groups = df.groupBy(*content).agg(F.count("*").alias("n"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = df.select(*content).repartition(tasks, *content).groupBy(*content).agg(F.count("*").alias("n"))
     return groups.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
                       F.count("*").alias("distinct_rows")).select(
         F.lit(source).alias("source"), "rows", "distinct_rows",

@@ -1,7 +1,7 @@
 import datetime as dt
 import json
 
-from shoppulse.operators import ingest
+from shoppulse.operators import ingest, quality
 from shoppulse.schemas import CHANGE_ENTRY, RAW_LOG
 
 RECEIVED = dt.datetime(2024, 6, 1, 0, 0, 5, tzinfo=dt.timezone.utc)
@@ -63,3 +63,10 @@ def test_route_changes(spark):
     volume = {(r.table_name, r.event_type): (r.entries, r.changed_rows)
               for r in ingest.change_feed_volume(df).collect()}
     assert volume[("order_detail", "INSERT")] == (1, 2) and volume[(None, None)] == (1, 0)
+
+
+def test_repeats_are_counted_only_after_rows_are_dealt_out(spark):
+    counts = quality.duplicate_counts("raw_log", _raw(spark, ["a", "a", None, None, "b"]))
+    assert [tuple(r) for r in counts.collect()] == [("raw_log", 5, 3, 2)]
+    plan = counts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
