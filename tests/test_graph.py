@@ -31,7 +31,7 @@ def test_components_match_union_find(spark, small_dir):
 
 def test_chain_of_devices_merges_with_little_data(spark):
     # made-up devices: each shares an account with the next one, so that all are one ring
-    n = 64
+    n = 600
     rows = [(f"m{k:04}", f"u{k + step:04}", "coupon") for k in range(n) for step in (0, 1)]
     links, moved = spark.createDataFrame([(f"m{k:04}", f"m{k + 1:04}") for k in range(n - 1)], "a string, b string"), []
 
