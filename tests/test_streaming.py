@@ -14,7 +14,7 @@ from shoppulse.schemas import ACTION_LOG, INPUTS, LAUNCH_LOG, ORDER_DETAIL, ORDE
 from shoppulse.sources import read_table
 from shoppulse.sources.topics import decode_topic, read_topic_folder_stream
 from shoppulse.streaming import jobs
-from shoppulse.streaming.alerts import coupon_takers
+from shoppulse.streaming.alerts import coupon_takers, with_enough_accounts
 from shoppulse.streaming.runner import AVAILABLE_NOW, progress_report
 from shoppulse.streaming.tables import (alert_index, device_day_table, hourly_device_table,
                                         hourly_order_table, mirror_table, new_device_table, order_fact_table, sale_index,
@@ -281,6 +281,13 @@ def test_alert_state_keeps_takers_by_pane_and_only_changed_devices_are_judged(sp
         ("m1", 0): [("clickItem", None), *own], ("m1", 1): [("clickItem", None)]}
 
 
+def test_only_spans_with_enough_accounts_are_judged(spark):
+    takers = {"one": ["1"] * 5, "two": ["1", "2", None, None], "three": ["1", "2", "3", "3", None]}
+    rows = [(mid, 0, [(p, "coupon" if uid else "clickItem", uid) for p, uid in enumerate(uids)]) for mid, uids in takers.items()]
+    df = spark.createDataFrame(rows, "mid string, h long, takers array<struct<p long, evid string, uid string>>")
+    assert [r.mid for r in with_enough_accounts(df).collect()] == ["three"]
+
+
 def test_the_mirror_follows_changes_in_feed_order(spark):
     src, out = _folder(), _folder()
 
