@@ -1,5 +1,6 @@
 """Streaming jobs agree with their batch form, across batches, late rows and restarts."""
 
+import datetime
 import tempfile
 from decimal import Decimal
 
@@ -331,6 +332,21 @@ def test_collector_restart_does_not_rearchive(spark, small_dir):
     assert topics == archived and topics + rejects == raw.count()
 
 
+def test_the_archive_holds_the_published_logs_and_stamps_none_again(spark):
+    from shoppulse.schemas import RAW_LOG
+
+    src, out = _folder(), _folder()
+    # lines made up for the test
+    lines = ['{"type":"startup","ts":5,"mid":"a"}', '{"z":1.5,"mid":"b","A":[null]}', "[1]", "", None]
+    raw = spark.createDataFrame([(k, v, datetime.datetime(2024, 6, 1, k)) for k, v in enumerate(lines)],
+                                "seq long, value string, received_at timestamp")
+    raw.select(*RAW_LOG.names).write.mode("append").parquet(src)
+    archive = jobs.run_collect_app_logs(_stream(spark, src, RAW_LOG), out + "/o", out + "/cp", AVAILABLE_NOW)[0]
+    assert "/o/topics" in archive.recentProgress[0].sources[0].description
+    published = sorted(r.value for r in spark.read.parquet(out + "/o/topics").collect())
+    assert len(published) == 2 and sorted(r.value for r in spark.read.text(out + "/o/archive").collect()) == published
+
+
 def test_changes_reach_the_order_and_user_tables_through_topics(spark):
     out = _folder()
     entries = [("ROWDATA", "shop", "order_info", "INSERT", [[{"name": "id", "value": "7"}, {"name": "total_amount", "value": "3.50"},
