@@ -151,3 +151,11 @@ def test_mixture_query(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     found = queries.source_mixture(spark, small_dir)
     assert found.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_quality_rules_hand_few_whole_texts_to_python_at_once(spark, capsys):
+    from shoppulse.llm.quality import measured
+
+    spark.createDataFrame([("a b",)], "text string").select(measured("text")).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
