@@ -285,6 +285,12 @@ def test_columns_of_pieces(spark, model_file):
     assert coded.where(F.size("ids") == 0).count() == 2
 
 
+def test_encoding_hands_few_whole_texts_to_python_at_once(spark, model_file, capsys):
+    spark.createDataFrame([("a b",)], "text string").select(encoded_column(read_transducer(model_file), "text")).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_a_long_clean_text_stays_clean_and_its_toxic_sentence_is_found():
     # made-up sentences, some with an insult
     rows = list(toxic_texts(random.Random(6), 600))
